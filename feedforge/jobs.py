@@ -331,3 +331,72 @@ def payment_failure_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def product_category_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     return AN.product_category_classifier(read_table(spark, tables_dir, "raw_a_products"), read_table(spark, tables_dir, "raw_c_products"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB) for the column rules
+
+_NUM = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+_MONEY_SQL = "CASE WHEN regexp_matches(trim({c}, ' '), '" + _NUM + "') THEN try_cast(trim({c}, ' ') AS DECIMAL(10,2)) END"
+_BOOL_SQL = (
+    "CASE WHEN lower(split_part(trim({c}, ' '), ' ', 1)) IN ('true','t','yes','y','on','1') THEN true "
+    "WHEN lower(split_part(trim({c}, ' '), ' ', 1)) IN ('false','f','no','n','off','0') THEN false END"
+)
+_EMAIL_SQL = "CASE WHEN regexp_full_match(trim({c}, ' '), '[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+\\.[A-Za-z]{{2,}}') THEN trim({c}, ' ') END"
+
+TRIM_FIELDS_SQL = "SELECT " + ", ".join(
+    f"trim({c}, ' ') AS {c}" for c in ("customer_id", "first_name", "last_name", "email", "loyalty_tier", "signup_source", "is_active")
+) + " FROM raw_a_customers"
+
+NORMALIZE_CATEGORY_SQL = """
+SELECT 'CLIENT_A_CSV' AS client_source, customer_id, upper(coalesce(nullif(trim(loyalty_tier, ' '), ''), 'STANDARD')) AS segment FROM raw_a_customers
+UNION ALL
+SELECT 'CLIENT_C_CSV', customer_id, upper(trim(segment, ' ')) FROM raw_c_customers
+"""
+
+SPLIT_FULL_NAME_SQL = """
+SELECT customer_id, split_part(trim(customer_name, ' '), ' ', 1) AS first_name, split_part(trim(customer_name, ' '), ' ', 2) AS last_name
+FROM raw_c_customers
+"""
+
+STRIP_ANNOTATION_SQL = r"""
+SELECT order_id, regexp_replace(order_status, '\s*<--.*$', '', 's') AS order_status, coalesce(contains(order_status, '<--'), false) AS annotated
+FROM raw_a_orders
+"""
+
+VALIDATE_EMAIL_SQL = (
+    "SELECT 'CLIENT_A_CSV' AS client_source, customer_id, " + _EMAIL_SQL.format(c="email") + " AS email_valid FROM raw_a_customers "
+    "UNION ALL SELECT 'CLIENT_C_CSV', customer_id, " + _EMAIL_SQL.format(c="email") + " FROM raw_c_customers"
+)
+
+TO_BOOLEAN_SQL = "SELECT customer_id, " + _BOOL_SQL.format(c="is_active") + " AS is_active FROM raw_a_customers"
+
+TO_NUMERIC_SQL = "SELECT payment_id, " + _MONEY_SQL.format(c="amount") + " AS amount_value FROM raw_c_payments"
+
+ABS_MEASURES_SQL = "SELECT payment_id, abs(" + _MONEY_SQL.format(c="amount") + ") AS amount_abs FROM raw_c_payments"
+
+TO_DATE_SENTINEL_SQL = """
+SELECT order_id,
+  CASE WHEN order_date IS NULL OR order_date = '' THEN DATE '1900-01-01'
+       WHEN regexp_full_match(order_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN try_strptime(order_date, '%Y-%m-%d')::DATE END AS order_date
+FROM raw_a_orders
+"""
+
+REQUIRE_KEY_SQL = "SELECT * FROM raw_a_orders WHERE order_id IS NOT NULL AND trim(order_id, ' ') <> ''"
+
+DROP_PLACEHOLDER_ROWS_SQL = "SELECT * FROM raw_c_customers WHERE customer_name <> 'Unknown User'"
+
+FILL_SENTINELS_SQL = """
+SELECT coalesce(nullif(order_id, ''), 'UNKNOWN_ORD') AS order_id, coalesce(nullif(customer_id, ''), 'UNKNOWN_CUST') AS customer_id,
+       order_date, order_status, channel
+FROM raw_a_orders
+"""
+
+TAG_SOURCE_SQL = "SELECT *, 'CLIENT_C_CSV' AS client_source, 'COMPLETED' AS transaction_status FROM raw_c_payments"
+
+DEDUPE_KEEP_BEST_SQL = (
+    "SELECT order_id, payment_id, payment_method, amount_value, currency, status FROM ("
+    " SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY amount_value DESC NULLS LAST, payment_id NULLS LAST,"
+    " payment_method NULLS LAST, currency NULLS LAST, status NULLS LAST) AS rn FROM ("
+    " SELECT order_id, payment_id, payment_method, abs(" + _MONEY_SQL.format(c="amount") + ") AS amount_value, currency, status"
+    " FROM raw_c_payments)) WHERE rn = 1"
+)

@@ -28,3 +28,21 @@ def dim_products(raw_a: DataFrame, raw_c: DataFrame) -> DataFrame:
     rows = conform_products(raw_a, S.CLIENT_A_CSV).unionByName(conform_products(raw_c, S.CLIENT_C_CSV))
     order = tie_break_order(DIM_COLUMNS, [("unit_price", "desc")], exclude=("sku",))
     return keep_best(rows, ["sku"], order)
+
+
+def _conform_sql(table: str, tag: str) -> str:
+    num = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+    return f"""
+SELECT trim(sku, ' ') AS sku, trim(product_name, ' ') AS product_name, trim(category, ' ') AS category,
+       abs(CASE WHEN regexp_matches(trim(unit_price, ' '), '{num}') THEN try_cast(trim(unit_price, ' ') AS DECIMAL(10,2)) END) AS unit_price,
+       CASE WHEN length(trim(currency, ' ')) <= 3 THEN trim(currency, ' ') END AS currency, '{tag}' AS client_source
+FROM {table} WHERE trim(sku, ' ') <> ''"""
+
+
+# Reference SQL (DuckDB) for dim_products over the bronze product tables.
+DIM_PRODUCTS_SQL = f"""
+SELECT sku, product_name, category, unit_price, currency, client_source FROM (
+  SELECT *, row_number() OVER (PARTITION BY sku ORDER BY unit_price DESC NULLS LAST, product_name NULLS LAST,
+     category NULLS LAST, currency NULLS LAST, client_source NULLS LAST) AS rn
+  FROM ({_conform_sql('raw_a_products', 'CLIENT_A_CSV')} UNION ALL {_conform_sql('raw_c_products', 'CLIENT_C_CSV')})) WHERE rn = 1
+"""

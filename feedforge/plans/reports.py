@@ -267,3 +267,37 @@ def fact_lineage_by_file(xml_docs: DataFrame, json_docs: DataFrame) -> DataFrame
         F.count(F.lit(1)).alias("documents"), F.sum("r").cast("bigint").alias("records"), F.sum("i").cast("bigint").alias("item_rows")
     ).select(F.lit(S.CLIENT_C_JSON).alias("client_source"), "file_name", "documents", "records", "item_rows")
     return xml.unionByName(js)
+
+
+# Reference SQL (DuckDB) for the reports over bronze tables.
+PAYMENT_STATUS_RECONCILIATION_SQL = r"""
+WITH p AS (
+  SELECT DISTINCT * FROM raw_c_payments
+), r AS (
+  SELECT trim(order_id, ' ') AS order_id, upper(split_part(trim(status, ' '), ' ', 1)) AS status,
+         abs(CASE WHEN regexp_matches(trim(amount, ' '), '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$')
+                  THEN try_cast(trim(amount, ' ') AS DECIMAL(10,2)) END) AS amount
+  FROM p WHERE trim(order_id, ' ') <> ''
+)
+SELECT order_id, count(*) AS payments,
+       CAST(coalesce(sum(amount) FILTER (WHERE status = 'SETTLED'), 0) AS DECIMAL(20,2)) AS settled_amount,
+       count(*) FILTER (WHERE status = 'FAILED') AS failed, count(*) FILTER (WHERE status = 'REFUNDED') AS refunded,
+       order_id IN (SELECT trim(order_id, ' ') FROM raw_c_orders WHERE order_id IS NOT NULL) AS order_known
+FROM r GROUP BY order_id
+"""
+
+
+def _scorecard_sql(table: str, cols: tuple[str, ...]) -> str:
+    key = f"nullif(trim({cols[0]}, ' '), '')"
+    annotated = " OR ".join(f"coalesce(contains({c}, '<--'), false)" for c in cols)
+    distinct_cols = ", ".join(cols)
+    return f"""
+SELECT '{table}' AS table_name, count(*) AS row_count,
+       count(*) FILTER (WHERE {key} IS NULL) AS blank_key_rows,
+       count(*) FILTER (WHERE {key} IS NOT NULL) - count(DISTINCT {key}) AS repeated_key_rows,
+       count(*) - (SELECT count(*) FROM (SELECT DISTINCT {distinct_cols} FROM {table})) AS exact_repeat_rows,
+       count(*) FILTER (WHERE {annotated}) AS annotated_rows
+FROM {table}"""
+
+
+DATA_QUALITY_SCORECARD_SQL = " UNION ALL ".join(_scorecard_sql(t, cols) for t, cols in S.CSV_FEEDS.values())
