@@ -63,17 +63,26 @@ def reassemble_documents(spark: SparkSession, root: str) -> DataFrame:
 
 
 def scan_file_prefix(spark: SparkSession, root: str, prefix: str) -> DataFrame:
-    """Files whose relative path starts with ``prefix``: gzip flag, decompressed bytes, line count."""
+    """Files whose relative path starts with ``prefix``: gzip flag, decompressed bytes, line count.
+
+    Empty files (which Spark's readers skip) come from the file listing with zero bytes and lines.
+    """
+    listed = files.list_files(spark, root).where(F.col("file_name").startswith(prefix)).select("file_name")
     docs = files.read_documents(spark, root).where(F.col("file_name").startswith(prefix))
     text = F.col("text")
     newlines = F.octet_length(text) - F.octet_length(F.replace(text, F.lit("\n"), F.lit("")))
     unterminated = F.when((F.octet_length(text) > 0) & ~text.endswith("\n"), 1).otherwise(0)
-    return docs.select(
+    stats = docs.select(
         "file_name",
-        F.lower(F.col("file_name")).endswith(".gz").alias("compressed"),
         F.octet_length(text).cast("bigint").alias("bytes"),
         (newlines + unterminated).cast("bigint").alias("lines"),
     )
+    return listed.join(stats, "file_name", "left").select(
+        "file_name",
+        F.lower(F.col("file_name")).endswith(".gz").alias("compressed"),
+        F.coalesce("bytes", F.lit(0)).cast("bigint").alias("bytes"),
+        F.coalesce("lines", F.lit(0)).cast("bigint").alias("lines"),
+    )
 
 
 # ---------------------------------------------------------------- CSV
@@ -195,13 +204,8 @@ def _clean_document(text: Column, drop_blank: bool, strip_comments: bool) -> Col
     return F.when(F.size(kept) > 0, F.array_join(kept, "\n"))
 
 
-def land_xml(spark: SparkSession, root: str, ingested_at: Column | None = None) -> DataFrame:
-    """One bronze row per client A XML file: banners and blank lines removed, all else kept.
-
-    Each file is one row from the start (a whole-text read), so this is narrow:
-    no shuffle of lines.
-    """
-    docs = files.read_documents(spark, root, [S.XML_FOLDER])
+def land_xml_documents(docs: DataFrame, ingested_at: Column | None = None) -> DataFrame:
+    """Bronze XML rows from (file_name, text) documents: banners and blank lines removed, all else kept."""
     return docs.select(
         _clean_document(F.col("text"), drop_blank=True, strip_comments=False).alias("raw_data"),
         "file_name",
@@ -209,9 +213,17 @@ def land_xml(spark: SparkSession, root: str, ingested_at: Column | None = None)
     ).where(F.col("raw_data").isNotNull())
 
 
-def land_json(spark: SparkSession, root: str, ingested_at: Column | None = None) -> DataFrame:
-    """One bronze row per client C JSON file: banners and // comments removed, parse flag kept."""
-    docs = files.read_documents(spark, root, [S.JSON_FOLDER])
+def land_xml(spark: SparkSession, root: str, ingested_at: Column | None = None) -> DataFrame:
+    """One bronze row per client A XML file under root.
+
+    Each file is one row from the start (a whole-text read), so this is narrow:
+    no shuffle of lines.
+    """
+    return land_xml_documents(files.read_documents(spark, root, [S.XML_FOLDER]), ingested_at)
+
+
+def land_json_documents(docs: DataFrame, ingested_at: Column | None = None) -> DataFrame:
+    """Bronze JSON rows from (file_name, text) documents: banners and // comments removed, parse flag kept."""
     raw = _clean_document(F.col("text"), drop_blank=False, strip_comments=True)
     return docs.select(
         raw.alias("raw_data"),
@@ -221,6 +233,11 @@ def land_json(spark: SparkSession, root: str, ingested_at: Column | None = None)
     ).where(F.col("raw_data").isNotNull())
 
 
+def land_json(spark: SparkSession, root: str, ingested_at: Column | None = None) -> DataFrame:
+    """One bronze row per client C JSON file under root."""
+    return land_json_documents(files.read_documents(spark, root, [S.JSON_FOLDER]), ingested_at)
+
+
 def bronze_xml(spark: SparkSession, root: str, bronze_layer: str) -> DataFrame:
     """Append this delivery's XML documents to the bronze XML table and return them."""
     path = layers.table_path(bronze_layer, "raw_xml_docs")

@@ -97,13 +97,24 @@ def split_lines(text: Column) -> Column:
 
 
 def list_files(spark: SparkSession, root: str, folders=None) -> DataFrame:
-    """One row per file with its name, size and whether it is gzip-compressed (no content read)."""
-    return (
-        spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
-        .select(
-            relative_name(F.col("path"), root).alias("file_name"),
-            F.col("length").alias("stored_bytes"),
-            F.col("modificationTime").alias("modification_time"),
-        )
-        .where(folder_filter(F.col("file_name"), folders))
-    )
+    """One row per file below root (empty files included): file_name, stored_bytes, modification_time.
+
+    Spark's file sources skip zero-length files, so the listing comes from the
+    Hadoop FileSystem API on the driver, as Spark's own file index does. Only
+    names and sizes pass through the driver, never contents.
+    """
+    jvm = spark.sparkContext._jvm
+    base = jvm.org.apache.hadoop.fs.Path(root)
+    fs = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    prefix = _path_part(root) + "/"
+    entries = []
+    it = fs.listFiles(base, True)
+    while it.hasNext():
+        status = it.next()
+        full = status.getPath().toUri().getPath()
+        name = full[full.index(prefix) + len(prefix):] if prefix in full else full
+        entries.append((name, int(status.getLen()), int(status.getModificationTime())))
+    listed = spark.createDataFrame(entries, "file_name string, stored_bytes long, mtime_ms long")
+    return listed.select(
+        "file_name", "stored_bytes", F.timestamp_millis("mtime_ms").alias("modification_time")
+    ).where(folder_filter(F.col("file_name"), folders))
