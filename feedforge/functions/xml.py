@@ -55,6 +55,5 @@ def parse_transaction(record: Column, extra_options: dict | None = None) -> Colu
 
 
 def text(c: Column) -> Column:
-    """Element text with surrounding white space removed; NULL when absent or empty."""
-    t = F.regexp_replace(c, r"^\s+|\s+$", "")
-    return F.when(t != "", t)
+    """Element text as parsed (already trimmed by the parser); NULL when absent or empty."""
+    return F.nullif(c, F.lit(""))

@@ -16,8 +16,22 @@ from feedforge.functions import json as J
 from feedforge.functions import xml as X
 
 
+def spread_documents(docs: DataFrame) -> DataFrame:
+    """Spread documents over all cores when the scan yields fewer partitions than cores.
+
+    Parsing is CPU-heavy per byte, and a table stored as one row group scans as
+    one task. With many input partitions (the normal case at scale) this is a
+    no-op and adds no shuffle.
+    """
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    if docs.rdd.getNumPartitions() < cores:
+        return docs.repartition(cores)
+    return docs
+
+
 def xml_records(docs: DataFrame, keep: tuple[str, ...] = ("file_name", "ingested_at")) -> DataFrame:
     """One row per complete record: ``keep`` columns, record_pos (1-based), record text."""
+    docs = spread_documents(docs)
     return docs.select(
         *keep,
         F.posexplode(X.records(X.strip_comments(F.col("raw_data")))).alias("_pos", "record"),
@@ -100,6 +114,7 @@ def xml_corrupt_records(docs: DataFrame) -> DataFrame:
 
 def json_documents(docs: DataFrame, keep: tuple[str, ...] = ("file_name", "ingested_at")) -> DataFrame:
     """Valid documents only, with their VARIANT ``doc``."""
+    docs = spread_documents(docs)
     return docs.select(*keep, J.parse(F.col("raw_data")).alias("doc")).where(F.col("doc").isNotNull())
 
 
