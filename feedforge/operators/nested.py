@@ -174,7 +174,7 @@ def parse_json_column(docs: DataFrame) -> DataFrame:
     return docs.select("file_name", "ingested_at", "raw_data", v.alias("doc")).select(
         "file_name", "ingested_at",
         F.col("doc").isNotNull().alias("parsed"),
-        F.when(J.element_type(F.col("doc"), "$") == "OBJECT", F.json_object_keys("raw_data")).alias("top_keys"),
+        F.when(J.element_type(F.col("doc"), "$").startswith("OBJECT"), F.json_object_keys("raw_data")).alias("top_keys"),
         F.array_size(J.array_at(F.col("doc"), "$.transactions")).cast("bigint").alias("transactions"),
     )
 
