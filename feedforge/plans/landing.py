@@ -266,20 +266,30 @@ def _now(spark: SparkSession):
     return spark.range(1).select(F.localtimestamp().alias("t")).first()["t"]
 
 
+def _with_all_files(spark: SparkSession, root: str, folders, found: DataFrame) -> DataFrame:
+    """``found`` plus a row of NULLs for files Spark's readers skipped (zero-length files)."""
+    listed = files.list_files(spark, root, folders).select("file_name")
+    return listed.join(found, "file_name", "left")
+
+
 def scan_xml_documents(spark: SparkSession, root: str) -> DataFrame:
     docs = files.read_documents(spark, root, [S.XML_FOLDER])
-    return docs.select("file_name", shapes.xml_document_shape(F.col("text")).alias("s")).select(
+    found = docs.select("file_name", shapes.xml_document_shape(F.col("text")).alias("s")).select(
         "file_name", "s.well_formed", "s.root", "s.client", "s.generated_at", "s.transactions"
     )
+    out = _with_all_files(spark, root, [S.XML_FOLDER], found)
+    return out.withColumn("well_formed", F.coalesce("well_formed", F.lit(False)))
 
 
 def scan_json_documents(spark: SparkSession, root: str) -> DataFrame:
     docs = files.read_documents(spark, root)
     v = J.parse(F.col("text"))
-    return docs.select("file_name", v.alias("doc")).select(
+    found = docs.select("file_name", v.alias("doc")).select(
         "file_name",
         F.col("doc").isNotNull().alias("parsed"),
         J.string_at(F.col("doc"), "$.client").alias("client"),
         J.string_at(F.col("doc"), "$.batchTimestamp").alias("batch_timestamp"),
         F.array_size(J.array_at(F.col("doc"), "$.transactions")).cast("bigint").alias("transactions"),
     )
+    out = _with_all_files(spark, root, None, found)
+    return out.withColumn("parsed", F.coalesce("parsed", F.lit(False)))
