@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 
 from feedforge import schemas as S
 
-# A field after a leading comma: a closed quoted field, or anything up to the next comma.
-_FIELD_PATTERN = r',("[^"]*+(?:""[^"]*+)*+"|[^,]*+)'
-_QUOTED_PATTERN = r'^"[^"]*+(?:""[^"]*+)*+"$'
+# A field after a leading comma: a closed quoted part (commas allowed inside) with any text
+# up to the next comma after it, or anything up to the next comma.
+_FIELD_PATTERN = r',("[^"]*+(?:""[^"]*+)*+"[^,]*+|[^,]*+)'
+# A field that opens with a closed quoted part; group 1 is inside the quotes, group 2 after them.
+_QUOTED_PATTERN = r'^"([^"]*+(?:""[^"]*+)*+)"(.*)$'
 
 
 def raw_fields(line: Column) -> Column:
@@ -29,8 +31,10 @@ def has_unclosed_quote(fields: Column) -> Column:
 
 
 def unquote(field: Column) -> Column:
-    inner = F.substring(field, F.lit(2), F.length(field) - 2)
-    return F.when(field.rlike(_QUOTED_PATTERN), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+    """Quoted fields lose their quotes ("" becomes "); text after the closing quote is kept."""
+    inner = F.replace(F.regexp_extract(field, _QUOTED_PATTERN, 1), F.lit('""'), F.lit('"'))
+    after = F.regexp_extract(field, _QUOTED_PATTERN, 2)
+    return F.when(field.rlike(_QUOTED_PATTERN), F.concat(inner, after)).otherwise(field)
 
 
 def parse_fields(line: Column, null_tokens=S.CSV_NULL_TOKENS) -> Column:
