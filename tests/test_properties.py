@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import random
-import re
 
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
@@ -25,16 +24,24 @@ PROFILE = settings(max_examples=25, deadline=None)
 
 
 def _py_csv(line):
-    fields, i = [], 0
+    """Fields of one line; None when a quoted field is not closed ("" inside quotes is a quote)."""
+    fields, i, n = [], 0, len(line)
     while True:
         if line.startswith('"', i):
-            m = re.compile(r'"[^"]*(?:""[^"]*)*"').match(line, i)
-            if m is None:
-                return None
-            value, i = m.group(0)[1:-1].replace('""', '"'), m.end()
-            rest = line.find(",", i)
-            tail = line[i:] if rest == -1 else line[i:rest]
-            value = value + tail
+            j, buf = i + 1, []
+            while True:
+                k = line.find('"', j)
+                if k == -1:
+                    return None
+                buf.append(line[j:k])
+                if line.startswith('"', k + 1):
+                    buf.append('"')
+                    j = k + 2
+                    continue
+                j = k + 1
+                break
+            rest = line.find(",", j)
+            value = "".join(buf) + (line[j:] if rest == -1 else line[j:rest])
         else:
             rest = line.find(",", i)
             value = line[i:] if rest == -1 else line[i:rest]
