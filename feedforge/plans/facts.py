@@ -25,7 +25,7 @@ def run_time(now: dt.datetime | None = None) -> Column:
     """processed_at of one run: the session-local load time, fixed for the whole query."""
     if now is None:
         return F.localtimestamp()
-    return F.lit(now).cast("timestamp_ntz")
+    return F.lit(now.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
 
 
 def dedupe_facts(lines: DataFrame, keys=FACT_KEY) -> DataFrame:

@@ -7,6 +7,9 @@ it by their feed folder (``client_a/xml``, ``client_c/csv/orders``, ...), so
 
 from __future__ import annotations
 
+import datetime as dt
+from zoneinfo import ZoneInfo
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -241,29 +244,30 @@ def land_json(spark: SparkSession, root: str, ingested_at: Column | None = None)
 def bronze_xml(spark: SparkSession, root: str, bronze_layer: str) -> DataFrame:
     """Append this delivery's XML documents to the bronze XML table and return them."""
     path = layers.table_path(bronze_layer, "raw_xml_docs")
-    stamp = _now(spark)
-    landed = land_xml(spark, root, F.lit(stamp))
+    stamp = load_time_now(spark)
+    landed = land_xml(spark, root, layers.ntz_literal(stamp))
     if not layers.table_exists(spark, path):
         layers.create_empty_table(spark, path, S.DOCUMENT_SCHEMA)
     layers.append_table(spark, landed, path)
-    return layers.read_table(spark, path).where(F.col("ingested_at") == F.lit(stamp))
+    return layers.read_table(spark, path).where(F.col("ingested_at") == layers.ntz_literal(stamp))
 
 
 def bronze_json(spark: SparkSession, root: str, bronze_layer: str) -> DataFrame:
     """Append this delivery's JSON documents (failed ones included) to the bronze JSON table."""
     path = layers.table_path(bronze_layer, "raw_json_docs")
-    stamp = _now(spark)
-    landed = land_json(spark, root, F.lit(stamp))
+    stamp = load_time_now(spark)
+    landed = land_json(spark, root, layers.ntz_literal(stamp))
     if not layers.table_exists(spark, path):
         layers.create_empty_table(spark, path, JSON_DOCUMENT_SCHEMA)
     layers.append_table(spark, landed, path)
-    out = layers.read_table(spark, path).where(F.col("ingested_at") == F.lit(stamp))
+    out = layers.read_table(spark, path).where(F.col("ingested_at") == layers.ntz_literal(stamp))
     return out.select("raw_data", "parsed", "file_name", "ingested_at")
 
 
-def _now(spark: SparkSession):
-    """One load time for a whole run, taken from the session's local clock."""
-    return spark.range(1).select(F.localtimestamp().alias("t")).first()["t"]
+def load_time_now(spark: SparkSession) -> dt.datetime:
+    """One load time for a whole run: the current time on the session's local clock."""
+    zone = ZoneInfo(spark.conf.get("spark.sql.session.timeZone"))
+    return dt.datetime.now(zone).replace(tzinfo=None)
 
 
 def _with_all_files(spark: SparkSession, root: str, folders, found: DataFrame) -> DataFrame:

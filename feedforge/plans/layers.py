@@ -74,6 +74,11 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def ntz_literal(value) -> F.Column:
+    """A timestamp_ntz literal of a naive datetime, independent of any time-zone setting."""
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+
+
 def load_time() -> F.Column:
     """The session-local time of the load; one value for every row of a query."""
     return F.localtimestamp()

@@ -37,28 +37,31 @@ def unquote(field: Column) -> Column:
     return F.when(field.rlike(_QUOTED_PATTERN), F.concat(inner, after)).otherwise(field)
 
 
+def _values(raw: Column, null_tokens=S.CSV_NULL_TOKENS) -> Column:
+    tokens = F.array(*[F.lit(t) for t in null_tokens])
+    return F.transform(raw, lambda f: F.when(~F.array_contains(tokens, unquote(f)), unquote(f)))
+
+
 def parse_fields(line: Column, null_tokens=S.CSV_NULL_TOKENS) -> Column:
     """Field values, unquoted, with the exact null tokens turned into NULL."""
-    tokens = F.array(*[F.lit(t) for t in null_tokens])
-    return F.transform(
-        raw_fields(line),
-        lambda f: F.when(~F.array_contains(tokens, unquote(f)), unquote(f)),
-    )
+    return _values(raw_fields(line), null_tokens)
+
+
+def _reason(raw: Column, valid_utf8: Column) -> Column:
+    return F.when(~valid_utf8, F.lit("invalid_utf8")).when(has_unclosed_quote(raw), F.lit("unclosed_quote"))
 
 
 def reject_reason(line: Column, valid_utf8: Column) -> Column:
     """'invalid_utf8', 'unclosed_quote' or NULL for a loadable line."""
-    return (
-        F.when(~valid_utf8, F.lit("invalid_utf8"))
-        .when(has_unclosed_quote(raw_fields(line)), F.lit("unclosed_quote"))
-    )
+    return _reason(raw_fields(line), valid_utf8)
 
 
 def classify(data_lines: DataFrame) -> DataFrame:
-    """Adds ``reason`` (NULL when loadable) and ``fields`` to data lines."""
-    return data_lines.withColumn("reason", reject_reason(F.col("line"), F.col("valid_utf8"))).withColumn(
-        "fields", F.when(F.col("reason").isNull(), parse_fields(F.col("line")))
-    )
+    """Adds ``reason`` (NULL when loadable) and ``fields`` to data lines; each line is split once."""
+    cols = list(data_lines.columns)
+    split = data_lines.select(*cols, raw_fields(F.col("line")).alias("_raw"))
+    reason = _reason(F.col("_raw"), F.col("valid_utf8"))
+    return split.select(*cols, reason.alias("reason"), F.when(reason.isNull(), _values(F.col("_raw"))).alias("fields"))
 
 
 def feed_of(file_name: Column) -> Column:
