@@ -400,3 +400,11 @@ DEDUPE_KEEP_BEST_SQL = (
     " SELECT order_id, payment_id, payment_method, abs(" + _MONEY_SQL.format(c="amount") + ") AS amount_value, currency, status"
     " FROM raw_c_payments)) WHERE rn = 1"
 )
+
+
+def currency_mix_by_client(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return RP.currency_mix_by_client(_facts_both(spark, tables_dir))
+
+
+def late_delivery_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return RP.late_delivery_report(read_table(spark, tables_dir, "landed_files"))

@@ -301,3 +301,45 @@ FROM {table}"""
 
 
 DATA_QUALITY_SCORECARD_SQL = " UNION ALL ".join(_scorecard_sql(t, cols) for t, cols in S.CSV_FEEDS.values())
+
+
+def currency_mix_by_client(facts: DataFrame) -> DataFrame:
+    """Per client and currency: transactions, line rows and revenue (each transaction's payment once)."""
+    per_txn = _per_transaction(facts, ["client_source", "currency"])
+    has_id = F.col("transaction_id").isNotNull()
+    return per_txn.groupBy("client_source", "currency").agg(
+        F.count("transaction_id").alias("transactions"),
+        F.sum("rows").cast("bigint").alias("item_rows"),
+        F.sum(F.when(has_id, F.col("total"))).cast("decimal(20,2)").alias("revenue"),
+    )
+
+
+def late_delivery_report(landed: DataFrame, late_after_days: int = 2) -> DataFrame:
+    """Per delivered file: its feed, the delivery date in its folder, arrival time and delay in days.
+
+    Reads only the path and arrival time of landed files (the content column is pruned).
+    """
+    folder_date = F.try_to_date(F.regexp_extract("path", r"/([0-9]{4}-[0-9]{2}-[0-9]{2})/", 1), "yyyy-MM-dd")
+    delay = F.datediff(F.to_date("modification_time"), folder_date)
+    return landed.select(
+        F.col("path").alias("file_name"),
+        F.nullif(F.regexp_extract("path", r"(client_[a-z]+/(?:csv/[a-z]+|xml|json))/", 1), F.lit("")).alias("feed"),
+        F.col("path").startswith("landing/resend/").alias("resend"),
+        folder_date.alias("folder_date"),
+        F.col("modification_time").alias("arrived_at"),
+        delay.alias("delay_days"),
+        F.coalesce(delay > late_after_days, F.lit(False)).alias("late"),
+    )
+
+
+# Reference SQL (DuckDB) for the delivery report over landed_files.
+LATE_DELIVERY_REPORT_SQL = r"""
+SELECT path AS file_name,
+       nullif(regexp_extract(path, '(client_[a-z]+/(?:csv/[a-z]+|xml|json))/', 1), '') AS feed,
+       starts_with(path, 'landing/resend/') AS resend,
+       try_strptime(regexp_extract(path, '/([0-9]{4}-[0-9]{2}-[0-9]{2})/', 1), '%Y-%m-%d')::DATE AS folder_date,
+       modification_time AS arrived_at,
+       datediff('day', try_strptime(regexp_extract(path, '/([0-9]{4}-[0-9]{2}-[0-9]{2})/', 1), '%Y-%m-%d')::DATE, modification_time::DATE) AS delay_days,
+       coalesce(datediff('day', try_strptime(regexp_extract(path, '/([0-9]{4}-[0-9]{2}-[0-9]{2})/', 1), '%Y-%m-%d')::DATE, modification_time::DATE) > 2, false) AS late
+FROM landed_files
+"""

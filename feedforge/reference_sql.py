@@ -32,4 +32,5 @@ QUERIES: dict[str, str] = {
     "dim_products": products.DIM_PRODUCTS_SQL,
     "payment_status_reconciliation": reports.PAYMENT_STATUS_RECONCILIATION_SQL,
     "data_quality_scorecard": reports.DATA_QUALITY_SCORECARD_SQL,
+    "late_delivery_report": reports.LATE_DELIVERY_REPORT_SQL,
 }

@@ -216,3 +216,19 @@ def test_duplicates_and_lineage(spark, ctx):
     dup = [(k[0], k[1], len(v), len({t for t, _ in v if t is not None}), sum(e for _, e in v)) for k, v in copies.items() if len(v) >= 2]
     assert_same_bag([tuple(r) for r in jobs.duplicate_transaction_report(spark, tables).collect()], dup)
     assert_same_bag([tuple(r) for r in jobs.fact_lineage_by_file(spark, tables).collect()], [k + v for k, v in lineage.items()])
+
+
+def test_currency_mix(spark, ctx):
+    tables, facts = ctx
+    groups = defaultdict(list)
+    for f in facts:
+        groups[(f[SRC], f[CUR])].append(f)
+    expected = []
+    for (src, cur), rows in groups.items():
+        per_txn = defaultdict(list)
+        for r in rows:
+            if r[T] is not None:
+                per_txn[r[T]].append(r[TOT])
+        revenue = _sum(max((v for v in vals if v is not None), default=None) for vals in per_txn.values())
+        expected.append((src, cur, len(per_txn), len(rows), revenue))
+    assert_same_bag([tuple(r) for r in jobs.currency_mix_by_client(spark, tables).collect()], expected)
