@@ -180,14 +180,20 @@ def load_csv_tolerant(spark: SparkSession, root: str) -> DataFrame:
 def bronze_csv_feeds(spark: SparkSession, root: str, bronze_layer: str) -> DataFrame:
     """Write one all-text bronze table per feed and a quarantine table; return the loaded records.
 
-    The classified lines are checkpointed once so that the seven feed writes and
-    the quarantine write read them instead of re-scanning the files.
+    The files are read and classified once into a staging table partitioned by
+    feed and load status; each feed table and the quarantine then read only
+    their own partitions (partition pruning), instead of rescanning every line.
     """
-    classified = classified_csv_lines(spark, root).checkpoint()
-    rows = bronze_csv_rows(classified)
+    staging = layers.table_path(bronze_layer, "_csv_lines")
+    status = F.when(F.col("reason").isNull(), F.lit("loaded")).otherwise(F.lit("rejected"))
+    classified = classified_csv_lines(spark, root).withColumn("status", status)
+    classified.write.mode("overwrite").partitionBy("feed", "status").parquet(staging)
+    staged = layers.read_table(spark, staging)
+    rows = staged.where(F.col("status") == "loaded").select("feed", "file_name", "line_num", "fields")
     for folder, (table, _) in S.CSV_FEEDS.items():
         layers.replace_table(feed_table(rows, folder), layers.table_path(bronze_layer, table))
-    layers.replace_table(csv_reject_quarantine(classified), layers.table_path(bronze_layer, "csv_quarantine"))
+    rejected = staged.where(F.col("status") == "rejected")
+    layers.replace_table(csv_reject_quarantine(rejected), layers.table_path(bronze_layer, "csv_quarantine"))
     return rows
 
 
