@@ -98,11 +98,17 @@ def extract_xml_attribute(docs: DataFrame) -> DataFrame:
 
 
 def xml_corrupt_records(docs: DataFrame) -> DataFrame:
-    """Per file: opening <Transaction> tags with no closing tag before the next one or the end."""
+    """Per file: opening <Transaction> tags with no closing tag before the next one or the end.
+
+    Rows repeating the same text under the same file count once. Counting is
+    done per row before any shuffle; only (file, text digest, count) tuples move.
+    """
     text = X.strip_comments(F.col("raw_data"))
-    per_text = docs.select("file_name", "raw_data").distinct().select(
-        "file_name", (X.count_open_tags(text) - F.size(X.records(text))).alias("corrupt")
-    )
+    per_text = spread_documents(docs).select(
+        "file_name",
+        F.sha2(F.col("raw_data"), 256).alias("_digest"),
+        (X.count_open_tags(text) - F.size(X.records(text))).alias("corrupt"),
+    ).dropDuplicates(["file_name", "_digest"])
     return (
         per_text.groupBy("file_name").agg(F.sum("corrupt").alias("corrupt_records"))
         .where(F.col("corrupt_records") > 0)
