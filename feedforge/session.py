@@ -21,6 +21,9 @@ def build_session(app_name: str = "feedforge", master: str | None = None) -> Spa
         builder.config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.ui.enabled", "false")
+        # Call-site capture for error messages costs several JVM round trips per column
+        # function while plans are built; jobs build large expression trees.
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .getOrCreate()
     )
 
