@@ -43,6 +43,23 @@ def count_open_tags(text: Column) -> Column:
     return F.size(F.regexp_extract_all(text, F.lit(OPEN_TAG_PATTERN), F.lit(0)))
 
 
+# Element names the parser binds to. The parser matches names ignoring case, so a tag
+# that equals one of these only when case is ignored (e.g. <transactionID>) is renamed
+# with a leading underscore first; it then counts as the unknown element it is.
+KNOWN_ELEMENTS = (
+    "TransactionID", "Transaction", "OrderID", "OrderDate", "Order", "CustomerID", "Customer",
+    "FirstName", "LastName", "Name", "Email", "Items", "Item", "SKU", "Description", "Quantity",
+    "UnitPrice", "Payment", "Method", "Amount",
+)
+_NAMES = "|".join(KNOWN_ELEMENTS)
+CASE_VARIANT_TAG = r"<(/?)(?!(?:" + _NAMES + r")[\s/>])((?i:" + _NAMES + r"))(?=[\s/>])"
+
+
+def exact_names_only(record: Column) -> Column:
+    """Rename tags that match a known element name only when case is ignored."""
+    return F.regexp_replace(record, CASE_VARIANT_TAG, "<$1_$2")
+
+
 def parse_transaction(record: Column, extra_options: dict | None = None) -> Column:
     """Parse one record into the silver-facing struct; unknown elements are ignored.
 
@@ -51,7 +68,7 @@ def parse_transaction(record: Column, extra_options: dict | None = None) -> Colu
     """
     options = {"ignoreSurroundingSpaces": "true", "mode": "PERMISSIVE"}
     options.update(extra_options or {})
-    return F.from_xml(record, S.XML_TRANSACTION_DDL, options)
+    return F.from_xml(exact_names_only(record), S.XML_TRANSACTION_DDL, options)
 
 
 def text(c: Column) -> Column:

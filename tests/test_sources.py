@@ -150,3 +150,15 @@ def test_json_landing_and_facts(spark, scratch):
     facts = FA.fact_from_json(landing.land_json(spark, root)).collect()
     got = {(r.transaction_id, r.sku): (r.order_id, r.quantity, str(r.unit_price), str(r.total_amount) if r.total_amount is not None else None, r.currency) for r in facts}
     assert got == {("C-1", "K"): ("UNKNOWN_ORD", 2, "100.00", "12.35", "USD"), (None, "K"): ("UNKNOWN_ORD", 1, "None", None, "USD")}
+
+
+def test_xml_element_names_are_case_sensitive(spark):
+    from feedforge.functions import xml as X
+
+    # Made-up record with misspelt (case-variant) elements that must be ignored.
+    record = ("<Transaction><transactionID>wrong</transactionID><TransactionID>T-9</TransactionID>"
+              "<Payment><METHOD>Bad</METHOD><Method>Card</Method><amount>1</amount></Payment></Transaction>")
+    row = spark.createDataFrame([(record,)], "r string").select(X.parse_transaction(F.col("r")).alias("t")).first().t
+    assert row.TransactionID == "T-9"
+    assert row.Payment.Method == "Card"
+    assert row.Payment.Amount is None
