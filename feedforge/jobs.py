@@ -408,3 +408,7 @@ def currency_mix_by_client(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def late_delivery_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return RP.late_delivery_report(read_table(spark, tables_dir, "landed_files"))
+
+
+def payment_fact_match(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return RP.payment_fact_match(read_table(spark, tables_dir, "raw_c_payments"), FA.fact_from_json(_json_docs(spark, tables_dir)))

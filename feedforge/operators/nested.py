@@ -4,7 +4,8 @@ XML: complete ``<Transaction>`` records are cut out of each comment-free
 document (a root element is optional), then each record is parsed once with
 ``from_xml``. JSON: each document is parsed once into a VARIANT and its
 ``transactions`` array and their ``items`` arrays are exploded. Both are narrow
-transformations: no shuffle.
+transformations; the only possible shuffle is ``spread_documents`` on inputs
+that scan as fewer partitions than there are cores.
 """
 
 from __future__ import annotations

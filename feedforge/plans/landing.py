@@ -12,7 +12,6 @@ from zoneinfo import ZoneInfo
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from feedforge import schemas as S
 from feedforge.functions import json as J
@@ -24,12 +23,7 @@ from feedforge.sources import files
 
 CSV_FOLDERS = tuple(S.CSV_FEEDS)
 
-JSON_DOCUMENT_SCHEMA = T.StructType([
-    T.StructField("raw_data", T.StringType()),
-    T.StructField("parsed", T.BooleanType()),
-    T.StructField("file_name", T.StringType()),
-    T.StructField("ingested_at", T.TimestampNTZType()),
-])
+JSON_DOCUMENT_SCHEMA = S.JSON_DOCUMENT_SCHEMA
 
 
 # ---------------------------------------------------------------- raw lines

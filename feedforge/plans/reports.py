@@ -343,3 +343,39 @@ SELECT path AS file_name,
        coalesce(datediff('day', try_strptime(regexp_extract(path, '/([0-9]{4}-[0-9]{2}-[0-9]{2})/', 1), '%Y-%m-%d')::DATE, modification_time::DATE) > 2, false) AS late
 FROM landed_files
 """
+
+
+def payment_fact_match(payments: DataFrame, facts_json: DataFrame) -> DataFrame:
+    """Client C's payment feed against its JSON transactions, matched by order id.
+
+    Payments: distinct rows with a non-empty trimmed order id; settled_amount
+    sums the absolute amounts of SETTLED rows. Transactions: JSON facts with a
+    transaction id and a known order id, each transaction's total counted once.
+    One row per order id on either side; difference = settled_amount - fact_total
+    when both sides are present.
+    """
+    pay = payments.distinct().where(C.has_key("order_id")).select(
+        C.trim_spaces("order_id").alias("order_id"),
+        F.upper(C.first_token("status")).alias("status"),
+        F.abs(C.to_money("amount")).alias("amount"),
+    ).groupBy("order_id").agg(
+        F.count(F.lit(1)).alias("payments"),
+        F.coalesce(F.sum(F.when(F.col("status") == "SETTLED", F.col("amount"))), F.lit(0)).cast("decimal(20,2)").alias("settled_amount"),
+    )
+    txns = facts_json.where(F.col("transaction_id").isNotNull() & (F.col("order_id") != S.UNKNOWN_ORDER)).groupBy(
+        "order_id", "transaction_id"
+    ).agg(F.max("total_amount").alias("total")).groupBy("order_id").agg(
+        F.count(F.lit(1)).alias("transactions"), F.sum("total").cast("decimal(20,2)").alias("fact_total")
+    )
+    both = pay.withColumn("_p", F.lit(True)).join(txns.withColumn("_f", F.lit(True)), "order_id", "full_outer")
+    in_payments, in_facts = F.coalesce("_p", F.lit(False)), F.coalesce("_f", F.lit(False))
+    return both.select(
+        "order_id",
+        F.coalesce("payments", F.lit(0)).cast("bigint").alias("payments"),
+        "settled_amount",
+        F.coalesce("transactions", F.lit(0)).cast("bigint").alias("transactions"),
+        "fact_total",
+        in_payments.alias("in_payments"),
+        in_facts.alias("in_facts"),
+        (F.col("settled_amount") - F.col("fact_total")).cast("decimal(21,2)").alias("difference"),
+    )

@@ -232,3 +232,31 @@ def test_currency_mix(spark, ctx):
         revenue = _sum(max((v for v in vals if v is not None), default=None) for vals in per_txn.values())
         expected.append((src, cur, len(per_txn), len(rows), revenue))
     assert_same_bag([tuple(r) for r in jobs.currency_mix_by_client(spark, tables).collect()], expected)
+
+
+def test_payment_fact_match(spark, ctx):
+    tables, facts = ctx
+    payments = {tuple(sorted(r.asDict().items())) for r in spark.read.parquet(f"{tables}/raw_c_payments.parquet").collect()}
+    pay = {}
+    for row in payments:
+        r = dict(row)
+        oid = (r["order_id"] or "").strip(" ")
+        if not oid:
+            continue
+        status = (r["status"] or "").strip(" ").split(" ")[0].upper()
+        amount = brute.absn(brute.money(r["amount"]))
+        n, settled = pay.get(oid, (0, Decimal("0.00")))
+        pay[oid] = (n + 1, settled + (amount if status == "SETTLED" and amount is not None else 0))
+    totals = defaultdict(dict)
+    for f in facts:
+        if f[SRC] == "CLIENT_C_JSON" and f[T] is not None and f[O] != "UNKNOWN_ORD":
+            cur = totals[f[O]].get(f[T])
+            totals[f[O]][f[T]] = f[TOT] if cur is None else (cur if f[TOT] is None else max(cur, f[TOT]))
+    expected = []
+    for oid in set(pay) | set(totals):
+        n, settled = pay.get(oid, (0, None))
+        txns = totals.get(oid, {})
+        fact_total = _sum(txns.values()) if txns else None
+        diff = settled - fact_total if settled is not None and fact_total is not None else None
+        expected.append((oid, n, settled, len(txns), fact_total, oid in pay, oid in totals, diff))
+    assert_same_bag([tuple(r) for r in jobs.payment_fact_match(spark, tables).collect()], expected)
