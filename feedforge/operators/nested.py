@@ -24,10 +24,13 @@ def spread_documents(docs: DataFrame) -> DataFrame:
     one task. With many input partitions (the normal case at scale) this is a
     no-op and adds no shuffle.
     """
-    cores = docs.sparkSession.sparkContext.defaultParallelism
-    if docs.rdd.getNumPartitions() < cores:
-        return docs.repartition(cores)
-    return docs
+    try:
+        cores = docs.sparkSession.sparkContext.defaultParallelism
+        partitions = docs.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (e.g. Spark Connect) keep the scan's partitioning.
+        return docs
+    return docs.repartition(cores) if partitions < cores else docs
 
 
 def xml_records(docs: DataFrame, keep: tuple[str, ...] = ("file_name", "ingested_at")) -> DataFrame:
