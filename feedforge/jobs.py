@@ -23,7 +23,7 @@ from feedforge.plans import facts as FA
 from feedforge.plans import layers
 from feedforge.plans import products as PR
 from feedforge.plans import reports as RP
-from feedforge.session import fresh_folder
+from feedforge.session import fresh_folder, materialize
 from feedforge.tables import read_table
 
 
@@ -217,7 +217,7 @@ def append_layer_table(spark: SparkSession, tables_dir: str, base: str | None =
     path = layers.table_path(layers.create_layer(spark, base, "silver"), "fact_transactions")
     layers.create_empty_table(spark, path, S.FACT_SCHEMA)
     # Column order differs from the table's on purpose: the append must bind by name.
-    rows = FA.fact_from_json(_json_docs(spark, tables_dir)).checkpoint()
+    rows = materialize(FA.fact_from_json(_json_docs(spark, tables_dir)))
     shuffled = rows.select(*reversed(rows.columns))
     layers.append_table(spark, shuffled, path)
     layers.append_table(spark, shuffled, path)

@@ -1,0 +1,37 @@
+"""Joins against small per-file or per-split tables, broadcast only behind a measured size."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from feedforge.session import materialize
+
+# Largest measured payload (bytes of values) that is broadcast; beyond it Spark's regular join is used.
+BROADCAST_LIMIT_BYTES = 128 * 1024 * 1024
+
+
+def _payload_bytes(df: DataFrame) -> F.Column:
+    parts = []
+    for field in df.schema.fields:
+        if isinstance(field.dataType, (T.StringType, T.BinaryType)):
+            parts.append(F.coalesce(F.octet_length(F.col(field.name)), F.lit(0)))
+        else:
+            parts.append(F.lit(8))
+    total = parts[0]
+    for p in parts[1:]:
+        total = total + p
+    return F.sum(total)
+
+
+def checked_broadcast(small: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
+    """``small`` materialised once; marked for broadcast only when its measured size is under the limit.
+
+    Tables with one row per file or per file split grow with the input, so their
+    size is measured, not assumed. Above the limit the join stays a shuffle join
+    (with AQE's skew handling).
+    """
+    small = materialize(small)
+    size = small.agg(_payload_bytes(small).alias("bytes")).first()["bytes"] or 0
+    return F.broadcast(small) if size <= limit_bytes else small

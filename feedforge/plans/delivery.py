@@ -17,6 +17,7 @@ from feedforge.plans import facts as FA
 from feedforge.plans import landing
 from feedforge.plans import layers
 from feedforge.plans import products as PR
+from feedforge.session import materialize
 
 
 def fact_transactions(spark: SparkSession, root: str, warehouse: str) -> DataFrame:
@@ -76,6 +77,6 @@ def dim_customers_upsert(spark: SparkSession, tables_dir_customers: tuple[DataFr
         CU.conform_customers_c(landing.feed_table(rows, "client_c/csv/customers"))
     )
     # The merge reads the table it replaces, so it is materialised (lineage cut) first.
-    merged = CU.upsert_customers(layers.read_table(spark, path), delivered).checkpoint()
+    merged = materialize(CU.upsert_customers(layers.read_table(spark, path), delivered))
     layers.replace_table(merged, path, S.DIM_CUSTOMERS_SCHEMA)
     return layers.read_table(spark, path)

@@ -17,6 +17,7 @@ from feedforge import schemas as S
 from feedforge.functions import json as J
 from feedforge.functions import shapes
 from feedforge.operators import lines as L
+from feedforge.operators.joins import checked_broadcast
 from feedforge.plans import layers
 from feedforge.sources import csv as CSV
 from feedforge.sources import files
@@ -86,7 +87,8 @@ def scan_file_prefix(spark: SparkSession, root: str, prefix: str) -> DataFrame:
 
 
 def _first_lines(lines: DataFrame) -> DataFrame:
-    return lines.where(F.col("line_num") == 1).select("file_name", F.col("line").alias("_first"))
+    """Each file's first line (one row per file), for choosing how to read the file."""
+    return checked_broadcast(lines.where(F.col("line_num") == 1).select("file_name", F.col("line").alias("_first")))
 
 
 def _records(data_lines: DataFrame) -> DataFrame:
@@ -184,10 +186,10 @@ def bronze_csv_feeds(spark: SparkSession, root: str, bronze_layer: str) -> DataF
     classified.write.mode("overwrite").partitionBy("feed", "status").parquet(staging)
     staged = layers.read_table(spark, staging)
     rows = staged.where(F.col("status") == "loaded").select("feed", "file_name", "line_num", "fields")
-    for folder, (table, _) in S.CSV_FEEDS.items():
-        layers.replace_table(feed_table(rows, folder), layers.table_path(bronze_layer, table))
+    writes = [(feed_table(rows, folder), layers.table_path(bronze_layer, table)) for folder, (table, _) in S.CSV_FEEDS.items()]
     rejected = staged.where(F.col("status") == "rejected")
-    layers.replace_table(csv_reject_quarantine(rejected), layers.table_path(bronze_layer, "csv_quarantine"))
+    writes.append((csv_reject_quarantine(rejected), layers.table_path(bronze_layer, "csv_quarantine")))
+    layers.replace_tables(writes)
     return rows
 
 

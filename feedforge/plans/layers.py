@@ -54,6 +54,19 @@ def replace_table(df: DataFrame, path: str, schema: T.StructType | None = None,
     writer.parquet(path)
 
 
+def replace_tables(writes: list[tuple[DataFrame, str]], parallel: int = 8) -> None:
+    """Replace several independent tables, submitting their Spark jobs concurrently.
+
+    Small writes are dominated by per-job overhead; concurrent jobs share the
+    executors instead of queueing one after another.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(writes)))) as pool:
+        for future in [pool.submit(replace_table, df, path) for df, path in writes]:
+            future.result()
+
+
 def create_empty_table(spark: SparkSession, path: str, schema: T.StructType) -> None:
     spark.createDataFrame([], schema).write.mode("overwrite").parquet(path)
 

@@ -44,3 +44,13 @@ def checkpoint_root(spark: SparkSession) -> str:
 def fresh_folder(spark: SparkSession, label: str) -> str:
     """A new, unused folder under the checkpoint root, for one run of one job."""
     return f"{checkpoint_root(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
+
+
+def materialize(df):
+    """Checkpoint ``df`` (reliably, in the checkpoint root) and return the checkpointed DataFrame.
+
+    Cuts lineage so that recomputation after a lost executor starts from stored
+    data, and so that a result read while its source is being replaced stays intact.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()

@@ -8,8 +8,9 @@ Line numbers: Spark's text source reports no row index, and a large file is
 split across tasks. Each split's lines are numbered from a
 ``monotonically_increasing_id`` taken at the scan (contiguous within a split),
 and a per-split line count gives the offset of each split in its file. This
-costs one tiny aggregate and a join against it, never a sort or a shuffle of
-the lines themselves, so one huge file cannot pile up in one task.
+costs one small aggregate (one row per split) and a broadcast join against it
+(broadcast only after measuring its size), never a sort or a shuffle of the
+lines themselves, so one huge file cannot pile up in one task.
 """
 
 from __future__ import annotations
@@ -19,6 +20,8 @@ import re
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from feedforge.operators.joins import checked_broadcast
+
 
 def _path_part(root: str) -> str:
     """The path of a root without scheme and authority, without trailing slash."""
@@ -68,9 +71,9 @@ def read_lines(spark: SparkSession, root: str, folders=None) -> DataFrame:
         F.min("row_id").alias("first_row"), F.count(F.lit(1)).alias("lines")
     )
     before = Window.partitionBy("file_path").orderBy("block_start").rowsBetween(Window.unboundedPreceding, -1)
-    splits = splits.withColumn("offset", F.coalesce(F.sum("lines").over(before), F.lit(0)))
+    splits = splits.withColumn("offset", F.coalesce(F.sum("lines").over(before), F.lit(0))).drop("lines")
     return (
-        raw.join(splits.drop("lines"), ["file_path", "block_start"])
+        raw.join(checked_broadcast(splits), ["file_path", "block_start"])
         .select(
             "file_name",
             (F.col("offset") + F.col("row_id") - F.col("first_row") + 1).alias("line_num"),

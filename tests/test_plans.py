@@ -46,3 +46,18 @@ def test_line_numbering_never_sorts_lines(spark, scratch):
     # The only sort is inside the per-split offset window over the tiny split table.
     assert _count(physical, "Sort [") <= 1
     assert "Join" in plan
+
+
+def test_checked_broadcast_depends_on_measured_size(spark):
+    from feedforge.operators.joins import checked_broadcast
+
+    big = spark.range(1000).withColumnRenamed("id", "k")
+    small = spark.range(10).withColumnRenamed("id", "k")
+    with_hint = big.join(checked_broadcast(small), "k")
+    without = big.join(checked_broadcast(small, limit_bytes=0), "k")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert "BroadcastHashJoin" in _plan(with_hint)
+        assert "BroadcastHashJoin" not in _plan(without)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
