@@ -22,7 +22,8 @@ from feedforge.plans import layers
 from feedforge.sources import csv as CSV
 from feedforge.sources import files
 
-CSV_FOLDERS = tuple(S.CSV_FEEDS)
+# Every file below a "csv" folder is a CSV file; the seven known feeds get bronze tables.
+CSV_FOLDERS = ("csv",)
 
 JSON_DOCUMENT_SCHEMA = S.JSON_DOCUMENT_SCHEMA
 
@@ -98,7 +99,7 @@ def _records(data_lines: DataFrame) -> DataFrame:
 
 def scan_csv_header(spark: SparkSession, root: str) -> DataFrame:
     """Plain CSV files (first line is the header): positional records of every other non-blank line."""
-    lines = files.read_lines(spark, root, ["csv"])
+    lines = files.read_lines(spark, root, CSV_FOLDERS)
     plain = lines.join(_first_lines(lines).where(~F.col("_first").startswith("-----")), "file_name").drop("_first")
     data = L.drop_blank_lines(plain.where(F.col("line_num") > 1))
     return _records(data)
@@ -106,7 +107,7 @@ def scan_csv_header(spark: SparkSession, root: str) -> DataFrame:
 
 def scan_csv_banner(spark: SparkSession, root: str) -> DataFrame:
     """Banner-wrapped CSV files: banners, blanks and the header skipped; positional records."""
-    lines = files.read_lines(spark, root, ["csv"])
+    lines = files.read_lines(spark, root, CSV_FOLDERS)
     wrapped = lines.join(_first_lines(lines).where(F.col("_first").startswith("----- START")), "file_name").drop("_first")
     return _records(L.csv_data_lines(wrapped))
 
@@ -118,7 +119,8 @@ def classified_csv_lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def bronze_csv_rows(classified: DataFrame) -> DataFrame:
-    return classified.where(F.col("reason").isNull()).select("feed", "file_name", "line_num", "fields")
+    """Loaded records of the known feeds."""
+    return classified.where(F.col("reason").isNull() & F.col("feed").isNotNull()).select("feed", "file_name", "line_num", "fields")
 
 
 def csv_reject_quarantine(classified: DataFrame) -> DataFrame:
@@ -185,7 +187,7 @@ def bronze_csv_feeds(spark: SparkSession, root: str, bronze_layer: str) -> DataF
     classified = classified_csv_lines(spark, root).withColumn("status", status)
     classified.write.mode("overwrite").partitionBy("feed", "status").parquet(staging)
     staged = layers.read_table(spark, staging)
-    rows = staged.where(F.col("status") == "loaded").select("feed", "file_name", "line_num", "fields")
+    rows = staged.where((F.col("status") == "loaded") & F.col("feed").isNotNull()).select("feed", "file_name", "line_num", "fields")
     writes = [(feed_table(rows, folder), layers.table_path(bronze_layer, table)) for folder, (table, _) in S.CSV_FEEDS.items()]
     rejected = staged.where(F.col("status") == "rejected")
     writes.append((csv_reject_quarantine(rejected), layers.table_path(bronze_layer, "csv_quarantine")))

@@ -71,6 +71,7 @@ def test_csv_feed_landing_and_quarantine(spark, scratch):
     _write(root, "landing/client_a/csv/customers/d/c.csv", CUSTOMERS)
     _write(root, "landing/resend/client_a/csv/customers/d/c.csv.gz", gzip.compress(CUSTOMERS))
     _write(root, "landing/client_a/csv/customers/d/empty.csv", b"")
+    _write(root, "landing/client_b/csv/misc/d/other.csv", b"h1,h2\nx,\"y\n")
     classified = landing.classified_csv_lines(spark, root)
     rows = {(r.file_name, r.line_num): (r.reason, r.fields) for r in classified.collect()}
     plain = "landing/client_a/csv/customers/d/c.csv"
@@ -79,10 +80,16 @@ def test_csv_feed_landing_and_quarantine(spark, scratch):
     assert rows[(plain, 6)][0] == "unclosed_quote"
     assert rows[(plain, 7)][0] == "invalid_utf8"
     assert rows[(plain, 8)] == (None, ["-5 leading minus", None, None, None, "Unknown", " ", "1", "extra"])
-    assert len(rows) == 10  # five data lines in each of the two copies; banners, blank line and header excluded
+    # Five data lines in each copy of the feed file, one in the file outside the known feeds.
+    assert len(rows) == 11
+    assert rows[("landing/client_b/csv/misc/d/other.csv", 2)] == ("unclosed_quote", None)
     tolerant = {r.file_name: (r.data_lines, r.loaded, r.rejected) for r in landing.load_csv_tolerant(spark, root).collect()}
     assert tolerant[plain] == (5, 3, 2)
     assert tolerant["landing/client_a/csv/customers/d/empty.csv"] == (0, 0, 0)
+    assert tolerant["landing/client_b/csv/misc/d/other.csv"] == (1, 0, 1)
+    quarantined = {(r.file_name, r.reason) for r in landing.csv_reject_quarantine(classified).collect()}
+    assert ("landing/client_b/csv/misc/d/other.csv", "unclosed_quote") in quarantined
+    assert {r.feed for r in landing.bronze_csv_rows(classified).collect()} == {"client_a/csv/customers"}
     feed = landing.feed_table(landing.bronze_csv_rows(classified), "client_a/csv/customers").where(F.col("file_name") == plain)
     short = feed.where(F.col("customer_id") == "CUST-2").first()
     assert short.is_active is None and short.signup_source == "Web"
