@@ -169,3 +169,18 @@ def test_xml_element_names_are_case_sensitive(spark):
     assert row.TransactionID == "T-9"
     assert row.Payment.Method == "Card"
     assert row.Payment.Amount is None
+
+
+def test_facts_ignore_banners_and_unknown_elements(spark, scratch):
+    from feedforge.plans import facts as FA
+
+    variant = "\n".join(line for line in XML_DOC.splitlines() if not line.startswith("-----"))
+    variant = variant.replace("<Payment>", "<Extra><SKU>ignored</SKU><Tags><Tag>x</Tag></Tags></Extra><Payment>")
+    variant = variant.replace("</TransactionID>", "</TransactionID><Notes>made-up note</Notes>")
+    results = []
+    for name, text in (("banners", XML_DOC), ("variant", variant)):
+        root = os.path.join(scratch, name)
+        _write(root, "landing/client_a/xml/d/t.xml", text.encode())
+        rows = FA.fact_from_xml(landing.land_xml(spark, root)).drop("processed_at").collect()
+        results.append(sorted(tuple(r) for r in rows))
+    assert results[0] == results[1] and results[0]
