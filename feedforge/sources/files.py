@@ -16,6 +16,7 @@ lines themselves, so one huge file cannot pile up in one task.
 from __future__ import annotations
 
 import re
+from urllib.parse import unquote, urlparse
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -100,24 +101,17 @@ def split_lines(text: Column) -> Column:
 
 
 def list_files(spark: SparkSession, root: str, folders=None) -> DataFrame:
-    """One row per file below root (empty files included): file_name, stored_bytes, modification_time.
+    """One row per file below root, zero-length files included: file_name.
 
-    Spark's file sources skip zero-length files, so the listing comes from the
-    Hadoop FileSystem API on the driver, as Spark's own file index does. Only
-    names and sizes pass through the driver, never contents.
+    Spark's file sources skip zero-length files when reading, but its file index
+    lists them: the names come from that index (listed in parallel for large
+    trees) in one call. Only names pass through the driver, never contents.
     """
-    jvm = spark.sparkContext._jvm
-    base = jvm.org.apache.hadoop.fs.Path(root)
-    fs = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    uris = _reader(spark).format("binaryFile").load(root).inputFiles()
     prefix = _path_part(root) + "/"
-    entries = []
-    it = fs.listFiles(base, True)
-    while it.hasNext():
-        status = it.next()
-        full = status.getPath().toUri().getPath()
-        name = full[full.index(prefix) + len(prefix):] if prefix in full else full
-        entries.append((name, int(status.getLen()), int(status.getModificationTime())))
-    listed = spark.createDataFrame(entries, "file_name string, stored_bytes long, mtime_ms long")
-    return listed.select(
-        "file_name", "stored_bytes", F.timestamp_millis("mtime_ms").alias("modification_time")
-    ).where(folder_filter(F.col("file_name"), folders))
+    names = []
+    for uri in uris:
+        full = unquote(urlparse(uri).path)
+        names.append((full[full.index(prefix) + len(prefix):] if prefix in full else full,))
+    listed = spark.createDataFrame(names, "file_name string")
+    return listed.where(folder_filter(F.col("file_name"), folders))
