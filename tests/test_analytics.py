@@ -170,3 +170,21 @@ def test_layer_writes(spark, tables):
     pairs = {(r.file_name, r.raw_data) for r in spark.read.parquet(f"{tables}/raw_xml_docs.parquet").collect()}
     assert stamped.count() == len(pairs)
     assert stamped.select(F.count_distinct("ingested_at"), F.count_if(F.col("ingested_at").isNull())).first() == (1, 0)
+
+
+def test_identity_clusters_follow_long_chains(spark):
+    from feedforge.plans import analytics
+
+    # Made-up customers chained through shared emails: c000-c001 share e000, c001-c002 share e001, ...
+    n = 40
+    rows = []
+    for i in range(n):
+        rows.append((f"c{i:03d}", f"e{i:03d}@chain.example"))
+        if i:
+            rows.append((f"c{i:03d}", f"e{i - 1:03d}@chain.example"))
+    rows.append(("lonely", "nobody@solo.example"))
+    a = spark.createDataFrame([(cid, email) for cid, email in rows], "customer_id string, email string")
+    empty = spark.createDataFrame([], "customer_id string, email string")
+    out = {r.customer_id: (r.cluster_id, r.cluster_size) for r in analytics.customer_identity_clusters(a, empty).collect()}
+    assert all(out[f"c{i:03d}"] == ("c000", n) for i in range(n))
+    assert out["lonely"] == ("lonely", 1)
