@@ -8,7 +8,6 @@ without collecting it. They are thin: the logic lives in ``operators`` and ``pla
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-
 from pyspark.sql import functions as F
 
 from feedforge import schemas as S
