@@ -188,3 +188,31 @@ def test_identity_clusters_follow_long_chains(spark):
     out = {r.customer_id: (r.cluster_id, r.cluster_size) for r in analytics.customer_identity_clusters(a, empty).collect()}
     assert all(out[f"c{i:03d}"] == ("c000", n) for i in range(n))
     assert out["lonely"] == ("lonely", 1)
+
+
+def test_customer_segments_kmeans(spark, tables):
+    """RFM inputs agree with the purchase summary; segments form a converged, useful k-means partition."""
+    import numpy as np
+
+    summary = {(r.client_source, r.customer_key): r for r in jobs.customer_purchase_summary(spark, tables).collect()}
+    rows = jobs.customer_segments_kmeans(spark, tables).collect()
+    keys = [(r.client_source, r.customer_key) for r in rows]
+    assert len(keys) == len(set(keys)) and set(keys) == set(summary)
+    latest = max(r.last_order_date for r in summary.values() if r.last_order_date is not None)
+    for r in rows:
+        s = summary[(r.client_source, r.customer_key)]
+        assert r.frequency == s.transactions and r.spend == s.spend
+        assert r.recency_days == (None if s.last_order_date is None else (latest - s.last_order_date).days)
+        assert 0 <= r.segment < 4
+
+    x = np.array([[np.log1p(r.recency_days or 0), np.log1p(r.frequency), np.log1p(float(r.spend or 0))] for r in rows])
+    x = (x - x.mean(0)) / x.std(0, ddof=1)
+    seg = np.array([r.segment for r in rows])
+    labels = sorted(set(seg))
+    assert len(labels) >= 2
+    centroids = np.array([x[seg == s].mean(0) for s in labels])
+    nearest = np.array(labels)[((x[:, None, :] - centroids[None]) ** 2).sum(-1).argmin(1)]
+    # Lloyd's fixed point: every customer sits nearest its own segment's centroid.
+    assert (nearest == seg).mean() >= 0.99
+    within = sum(((x[seg == s] - c) ** 2).sum() for s, c in zip(labels, centroids))
+    assert within <= 0.6 * ((x - x.mean(0)) ** 2).sum()
