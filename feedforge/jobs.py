@@ -411,3 +411,7 @@ def late_delivery_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def payment_fact_match(spark: SparkSession, tables_dir: str) -> DataFrame:
     return RP.payment_fact_match(read_table(spark, tables_dir, "raw_c_payments"), FA.fact_from_json(_json_docs(spark, tables_dir)))
+
+
+def unit_currency_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return RP.unit_currency_mismatch(_xml_docs(spark, tables_dir))

@@ -379,3 +379,28 @@ def payment_fact_match(payments: DataFrame, facts_json: DataFrame) -> DataFrame:
         in_facts.alias("in_facts"),
         (F.col("settled_amount") - F.col("fact_total")).cast("decimal(21,2)").alias("difference"),
     )
+
+
+def unit_currency_mismatch(xml_docs: DataFrame) -> DataFrame:
+    """Client A XML item lines priced in a currency other than the one their fact row records.
+
+    A fact row carries a single currency, the payment's (USD when the payment
+    names none), beside the item's unit price. Items whose UnitPrice names a
+    different currency are listed with the file, record and item position they
+    came from, so their prices can be converted or sent back. Every delivered
+    copy is listed (re-deliveries included); narrow, no shuffle.
+    """
+    parsed = nested.parsed_xml_records(xml_docs, keep=("file_name",))
+    items = nested.xml_items(parsed, keep=("file_name", "record_pos"))
+    t, item = F.col("t"), F.col("item")
+    rows = items.select(
+        "file_name", "record_pos", "item_pos",
+        X.text(t["TransactionID"]).alias("transaction_id"),
+        X.text(item["SKU"]).alias("sku"),
+        F.abs(C.to_money(X.text(item["UnitPrice"]["_VALUE"]))).alias("unit_price"),
+        X.text(item["UnitPrice"]["_currency"]).alias("item_currency"),
+        F.coalesce(X.text(t["Payment"]["Amount"]["_currency"]), F.lit(S.DEFAULT_CURRENCY)).alias("fact_currency"),
+    )
+    return rows.where(
+        F.col("transaction_id").isNotNull() & F.col("item_currency").isNotNull() & (F.col("item_currency") != F.col("fact_currency"))
+    )

@@ -260,3 +260,32 @@ def test_payment_fact_match(spark, ctx):
         diff = settled - fact_total if settled is not None and fact_total is not None else None
         expected.append((oid, n, settled, len(txns), fact_total, oid in pay, oid in totals, diff))
     assert_same_bag([tuple(r) for r in jobs.payment_fact_match(spark, tables).collect()], expected)
+
+
+def test_unit_currency_mismatch(spark, ctx):
+    import xml.etree.ElementTree as ET
+
+    tables, _ = ctx
+    docs = spark.read.parquet(f"{tables}/raw_xml_docs.parquet").select("file_name", "raw_data").collect()
+    expected = []
+    for doc in docs:
+        for pos, rec in enumerate(brute.xml_records(doc.raw_data), start=1):
+            try:
+                root = ET.fromstring(rec)
+            except ET.ParseError:
+                continue
+            tid = brute._text(root.find("TransactionID"))
+            if tid is None:
+                continue
+            amount = root.find("Payment/Amount")
+            pay = (amount.get("currency") or "").strip() if amount is not None else ""
+            fact_currency = pay or "USD"
+            items = root.find("Items")
+            for ipos, item in enumerate(items.findall("Item") if items is not None else [], start=1):
+                price = item.find("UnitPrice")
+                cur = ((price.get("currency") or "").strip() or None) if price is not None else None
+                if cur is not None and cur != fact_currency:
+                    expected.append((doc.file_name, pos, ipos, tid, brute._text(item.find("SKU")),
+                                     brute.absn(brute.money(brute._text(price))), cur, fact_currency))
+    actual = [tuple(r) for r in jobs.unit_currency_mismatch(spark, tables).collect()]
+    assert expected and Counter(actual) == Counter(expected)
