@@ -415,3 +415,8 @@ def payment_fact_match(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def unit_currency_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
     return RP.unit_currency_mismatch(_xml_docs(spark, tables_dir))
+
+
+def key_conflict_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    names = [table for table, _ in S.CSV_FEEDS.values()]
+    return RP.key_conflict_report({n: read_table(spark, tables_dir, n) for n in names})

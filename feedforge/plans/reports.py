@@ -404,3 +404,51 @@ def unit_currency_mismatch(xml_docs: DataFrame) -> DataFrame:
     return rows.where(
         F.col("transaction_id").isNotNull() & F.col("item_currency").isNotNull() & (F.col("item_currency") != F.col("fact_currency"))
     )
+
+
+def key_conflict_report(tables: dict[str, DataFrame]) -> DataFrame:
+    """Keys of the bronze CSV feeds delivered more than once with disagreeing values.
+
+    Per table and key (the first column, trimmed; blank keys skipped): the rows
+    holding the key and, in table order, the columns whose trimmed value is not
+    the same on all of them (NULL counts as a value of its own). Only keys with
+    at least one such column are listed: they are where one-row-per-key rules
+    have to choose. Plain min, max and counts combine map-side before the
+    shuffle, so a key holding a third of a table is reduced per task.
+    """
+    out = None
+    for name, df in tables.items():
+        key, rest = df.columns[0], df.columns[1:]
+        aggs = [F.count(F.lit(1)).alias("rows")]
+        for i, c in enumerate(rest):
+            v = C.trim_spaces(c)
+            aggs += [F.min(v).alias(f"_lo{i}"), F.max(v).alias(f"_hi{i}"), F.count(v).alias(f"_n{i}")]
+        per_key = df.where(C.has_key(key)).groupBy(C.trim_spaces(key).alias("key")).agg(*aggs)
+        varies = [
+            F.when((F.col(f"_lo{i}") != F.col(f"_hi{i}")) | ((F.col(f"_n{i}") > 0) & (F.col(f"_n{i}") < F.col("rows"))), F.lit(c))
+            for i, c in enumerate(rest)
+        ]
+        conflicts = per_key.select(
+            F.lit(name).alias("table_name"), "key", "rows", F.filter(F.array(*varies), lambda x: x.isNotNull()).alias("varying_columns")
+        ).where(F.size("varying_columns") > 0)
+        out = conflicts if out is None else out.unionByName(conflicts)
+    return out
+
+
+def _key_conflict_sql(table: str, cols: tuple[str, ...]) -> str:
+    key, rest = cols[0], cols[1:]
+    varies = ", ".join(
+        f"CASE WHEN min(trim({c}, ' ')) <> max(trim({c}, ' ')) "
+        f"OR (count(trim({c}, ' ')) > 0 AND count(trim({c}, ' ')) < count(*)) THEN '{c}' END"
+        for c in rest
+    )
+    return f"""
+SELECT * FROM (
+  SELECT '{table}' AS table_name, trim({key}, ' ') AS key, count(*) AS rows,
+         list_filter([{varies}], lambda x: x IS NOT NULL) AS varying_columns
+  FROM {table} WHERE trim({key}, ' ') <> '' GROUP BY trim({key}, ' ')
+) WHERE len(varying_columns) > 0"""
+
+
+# Reference SQL (DuckDB): the same report over the stored bronze tables.
+KEY_CONFLICT_REPORT_SQL = " UNION ALL ".join(_key_conflict_sql(t, cols) for t, cols in S.CSV_FEEDS.values())

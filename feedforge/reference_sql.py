@@ -33,4 +33,5 @@ QUERIES: dict[str, str] = {
     "payment_status_reconciliation": reports.PAYMENT_STATUS_RECONCILIATION_SQL,
     "data_quality_scorecard": reports.DATA_QUALITY_SCORECARD_SQL,
     "late_delivery_report": reports.LATE_DELIVERY_REPORT_SQL,
+    "key_conflict_report": reports.KEY_CONFLICT_REPORT_SQL,
 }
