@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedforge.llm import chats, mixing, quality, tokens
+from feedforge.llm import chats, languages, leaks, mixing, pages, quality, tokens, toxicity
 from feedforge.tables import read_table
 
 #: Longest text, in tokens, that a training window holds.
@@ -39,3 +39,49 @@ def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     ledger = quality.rule_ledger(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
     base_failed = ~quality.passes("base.1")
     return ledger.select("*", base_failed.alias("base_failed"), (~base_failed & quality.passes("prose.1")).alias("kept"))
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words of every document that also stand in a benchmark item, and from which items."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    found = leaks.find_leaks(docs, read_table(spark, tables_dir, "benchmark"))
+    items = F.array_sort(F.array_distinct(F.col("matches.item_id")))
+    return found.select(
+        "doc_id",
+        "n_words",
+        leaks.n_hit("matches").alias("n_hit"),
+        F.size(items).cast("long").alias("n_items"),
+        F.sha2(F.array_join(items, ","), 256).alias("items_sha256"),
+        (F.size("matches") > 0).alias("contaminated"),
+    )
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    texts = pages.extract_text(read_table(spark, tables_dir, "pages").select("page_id", "url", "html"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main language of every document, learned from two thirds of those that name theirs."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text", "lang", (F.crc32(F.col("doc_id").cast("string")) % 3 == 1).alias("held_out"))
+    model = languages.train(docs.where("NOT held_out"))
+    found = languages.identify(docs.select("doc_id", "held_out", "text"), model)
+    main = F.try_element_at("languages", F.lit(1))
+    return found.select(
+        "doc_id",
+        "held_out",
+        F.coalesce(main["lang"], F.lit(languages.UNKNOWN)).alias("lang_pred"),
+        F.least(F.coalesce(main["share"], F.lit(0.0)), F.lit(1.0)).alias("score"),
+        "languages",
+    )
+
+
+#: Label columns in the order of the chain: poor writing first, as it tells something about abuse.
+TOXICITY_CHAIN = ["quality", "toxic"]
+
+
+def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The chance that each document is toxic, and whether it is rejected for that."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return toxicity.score(docs, toxicity.train(docs, read_table(spark, tables_dir, "labels"), TOXICITY_CHAIN))
