@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedforge.llm import chats, languages, leaks, mixing, pages, quality, tokens, toxicity
+from feedforge.llm import chats, languages, leaks, mixing, pages, quality, similar, tokens, toxicity
 from feedforge.tables import read_table
 
 #: Longest text, in tokens, that a training window holds.
@@ -85,3 +85,8 @@ def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The chance that each document is toxic, and whether it is rejected for that."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     return toxicity.score(docs, toxicity.train(docs, read_table(spark, tables_dir, "labels"), TOXICITY_CHAIN))
+
+
+def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of similar documents that every document belongs to (four-word shingles, 85 % alike)."""
+    return similar.similar_groups(read_table(spark, tables_dir, "documents"), shingle=4, percent=85)
