@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedforge.llm import chats, languages, leaks, mixing, pages, quality, similar, tokens, toxicity
+from feedforge.llm import chats, languages, leaks, mixing, pages, quality, repeats, similar, tokens, toxicity
 from feedforge.tables import read_table
 
 #: Longest text, in tokens, that a training window holds.
@@ -90,3 +90,10 @@ def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The group of similar documents that every document belongs to (four-word shingles, 85 % alike)."""
     return similar.similar_groups(read_table(spark, tables_dir, "documents"), shingle=4, percent=85)
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without the passages that stand more than once in the corpus."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), "text")
+    left = repeats.remove_repeats(docs)
+    return left.select("doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"), "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedforge.llm import words as W
+from feedforge.llm.store import columns_of, packed
 
 #: Words of a benchmark item in a row that make a match; a shorter item matches as a whole.
 WINDOW = 10
@@ -167,4 +168,4 @@ def n_hit(matches: str | Column) -> Column:
 
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents without any benchmark match, with all their columns."""
-    return find_leaks(docs, benchmark, keep_text=True).where(F.size("matches") == 0).select(*docs.columns)
+    return find_leaks(packed(docs), benchmark, keep_text=True).where(F.size("matches") == 0).select(*columns_of(docs))

@@ -259,3 +259,10 @@ def _linked(index: DataFrame, sketches: DataFrame, texts: DataFrame, shingle: in
                 labels = components(links)
                 yield labels
         done, upto = upto, upto * 16
+
+
+def one_of_each(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
+    """``docs`` with one document, that of the smallest id, of each group of similar ones."""
+    more = similar_groups(docs, shingle, percent).where("component_id <> doc_id").select(F.col("doc_id").alias("_more"))
+    more = stored(more.distinct(), "duplicates")
+    return docs.join(more, docs["doc_id"] == more["_more"], "left_anti")

@@ -6,7 +6,8 @@ its true size. The folders stay until the checkpoint folder is cleared.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from feedforge.session import fresh_folder
 
@@ -16,3 +17,14 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     folder = fresh_folder(spark, label)
     df.write.parquet(folder)
     return spark.read.schema(df.schema).parquet(folder)
+
+
+def packed(docs: DataFrame) -> DataFrame:
+    """``text`` and all other columns in one struct ``row``, out of reach of names that an operation adds."""
+    others = [F.col(f"`{c}`") for c in docs.columns if c != "text"]
+    return docs.select("text", (F.struct(*others) if others else F.struct(F.lit(None).alias("none"))).alias("row"))
+
+
+def columns_of(docs: DataFrame) -> list[Column]:
+    """The columns of ``docs``, taken from its packed form."""
+    return [F.col("text") if c == "text" else F.col("row")[c].alias(c) for c in docs.columns]

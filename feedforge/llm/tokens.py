@@ -76,13 +76,11 @@ def with_token_counts(docs: DataFrame, text: str | Column, model_file: str, into
 
     ``model_file`` is a SentencePiece model readable where the job is built; its
     bytes travel with the tasks (half a megabyte), so executors need no such file.
-    All columns but ``text`` are kept; ``into`` must not be one of them.
+    All columns but ``text`` are kept; one named like ``into`` is replaced.
     """
     with open(model_file, "rb") as f:
         model = f.read()
-    if into in docs.columns:
-        raise ValueError(f"{into} is already a column")
-    rest = [c for c in docs.columns if c != text]
+    rest = [c for c in docs.columns if c not in (text, into)]
     source = docs.select(F.coalesce(F.col(text) if isinstance(text, str) else text, F.lit("")).alias("_text"), *rest)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedforge.llm import words as W
+from feedforge.llm.store import columns_of, packed
 
 #: At most so many labelled documents are learned from, chosen by a hash of their id.
 MOST_LABELLED = 12_000
@@ -177,3 +178,8 @@ def score(docs: DataFrame, chain: Chain, keep_text: bool = False) -> DataFrame:
 
     schema = docs.select(*rest, *[F.lit(0.0).alias(a) for a in added], F.lit(True).alias("rejected")).schema
     return docs.select(F.col("text").alias("_text"), *rest).mapInArrow(predict, schema)
+
+
+def remove_toxic(docs: DataFrame, chain: Chain) -> DataFrame:
+    """The documents that the chain does not reject, with all their columns."""
+    return score(packed(docs), chain, keep_text=True).where("NOT rejected").select(*columns_of(docs))
