@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedforge.llm import words as W
-from feedforge.llm.store import columns_of, packed, stored
+from feedforge.llm.store import columns_of, join_some, packed, stored
 
 LENGTH = 200
 ANCHOR = 100
@@ -137,26 +137,6 @@ def merged(start: np.ndarray, end: np.ndarray) -> list[tuple[int, int]]:
     return list(zip(start[first].tolist(), upto[np.append(first[1:], len(start)) - 1].tolist()))
 
 
-#: Bits of the filter that spares most texts a shuffle: at most 131,072 rows to broadcast.
-FILTER_BITS = 1 << 23
-
-
-def join_some(texts: DataFrame, some: DataFrame, how: str) -> DataFrame:
-    """``texts`` joined with ``some`` on ``key``; only texts whose key may be in ``some`` are shuffled for it.
-
-    Which keys may be there tells a bitmap of fixed size. ``how`` is inner or left.
-    """
-    bit = F.pmod("key", F.lit(FILTER_BITS))
-    word = F.shiftright(bit, 6)
-    masks = some.groupBy(word.alias("word")).agg(F.bit_or(F.expr(f"shiftleft(1L, CAST(pmod(key, {FILTER_BITS}) % 64 AS INT))")).alias("mask"))
-    marked = texts.withColumn("word", word).join(F.broadcast(masks), "word", "left")
-    may_be = F.coalesce(F.getbit("mask", (bit % 64).cast("int")), F.lit(0)) == 1
-    joined = marked.where(may_be).drop("word", "mask").join(some, "key", how)
-    if how == "inner":
-        return joined
-    return joined.unionByName(marked.where(~may_be).drop("word", "mask"), allowMissingColumns=True)
-
-
 def remove_repeats(docs: DataFrame) -> DataFrame:
     """``docs`` with ``text`` replaced by ``kept``, its bytes without repeated ones, and ``n_spans``, the runs removed.
 

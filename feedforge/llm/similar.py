@@ -23,18 +23,18 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedforge.llm import words as W
 from feedforge.llm.components import components
-from feedforge.llm.store import stored
+from feedforge.llm.store import columns_of, join_some, packed, stored
 
 #: Shingles that unrelated texts may have in common (a shared passage); weighs the cost of chance meetings.
 SHARED_SHINGLES = 30
 BAND_RATIO = 1.5
-#: 64-bit numbers in a set's parity sketch.
-SKETCH = 32
+#: Least number of 64-bit words in a set's parity sketch.
+SKETCH = 4
 #: Spare whole segments, so that agreeing on empty segments alone is rare.
 SPARE = 2
 
@@ -104,13 +104,19 @@ def set_keys(sets: Sets) -> tuple[np.ndarray, np.ndarray]:
     return first, second
 
 
-def parity_sketches(sets: Sets) -> np.ndarray:
-    """For each text ``SKETCH`` numbers; no more of their bits differ than elements of the sets."""
-    bit = W.mixed(sets.item ^ np.uint64(0x2545F4914F6CDD1D)) >> np.uint64(40)
-    sketches = np.zeros(len(sets.count) * SKETCH, np.uint64)
-    place = sets.text * SKETCH + ((bit >> np.uint64(6)) % np.uint64(SKETCH)).astype(np.int64)
+def parity_sketches(sets: Sets) -> tuple[np.ndarray, np.ndarray]:
+    """Sketches of 64-bit words, text by text, and where each begins; no more bits of two differ than elements of the sets.
+
+    A sketch has two to four bits per element, its length a power of two: the
+    halves of a longer one, combined, are the sketch of half the length.
+    """
+    length = np.maximum(SKETCH, 1 << np.ceil(np.log2(np.maximum(sets.count / 32, 1))).astype(np.int64))
+    begin = np.concatenate([[0], np.cumsum(length)])
+    bit = W.mixed(sets.item ^ np.uint64(0x2545F4914F6CDD1D))
+    sketches = np.zeros(begin[-1], np.uint64)
+    place = begin[sets.text] + ((bit >> np.uint64(6)).astype(np.int64) & (length[sets.text] - 1))
     np.bitwise_xor.at(sketches, place, np.uint64(1) << (bit & np.uint64(63)))
-    return sketches
+    return sketches, begin
 
 
 def signatures(sets: Sets, bands: list[Band], percent: int) -> tuple[np.ndarray, np.ndarray]:
@@ -148,8 +154,9 @@ def _describe(shingle: int):
             for first, last, texts in W.text_groups(batch.column(1)):
                 sets = shingle_sets(texts, shingle)
                 keys = [pa.array(k.view(np.int64)) for k in set_keys(sets)]
-                sketches = pa.ListArray.from_arrays(np.arange(last - first + 1, dtype=np.int32) * SKETCH, parity_sketches(sets).view(np.int64))
-                columns = [batch.column(0).slice(first, last - first), pa.array(sets.count), *keys, sketches]
+                sketches, begin = parity_sketches(sets)
+                lists = pa.ListArray.from_arrays(begin.astype(np.int32), sketches.view(np.int64))
+                columns = [batch.column(0).slice(first, last - first), pa.array(sets.count), *keys, lists]
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "key_a", "key_b", "sketch"])
 
     return describe
@@ -234,7 +241,14 @@ def _may_be_similar(pairs: DataFrame, sketches: DataFrame, percent: int) -> Data
     """The pairs (a, b) whose sketches differ in no more bits than similar sets of their sizes differ in elements."""
     a, b = (sketches.select(F.col("doc_id").alias(x), F.col("n_shingles").alias(f"n_{x}"), F.col("sketch").alias(f"sketch_{x}")) for x in "ab")
     both = pairs.join(b, "b").join(a, "a")
-    apart = F.aggregate(F.zip_with("sketch_a", "sketch_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, n: total + n)
+    shorter = F.least(F.size("sketch_a"), F.size("sketch_b"))
+
+    def halved(sketch: str) -> Column:  # similar sets' sketches have at most twice the other's length
+        both_halves = F.zip_with(F.slice(sketch, F.lit(1), shorter), F.slice(sketch, shorter + 1, shorter), lambda x, y: x.bitwiseXOR(y))
+        return F.when(F.size(sketch) > shorter, both_halves).otherwise(F.col(sketch))
+
+    both = both.where((100 + percent) * F.abs(F.col("n_a") - F.col("n_b")) <= (100 - percent) * (F.col("n_a") + F.col("n_b")))
+    apart = F.aggregate(F.zip_with(halved("sketch_a"), halved("sketch_b"), lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, n: total + n)
     return both.where((100 + percent) * apart <= (100 - percent) * (F.col("n_a") + F.col("n_b"))).select("a", "b")
 
 
@@ -250,9 +264,9 @@ def _linked(index: DataFrame, sketches: DataFrame, texts: DataFrame, shingle: in
         pairs = first.join(now.alias("o"), F.expr("f.entry = o.entry AND f.place < o.place AND f.group <> o.group")).selectExpr("f.doc AS a", "o.doc AS b").distinct()
         pairs = stored(_may_be_similar(pairs, sketches, percent), "pairs")
         if not pairs.isEmpty():
-            left = texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a"))
-            right = texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b"))
-            both = pairs.join(right, "b").join(left, "a").select("a", "b", "text_a", "text_b")
+            keyed = texts.select(F.col("doc_id").alias("key"), "text")
+            one = join_some(keyed, pairs.select(F.col("b").alias("key"), "a"), "inner").selectExpr("a AS key", "key AS b", "text AS text_b")
+            both = join_some(keyed, one, "inner", keys=pairs.select(F.col("a").alias("key"))).selectExpr("key AS a", "b", "text AS text_a", "text_b")
             found = stored(both.mapInArrow(_compare(shingle, percent), "a long, b long"), "similar")
             if not found.isEmpty():
                 links = found if links is None else links.union(found)
@@ -263,6 +277,6 @@ def _linked(index: DataFrame, sketches: DataFrame, texts: DataFrame, shingle: in
 
 def one_of_each(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` with one document, that of the smallest id, of each group of similar ones."""
-    more = similar_groups(docs, shingle, percent).where("component_id <> doc_id").select(F.col("doc_id").alias("_more"))
-    more = stored(more.distinct(), "duplicates")
-    return docs.join(more, docs["doc_id"] == more["_more"], "left_anti")
+    more = similar_groups(docs, shingle, percent).where("component_id <> doc_id").select(F.col("doc_id").alias("key"))
+    keyed = packed(docs).withColumn("key", F.col("row.doc_id"))
+    return join_some(keyed, stored(more.distinct(), "duplicates"), "left_anti").select(*columns_of(docs))

@@ -28,3 +28,25 @@ def packed(docs: DataFrame) -> DataFrame:
 def columns_of(docs: DataFrame) -> list[Column]:
     """The columns of ``docs``, taken from its packed form."""
     return [F.col("text") if c == "text" else F.col("row")[c].alias(c) for c in docs.columns]
+
+
+#: Bits of the filter that spares most texts a shuffle: at most 131,072 rows to broadcast.
+FILTER_BITS = 1 << 23
+
+
+def join_some(texts: DataFrame, some: DataFrame, how: str, keys: DataFrame | None = None) -> DataFrame:
+    """``texts`` joined with ``some`` on the bigint ``key``; only texts whose key may be in ``some`` are shuffled for it.
+
+    Which keys may be there tells a bitmap of fixed size, made from ``keys`` (by
+    default ``some``). ``how`` is inner, left or left_anti. Texts with a NULL key match nothing.
+    """
+    bit = F.pmod("key", F.lit(FILTER_BITS))
+    word = F.shiftright(bit, 6)
+    set_bit = F.expr(f"shiftleft(1L, CAST(pmod(key, {FILTER_BITS}) % 64 AS INT))")
+    masks = (some if keys is None else keys).groupBy(word.alias("_word")).agg(F.bit_or(set_bit).alias("_mask"))
+    marked = texts.withColumn("_word", word).join(F.broadcast(masks), "_word", "left")
+    may_be = F.coalesce(F.getbit("_mask", (bit % 64).cast("int")), F.lit(0)) == 1
+    joined = marked.where(may_be).drop("_word", "_mask").join(some, "key", how)
+    if how == "inner":
+        return joined
+    return joined.unionByName(marked.where(~may_be).drop("_word", "_mask"), allowMissingColumns=True)
