@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from feedforge import schemas as S
 
 # Decimal text: optional sign, digits with an optional point, optional exponent.
-NUMERIC_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+NUMERIC_PATTERN = r"\A[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+ISO_DATE_PATTERN = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 ANNOTATION_PATTERN = r"(?s)\s*<--.*$"
 
 

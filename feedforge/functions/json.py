@@ -14,7 +14,7 @@ from feedforge.functions import cleaning as C
 
 # A string literal (to the closing quote or the end of the line) or a // comment.
 # Replacing matches with group 1 keeps strings and drops comments, so URLs survive.
-LINE_COMMENT_PATTERN = r'("(?:[^"\\]++|\\.?)*+(?:"|$))|//.*'
+LINE_COMMENT_PATTERN = r'(?s)("(?:[^"\\]++|\\.?)*+(?:"|\z))|//.*'
 
 
 def strip_line_comment(line: Column) -> Column:

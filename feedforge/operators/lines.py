@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from feedforge import schemas as S
 from feedforge.functions import json as J
-from feedforge.operators.joins import checked_broadcast
 
 
 def is_banner(line) -> F.Column:
@@ -31,11 +30,10 @@ def drop_first_line_per_file(lines: DataFrame) -> DataFrame:
     """Remove each file's first remaining line (a CSV header).
 
     The first line number of each file comes from a per-file aggregate (one row per
-    file, combined map-side) joined back with a size-checked broadcast, so no
-    file's lines are ever sorted, gathered or shuffled.
+    file, combined map-side) joined back; Spark broadcasts it while it is small.
     """
     first = lines.groupBy("file_name").agg(F.min("line_num").alias("_header_line"))
-    return lines.join(checked_broadcast(first), "file_name").where(F.col("line_num") > F.col("_header_line")).drop("_header_line")
+    return lines.join(first, "file_name").where(F.col("line_num") > F.col("_header_line")).drop("_header_line")
 
 
 def csv_data_lines(lines: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedforge.functions import json as J
+from feedforge.functions import shapes
 from feedforge.functions import xml as X
 
 
@@ -51,9 +52,14 @@ def parsed_xml_records(docs: DataFrame, keep: tuple[str, ...] = ("file_name", "i
     )
 
 
+def xml_item_list() -> F.Column:
+    """All Item elements of a parsed record ``t``, also from several Items elements; NULL without any."""
+    return F.flatten(F.filter(F.col("t.Items.Item"), lambda items: items.isNotNull()))
+
+
 def xml_items(parsed: DataFrame, keep: tuple[str, ...]) -> DataFrame:
     """One row per Items/Item of parsed records; records without items give none."""
-    return parsed.select(*keep, "t", F.posexplode(F.col("t.Items.Item")).alias("_ipos", "item")).withColumn(
+    return parsed.select(*keep, "t", F.posexplode(xml_item_list()).alias("_ipos", "item")).withColumn(
         "item_pos", (F.col("_ipos") + 1).cast("int")
     ).drop("_ipos")
 
@@ -62,6 +68,12 @@ def explode_xml_records(docs: DataFrame) -> DataFrame:
     return xml_records(docs).select("file_name", "ingested_at", "record_pos", "record")
 
 
+def xml_parse_failures(docs: DataFrame) -> DataFrame:
+    """Complete transaction records that are no well-formed XML, e.g. for a bare ``&``: their facts are all missing."""
+    records = explode_xml_records(docs)
+    return records.where(~shapes.xml_record_shape("record")["well_formed"])
+
+
 def explode_xml_items(docs: DataFrame) -> DataFrame:
     keep = ("file_name", "ingested_at", "record_pos")
     items = xml_items(parsed_xml_records(docs), keep)
@@ -125,7 +137,8 @@ def xml_corrupt_records(docs: DataFrame) -> DataFrame:
 def json_documents(docs: DataFrame, keep: tuple[str, ...] = ("file_name", "ingested_at")) -> DataFrame:
     """Valid documents only, with their VARIANT ``doc``."""
     docs = spread_documents(docs)
-    return docs.select(*keep, J.parse(F.col("raw_data")).alias("doc")).where(F.col("doc").isNotNull())
+    # inline keeps the filter from repeating the parse
+    return docs.select(*keep, F.inline(F.array(F.struct(J.parse(F.col("raw_data")).alias("doc"))))).where(F.col("doc").isNotNull())
 
 
 def json_transactions(docs: DataFrame, keep: tuple[str, ...] = ("file_name", "ingested_at")) -> DataFrame:

@@ -1,9 +1,9 @@
 """Whole-delivery jobs: landed files -> bronze layer -> silver tables.
 
-Layers live under a warehouse folder: ``bronze/`` and ``silver/``. Silver tables
-are replaced on every run, so a rerun on the same files leaves the same
-contents; bronze document tables are appended, and each run reads back only
-its own rows (by load time).
+Layers live under a warehouse folder: ``bronze/`` and ``silver/``. A full run
+replaces every table, so a rerun on the same files leaves the same contents.
+``fact_transactions`` alone appends to the bronze document tables and reads back
+only its own rows (by load time).
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from feedforge.plans import products as PR
 from feedforge.session import materialize
 
 
-def fact_transactions(spark: SparkSession, root: str, warehouse: str) -> DataFrame:
+def fact_transactions(spark: SparkSession, root: str, warehouse: str, replace_bronze: bool = False) -> DataFrame:
     """Land XML and JSON files into bronze, flatten both to facts and replace the fact table.
 
     The fact table is partitioned by client_source so that per-client readers
@@ -28,8 +28,8 @@ def fact_transactions(spark: SparkSession, root: str, warehouse: str) -> DataFra
     """
     bronze = layers.create_layer(spark, warehouse, "bronze")
     silver = layers.create_layer(spark, warehouse, "silver")
-    xml_docs = landing.bronze_xml(spark, root, bronze)
-    json_docs = landing.bronze_json(spark, root, bronze)
+    xml_docs = landing.bronze_xml(spark, root, bronze, replace_bronze)
+    json_docs = landing.bronze_json(spark, root, bronze, replace_bronze)
     facts = FA.all_facts(xml_docs, json_docs)
     path = layers.table_path(silver, "fact_transactions")
     layers.replace_table(facts, path, S.FACT_SCHEMA, partition_by=["client_source"])
@@ -51,7 +51,7 @@ def silver_full_run(spark: SparkSession, root: str, warehouse: str) -> DataFrame
     }
     for name, (df, schema) in dims.items():
         layers.replace_table(df, layers.table_path(silver, name), schema)
-    fact_transactions(spark, root, warehouse)
+    fact_transactions(spark, root, warehouse, replace_bronze=True)
     counts = None
     for name in ("dim_customers", "dim_products", "fact_transactions"):
         c = layers.read_table(spark, layers.table_path(silver, name)).agg(F.count(F.lit(1)).alias("row_count")).select(

@@ -40,7 +40,7 @@ def xml_fact_lines(docs: DataFrame, processed_at: Column) -> DataFrame:
     t = F.col("t")
     items = parsed.select(
         X.text(t["TransactionID"]).alias("transaction_id"), "t",
-        F.explode(t["Items"]["Item"]).alias("item"),
+        F.explode(nested.xml_item_list()).alias("item"),
     ).where(F.col("transaction_id").isNotNull())
     item = F.col("item")
     return items.select(

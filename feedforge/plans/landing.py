@@ -17,7 +17,6 @@ from feedforge import schemas as S
 from feedforge.functions import json as J
 from feedforge.functions import shapes
 from feedforge.operators import lines as L
-from feedforge.operators.joins import checked_broadcast
 from feedforge.plans import layers
 from feedforge.sources import csv as CSV
 from feedforge.sources import files
@@ -89,7 +88,7 @@ def scan_file_prefix(spark: SparkSession, root: str, prefix: str) -> DataFrame:
 
 def _first_lines(lines: DataFrame) -> DataFrame:
     """Each file's first line (one row per file), for choosing how to read the file."""
-    return checked_broadcast(lines.where(F.col("line_num") == 1).select("file_name", F.col("line").alias("_first")))
+    return lines.where(F.col("line_num") == 1).select("file_name", F.col("line").alias("_first"))
 
 
 def _records(data_lines: DataFrame) -> DataFrame:
@@ -231,7 +230,7 @@ def land_xml(spark: SparkSession, root: str, ingested_at: Column | None = None)
 
 def land_json_documents(docs: DataFrame, ingested_at: Column | None = None) -> DataFrame:
     """Bronze JSON rows from (file_name, text) documents: banners and // comments removed, parse flag kept."""
-    raw = _clean_document(F.col("text"), drop_blank=False, strip_comments=True)
+    raw = F.when(F.col("text") != "", F.coalesce(_clean_document(F.col("text"), drop_blank=False, strip_comments=True), F.lit("")))
     return docs.select(
         raw.alias("raw_data"),
         J.is_valid(raw).alias("parsed"),
@@ -245,23 +244,23 @@ def land_json(spark: SparkSession, root: str, ingested_at: Column | None = None)
     return land_json_documents(files.read_documents(spark, root, [S.JSON_FOLDER]), ingested_at)
 
 
-def bronze_xml(spark: SparkSession, root: str, bronze_layer: str) -> DataFrame:
-    """Append this delivery's XML documents to the bronze XML table and return them."""
+def bronze_xml(spark: SparkSession, root: str, bronze_layer: str, replace: bool = False) -> DataFrame:
+    """Append this delivery's XML documents to the bronze XML table (emptied first if ``replace``) and return them."""
     path = layers.table_path(bronze_layer, "raw_xml_docs")
     stamp = load_time_now(spark)
     landed = land_xml(spark, root, layers.ntz_literal(stamp))
-    if not layers.table_exists(spark, path):
+    if replace or not layers.table_exists(spark, path):
         layers.create_empty_table(spark, path, S.DOCUMENT_SCHEMA)
     layers.append_table(spark, landed, path)
     return layers.read_table(spark, path).where(F.col("ingested_at") == layers.ntz_literal(stamp))
 
 
-def bronze_json(spark: SparkSession, root: str, bronze_layer: str) -> DataFrame:
-    """Append this delivery's JSON documents (failed ones included) to the bronze JSON table."""
+def bronze_json(spark: SparkSession, root: str, bronze_layer: str, replace: bool = False) -> DataFrame:
+    """Append this delivery's JSON documents, failed ones included, to the bronze JSON table (emptied first if ``replace``)."""
     path = layers.table_path(bronze_layer, "raw_json_docs")
     stamp = load_time_now(spark)
     landed = land_json(spark, root, layers.ntz_literal(stamp))
-    if not layers.table_exists(spark, path):
+    if replace or not layers.table_exists(spark, path):
         layers.create_empty_table(spark, path, JSON_DOCUMENT_SCHEMA)
     layers.append_table(spark, landed, path)
     out = layers.read_table(spark, path).where(F.col("ingested_at") == layers.ntz_literal(stamp))
@@ -282,8 +281,8 @@ def _with_all_files(spark: SparkSession, root: str, folders, found: DataFrame) -
 
 def scan_xml_documents(spark: SparkSession, root: str) -> DataFrame:
     docs = files.read_documents(spark, root, [S.XML_FOLDER])
-    found = docs.select("file_name", shapes.xml_document_shape(F.col("text")).alias("s")).select(
-        "file_name", "s.well_formed", "s.root", "s.client", "s.generated_at", "s.transactions"
+    found = docs.select("file_name", F.is_valid_utf8("text").alias("valid"), shapes.xml_document_shape(F.make_valid_utf8("text")).alias("s")).select(
+        "file_name", (F.col("valid") & F.col("s.well_formed")).alias("well_formed"), "s.root", "s.client", "s.generated_at", "s.transactions"
     )
     out = _with_all_files(spark, root, [S.XML_FOLDER], found)
     return out.withColumn("well_formed", F.coalesce("well_formed", F.lit(False)))

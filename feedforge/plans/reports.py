@@ -155,7 +155,9 @@ def orphan_key_report(dim: DataFrame, facts: DataFrame, orders_a: DataFrame, ord
         .unionByName(orders_c.select(F.lit("orders_c").alias("source"), C.blank_to_null(C.trim_spaces("customer_id")).alias("customer_key")))
     )
     known = dim.select("customer_key").distinct()
-    return refs.join(known, "customer_key", "left_anti").groupBy("source", "customer_key").agg(F.count(F.lit(1)).alias("rows"))
+    # counted first: a key that fills many rows (a sentinel, NULL) joins as one row per source
+    counted = refs.groupBy("source", "customer_key").agg(F.count(F.lit(1)).alias("rows"))
+    return counted.join(known, "customer_key", "left_anti").select("source", "customer_key", "rows")
 
 
 def payment_status_reconciliation(payments: DataFrame, orders: DataFrame) -> DataFrame:
@@ -203,7 +205,7 @@ def duplicate_transaction_report(xml_docs: DataFrame, json_docs: DataFrame) -> D
         F.lit(S.CLIENT_A_XML).alias("client_source"),
         X.text(F.col("t.TransactionID")).alias("transaction_id"),
         F.abs(C.to_money(X.text(F.col("t.Payment.Amount._VALUE")))).alias("total"),
-        (F.coalesce(F.size(F.col("t.Items.Item")), F.lit(0)) <= 0).alias("empty"),
+        (F.coalesce(F.array_size(nested.xml_item_list()), F.lit(0)) <= 0).alias("empty"),
     )
     txns = nested.json_transactions(json_docs, keep=())
     js = txns.select(
@@ -251,7 +253,7 @@ def fact_lineage_by_file(xml_docs: DataFrame, json_docs: DataFrame) -> DataFrame
     """Per source file: document rows, records and pre-deduplication fact line rows."""
     xml_docs_n = xml_docs.groupBy("file_name").agg(F.count(F.lit(1)).alias("documents"))
     recs = nested.parsed_xml_records(xml_docs, keep=("file_name",))
-    item_rows = F.when(X.text(F.col("t.TransactionID")).isNotNull(), F.coalesce(F.size(F.col("t.Items.Item")), F.lit(0))).otherwise(0)
+    item_rows = F.when(X.text(F.col("t.TransactionID")).isNotNull(), F.coalesce(F.array_size(nested.xml_item_list()), F.lit(0))).otherwise(0)
     xml_recs = recs.groupBy("file_name").agg(F.count(F.lit(1)).alias("records"), F.sum(item_rows).alias("item_rows"))
     xml = xml_docs_n.join(xml_recs, "file_name", "left").select(
         F.lit(S.CLIENT_A_XML).alias("client_source"), "file_name", "documents",

@@ -105,8 +105,8 @@ XML_TRANSACTION_DDL = (
     "TransactionID string, "
     "Order struct<OrderID: string, OrderDate: string, "
     "Customer: struct<CustomerID: string, Name: struct<FirstName: string, LastName: string>, Email: string>>, "
-    "Items struct<Item: array<struct<SKU: string, Description: string, Quantity: string, "
-    "UnitPrice: struct<_VALUE: string, _currency: string>>>>, "
+    "Items array<struct<Item: array<struct<SKU: string, Description: string, Quantity: string, "
+    "UnitPrice: struct<_VALUE: string, _currency: string>>>>>, "
     "Payment struct<Method: string, Amount: struct<_VALUE: string, _currency: string>>"
 )
 

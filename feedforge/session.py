@@ -10,7 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(app_name: str = "feedforge", master: str | None = None) -> SparkSession:
@@ -29,13 +29,18 @@ def build_session(app_name: str = "feedforge", master: str | None = None) -> Spa
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """Return the session's checkpoint folder, creating a local one only if none is set."""
+    """The session's checkpoint folder. A local session without one gets a temporary folder.
+
+    On a cluster that would be a different folder on each machine, so there it is an error.
+    """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
         configured = tempfile.mkdtemp(prefix="feedforge-checkpoint-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
@@ -46,6 +51,17 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
 
 
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written as Parquet to a fresh folder and read back.
+
+    A stored table cuts the lineage, survives lost executors, and gives the optimizer
+    its true size. The folders stay until the checkpoint folder is cleared.
+    """
+    folder = fresh_folder(df.sparkSession, label)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def materialize(df):
     """Checkpoint ``df`` (reliably, in the checkpoint root) and return the checkpointed DataFrame.
 

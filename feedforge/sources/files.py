@@ -7,10 +7,10 @@ root) that hold one feed, e.g. every ``client_a/xml`` folder including
 Line numbers: Spark's text source reports no row index, and a large file is
 split across tasks. Each split's lines are numbered from a
 ``monotonically_increasing_id`` taken at the scan (contiguous within a split),
-and a per-split line count gives the offset of each split in its file. This
-costs one small aggregate (one row per split) and a broadcast join against it
-(broadcast only after measuring its size), never a sort or a shuffle of the
-lines themselves, so one huge file cannot pile up in one task.
+and a per-split line count gives the offset of each split in its file. Spark
+plans splits anew for each scan, so the text is read once and stored with its
+splits and ids; counts, offsets and lines all come from the stored rows. Lines
+are never sorted, so one huge file cannot pile up in one task.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from urllib.parse import unquote, urlparse
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feedforge.operators.joins import checked_broadcast
+from feedforge.session import stored
 
 
 def _path_part(root: str) -> str:
@@ -57,29 +57,31 @@ def read_lines(spark: SparkSession, root: str, folders=None) -> DataFrame:
     extra line and an empty file has no lines. ``line`` replaces invalid UTF-8
     byte sequences with U+FFFD, and ``valid_utf8`` says whether the raw bytes were valid.
     """
-    raw = (
+    path = F.col("_metadata.file_path")
+    raw = stored(
         _reader(spark).option("lineSep", "\n").text(root)
+        .where(folder_filter(relative_name(path, root), folders))
         .select(
-            F.col("_metadata.file_path").alias("file_path"),
+            path.alias("file_path"),
             F.col("_metadata.file_block_start").alias("block_start"),
             F.monotonically_increasing_id().alias("row_id"),
-            F.col("value"),
-        )
-        .withColumn("file_name", relative_name(F.col("file_path"), root))
-        .where(folder_filter(F.col("file_name"), folders))
+            F.col("value").cast("binary").alias("value"),
+        ),
+        "lines",
     )
     splits = raw.groupBy("file_path", "block_start").agg(
         F.min("row_id").alias("first_row"), F.count(F.lit(1)).alias("lines")
     )
     before = Window.partitionBy("file_path").orderBy("block_start").rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.withColumn("offset", F.coalesce(F.sum("lines").over(before), F.lit(0))).drop("lines")
+    text = F.col("value").cast("string")
     return (
-        raw.join(checked_broadcast(splits), ["file_path", "block_start"])
+        raw.join(splits, ["file_path", "block_start"])
         .select(
-            "file_name",
+            relative_name(F.col("file_path"), root).alias("file_name"),
             (F.col("offset") + F.col("row_id") - F.col("first_row") + 1).alias("line_num"),
-            F.regexp_replace(F.make_valid_utf8("value"), r"\r\z", "").alias("line"),
-            F.is_valid_utf8("value").alias("valid_utf8"),
+            F.regexp_replace(F.make_valid_utf8(text), r"\r\z", "").alias("line"),
+            F.is_valid_utf8(text).alias("valid_utf8"),
         )
     )
 

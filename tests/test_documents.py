@@ -9,6 +9,10 @@ from collections import Counter
 
 import pytest
 
+from pyspark.sql import functions as F
+from feedforge.operators import nested
+from feedforge.functions import json as J
+from feedforge.functions import cleaning as C
 from feedforge import jobs
 from tests import brute
 from tests.helpers import assert_same_bag
@@ -135,3 +139,19 @@ def test_json_record_operators(spark, tables):
     assert_same_bag([tuple(r) for r in jobs.parse_json_column(spark, tables).collect()], parsed)
     failed = {(f, t): len(raw) for f, t, raw in docs if brute.parse_json(raw) is None and raw.strip() != "null"}
     assert_same_bag([tuple(r) for r in jobs.json_failed_documents(spark, tables).collect()], list((k[0], k[1], v) for k, v in failed.items()))
+
+
+def test_several_items_elements_and_unparsable_records(spark):
+    # Made-up documents: one record with two Items elements, one with a bare ampersand.
+    two = "<Transaction><TransactionID>T1</TransactionID><Items><Item><SKU>A</SKU></Item></Items><Items/><Items><Item><SKU>B</SKU></Item></Items></Transaction>"
+    bare = "<Transaction><TransactionID>A & B</TransactionID></Transaction>"
+    docs = spark.createDataFrame([(two + bare, "f.xml")], "raw_data string, file_name string").withColumn("ingested_at", F.current_timestamp())
+    assert [(r.item_pos, r.sku) for r in nested.explode_xml_items(docs).orderBy("item_pos").collect()] == [(1, "A"), (2, "B")]
+    assert [(r.record_pos, r.record) for r in nested.xml_parse_failures(docs).collect()] == [(2, bare)]
+
+
+def test_numbers_and_comments_end_where_the_text_ends(spark):
+    row = spark.range(1).select(
+        C.to_money(F.lit("12\n")).alias("money"), J.strip_line_comment(F.lit('{"u": "http://x"} // a\u2028b\rc')).alias("line")
+    ).first()
+    assert row.money is None and row.line == '{"u": "http://x"} '

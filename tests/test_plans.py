@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import os
 
+from pyspark.sql import functions as F
+
 from feedforge import jobs
+from feedforge.operators import nested
 from feedforge.sources import files
 
 
@@ -48,16 +51,7 @@ def test_line_numbering_never_sorts_lines(spark, scratch):
     assert "Join" in plan
 
 
-def test_checked_broadcast_depends_on_measured_size(spark):
-    from feedforge.operators.joins import checked_broadcast
-
-    big = spark.range(1000).withColumnRenamed("id", "k")
-    small = spark.range(10).withColumnRenamed("id", "k")
-    with_hint = big.join(checked_broadcast(small), "k")
-    without = big.join(checked_broadcast(small, limit_bytes=0), "k")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        assert "BroadcastHashJoin" in _plan(with_hint)
-        assert "BroadcastHashJoin" not in _plan(without)
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+def test_json_documents_are_parsed_once(spark):
+    docs = spark.createDataFrame([("{}", "a.json")], "raw_data string, file_name string").withColumn("ingested_at", F.current_timestamp())
+    after, found, parsing = _plan(nested.explode_json_records(docs)).partition("Generate inline")
+    assert found and "parseJson" in parsing and "parseJson" not in after

@@ -184,3 +184,31 @@ def test_facts_ignore_banners_and_unknown_elements(spark, scratch):
         rows = FA.fact_from_xml(landing.land_xml(spark, root)).drop("processed_at").collect()
         results.append(sorted(tuple(r) for r in rows))
     assert results[0] == results[1] and results[0]
+
+
+def test_no_line_is_lost_whatever_is_asked_and_however_files_are_split(spark, scratch):
+    root = os.path.join(scratch, "many-splits")
+    _write(root, "csv/big.txt", "".join(f"row{i:06d}\n" for i in range(1, 60001)).encode())
+    _write(root, "other/ignored.txt", b"x\n" * 500)
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "50000")
+    try:
+        lines = files.read_lines(spark, root, ["csv"])
+        assert lines.count() == 60000
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "7000")
+        rows = lines.select("line_num", "line").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert sorted(r.line_num for r in rows) == list(range(1, 60001))
+    assert all(r.line == f"row{r.line_num:06d}" for r in rows)
+
+
+def test_xml_files_with_invalid_bytes_and_json_files_of_banners_keep_their_rows(spark, scratch):
+    root = os.path.join(scratch, "odd-documents")
+    # Made-up files, one with a deliberately invalid byte.
+    _write(root, "client_a/xml/bad.xml", b"<SalesData>\xff</SalesData>")
+    _write(root, "client_a/xml/good.xml", b"<SalesData/>")
+    _write(root, "client_c/json/banners.json", b"----- START OF FILE: x -----\n----- END OF FILE -----\n")
+    formed = {r.file_name[-8:]: r.well_formed for r in landing.scan_xml_documents(spark, root).collect()}
+    assert formed == {"/bad.xml": False, "good.xml": True}
+    assert [(r.raw_data, r.parsed) for r in landing.land_json(spark, root).collect()] == [("", False)]
