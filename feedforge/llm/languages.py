@@ -85,7 +85,7 @@ def word_likelihoods(texts: W.Texts, model: Model) -> tuple[np.ndarray, np.ndarr
     texts = _apart(texts)
     found = W.find_words(texts, W.SPACE)
     bins = trigram_bins(texts.data)
-    if not len(found.start):
+    if not len(found.start) or not model.langs:
         return np.zeros((0, len(model.langs))), found.bounds
     logs = np.stack([np.add.reduceat(chance[bins], found.start) for chance in model.log_chance], 1) * WEIGHT
     return np.exp(logs - logs.max(1, keepdims=True)).astype(np.float64), found.bounds

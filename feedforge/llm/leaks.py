@@ -84,7 +84,7 @@ def find_items(texts: W.Texts, items: Items) -> tuple[W.Words, np.ndarray]:
     place = np.minimum(np.searchsorted(items.vocabulary, hashes), len(items.vocabulary) - 1)
     codes = np.where(items.vocabulary[place] == hashes, place + 1, 0).astype(np.uint32)
     # words from each place to the next foreign word or the text's end
-    stops = np.union1d(np.flatnonzero(codes == 0), found.bounds[1:])
+    stops = np.append(np.flatnonzero(codes == 0), n)
     run = stops[np.searchsorted(stops, np.arange(n), "left")] - np.arange(n)
     ends = found.bounds[np.searchsorted(found.bounds, np.arange(n), "right")]
     run = np.minimum(run, ends - np.arange(n))

@@ -22,7 +22,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedforge.llm import words as W
-from feedforge.llm.store import columns_of, join_some, packed, stored
+from feedforge.llm.store import columns_of, join_some, packed
+from feedforge.session import stored
 
 LENGTH = 200
 ANCHOR = 100

@@ -28,7 +28,8 @@ from pyspark.sql import functions as F
 
 from feedforge.llm import words as W
 from feedforge.llm.components import components
-from feedforge.llm.store import columns_of, join_some, packed, stored
+from feedforge.llm.store import columns_of, join_some, packed
+from feedforge.session import stored
 
 #: Shingles that unrelated texts may have in common (a shared passage); weighs the cost of chance meetings.
 SHARED_SHINGLES = 30

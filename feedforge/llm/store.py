@@ -1,23 +1,10 @@
-"""Intermediate tables in the session's shared folder.
-
-A stored table cuts the lineage, survives lost executors, and gives the optimizer
-its true size. The folders stay until the checkpoint folder is cleared.
-"""
+"""Carrying whole rows through an operation, and joining texts without shuffling them all."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedforge.session import fresh_folder
-
-
-def stored(df: DataFrame, label: str) -> DataFrame:
-    spark = df.sparkSession
-    folder = fresh_folder(spark, label)
-    df.write.parquet(folder)
-    return spark.read.schema(df.schema).parquet(folder)
-
 
 def packed(docs: DataFrame) -> DataFrame:
     """``text`` and all other columns in one struct ``row``, out of reach of names that an operation adds."""

@@ -9,7 +9,6 @@ side: no merge can cross such a place, so the pieces' counts add up exactly.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -22,8 +21,8 @@ PIECE_CHARS = 1 << 16
 SHIELD = "\n"
 
 
-@lru_cache(maxsize=2)
-def _encoder(model: bytes):
+def load_encoder(model: bytes):
+    """The encoder, the character pairs its vocabulary joins, and the tokens of a lone shield."""
     import sentencepiece
 
     encoder = sentencepiece.SentencePieceProcessor(model_proto=model)
@@ -47,9 +46,9 @@ def pieces(text: str, joined: frozenset[str], limit: int = PIECE_CHARS) -> Itera
         yield text[start:]
 
 
-def count_tokens(texts: list[str], model: bytes, limit: int = PIECE_CHARS) -> list[int]:
-    """The number of tokens of each text, as encoding it whole gives."""
-    encoder, joined, shield = _encoder(model)
+def count_tokens(texts: list[str], loaded: tuple, limit: int = PIECE_CHARS) -> list[int]:
+    """The number of tokens of each text, as encoding it whole gives. ``loaded`` comes from load_encoder."""
+    encoder, joined, shield = loaded
     counts, batch, owners, held = [0] * len(texts), [], [], 0
 
     def encode() -> None:
@@ -84,8 +83,9 @@ def with_token_counts(docs: DataFrame, text: str | Column, model_file: str, into
     source = docs.select(F.coalesce(F.col(text) if isinstance(text, str) else text, F.lit("")).alias("_text"), *rest)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        loaded = load_encoder(model)
         for batch in batches:
-            lengths = count_tokens(batch.column(0).to_pylist(), model)
+            lengths = count_tokens(batch.column(0).to_pylist(), loaded)
             yield pa.RecordBatch.from_arrays([*batch.columns[1:], pa.array(lengths, pa.int64())], [*batch.schema.names[1:], into])
 
     schema = source.drop("_text").withColumn(into, F.lit(0).cast("long")).schema

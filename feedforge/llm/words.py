@@ -7,7 +7,6 @@ a separator table of 256 entries says everything; letters A-Z hash like a-z.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -84,30 +83,26 @@ FOLDED_CODES[65:91] = BYTE_CODES[97:123]
 STEP = 0xD1342543DE82EF95
 
 
-@lru_cache(maxsize=4)
-def _powers(step: int, n: int) -> np.ndarray:
-    powers = np.full(n, step, np.uint64)
-    powers[0] = 1
-    return np.multiply.accumulate(powers)
-
-
 def powers(step: int, n: int) -> np.ndarray:
     """step ** 0 .. step ** (n - 1) modulo 2 ** 64."""
-    return _powers(step, max(BLOCK_BYTES * 2, 1 << (n - 1).bit_length()))[:n]
+    out = np.full(n, step, np.uint64)
+    out[:1] = 1
+    return np.multiply.accumulate(out)
 
 
 def hash_runs(data: np.ndarray, start: np.ndarray, end: np.ndarray, codes: np.ndarray = FOLDED_CODES) -> np.ndarray:
     """64-bit hashes of the bytes [start, end) of ``data``; starts ascend."""
     out = np.empty(len(start), np.uint64)
-    back = pow(STEP, -1, 1 << 64)
+    most = min(int((end - start).max(initial=0)) + BLOCK_BYTES, len(data))
+    ahead, back = powers(STEP, most), powers(pow(STEP, -1, 1 << 64), most)
     first = 0
     while first < len(start):
         last = max(first + 1, int(np.searchsorted(start, start[first] + BLOCK_BYTES)))
         low, high = int(start[first]), int(end[first:last].max())
         sums = np.zeros(high - low + 1, np.uint64)
-        np.cumsum(codes[data[low:high]] * powers(STEP, high - low), out=sums[1:])
+        np.cumsum(codes[data[low:high]] * ahead[: high - low], out=sums[1:])
         a, b = start[first:last] - low, end[first:last] - low
-        out[first:last] = mixed((sums[b] - sums[a]) * powers(back, high - low)[a] + (b - a).astype(np.uint64))
+        out[first:last] = mixed((sums[b] - sums[a]) * back[a] + (b - a).astype(np.uint64))
         first = last
     return out
 
