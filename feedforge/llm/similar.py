@@ -18,6 +18,7 @@ while the entry still holds documents of different groups.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -33,21 +34,41 @@ from feedforge.session import stored
 
 #: Shingles that unrelated texts may have in common (a shared passage); weighs the cost of chance meetings.
 SHARED_SHINGLES = 30
-BAND_RATIO = 1.5
 #: Least number of 64-bit words in a set's parity sketch.
 SKETCH = 4
-#: Spare whole segments, so that agreeing on empty segments alone is rare.
-SPARE = 2
 
 
 class Band(NamedTuple):
     low: int  # smallest set of the band; the next band's low ends it
     segments: int  # 0: only equal sets are similar
     deletions: bool
+    spare: int  # segments beyond those that similar sets may all differ in
+
+
+def spare_segments(needed: int, size: int, deletions: bool) -> int:
+    """How many segments to add to the ``needed`` ones, so that agreeing on (almost) empty ones alone is rare.
+
+    Such segments say nothing. Their expected number in sets of ``size`` grows with
+    the segments; the spare ones should exceed it by four standard deviations.
+    """
+    best = (-math.inf, 0)
+    for spare in range(needed + 8):
+        n = needed + spare
+        empty = (1 - 1 / n) ** size
+        if deletions:  # a single element counts as empty there
+            empty += size / n * (1 - 1 / n) ** (size - 1)
+        score = (spare + 1 - n * empty) / math.sqrt(n * empty + 0.01)
+        if score >= 4:
+            return spare
+        best = max(best, (score, -spare))
+    return -best[1]
 
 
 def size_bands(percent: int, n_docs: int, largest: int = 1 << 40) -> list[Band]:
-    """The bands of set sizes and how each is indexed, at the least expected cost per document."""
+    """The bands of set sizes and how each is indexed, at the least expected cost per document.
+
+    A set's larger partners lie in its own band or the next one.
+    """
 
     def differ(high: int) -> int:  # most elements in which similar sets of at most this size differ
         return (100 - percent) * 2 * high // (100 + percent)
@@ -56,13 +77,16 @@ def size_bands(percent: int, n_docs: int, largest: int = 1 << 40) -> list[Band]:
     while differ(high + 1) == 0:
         high += 1
     while low <= largest:
-        apart = differ(high)
-        whole, halved = apart + 1 + SPARE, apart // 2 + 1
-        common = min(1.0, SHARED_SHINGLES / high)
-        cost_whole = whole + n_docs * whole * common ** (high / whole)
-        cost_halved = high + halved + n_docs * halved * common ** max(high / halved - 1, 1)
-        bands.append(Band(low, 0, False) if not apart else Band(low, halved, True) if cost_halved < cost_whole else Band(low, whole, False))
-        low, high = high + 1, max(high + 1, int(high * BAND_RATIO))
+        apart, common = differ(high), min(1.0, SHARED_SHINGLES / high)
+        choices = []
+        for deletions, needed in ((False, apart + 1), (True, apart // 2 + 1)):
+            # sets of a million shingles and more have room for spare segments in any case
+            spare = spare_segments(needed, max(low * percent // 100, 1), deletions) if high < 1 << 20 else needed // 2
+            n = needed + spare
+            chance_meetings = n_docs * n * common ** max(high / n - deletions, 1)
+            choices.append((n + high * deletions + chance_meetings, Band(low, n, deletions, spare)))
+        bands.append(min(choices)[1] if apart else Band(low, 0, False, 0))
+        low, high = high + 1, (high + 1) * 100 // percent + 1
     return bands
 
 
@@ -139,7 +163,7 @@ def signatures(sets: Sets, bands: list[Band], percent: int) -> tuple[np.ndarray,
         owner = np.repeat(np.arange(len(segments)), segments)
         name = W.mixed((band[owner].astype(np.uint64) << np.uint64(40)) + (np.arange(base[-1]) - base[owner]).astype(np.uint64) + np.uint64(1))
         # empty entries say nothing; they are needed only where all agreeing segments might be empty
-        poor = np.bincount(owner, held <= halved[owner], minlength=len(segments)) > np.where(halved, 0, SPARE)
+        poor = np.bincount(owner, held <= halved[owner], minlength=len(segments)) > np.array([b.spare for b in bands])[band]
         entry = (held > 0) | poor[owner]
         texts.append(owner[entry])
         found.append(W.mixed(sums[entry] ^ name[entry]))
