@@ -17,6 +17,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedforge.session import stored
+
 WORD = r"[^\x20\x09-\x0D]+"
 #: No text is taken more often than this.
 MOST_COPIES = 3
@@ -95,6 +97,7 @@ def mix_sources(docs: DataFrame, most: int = MOST_COPIES) -> DataFrame:
     among documents of equal size follow a hash of their id, so reruns agree.
     NULL sources form one source; a text without words is never taken.
     """
+    docs = stored(docs.select("doc_id", "source", "size"), "sizes")  # three steps need the sizes: count words once
     salted = docs.select("doc_id", "source", "size", F.pmod(F.xxhash64("doc_id"), F.lit(SALTS)).cast("int").alias("salt"))
     targets = source_targets(docs, most)
     classes = salted.groupBy("source", "size", "salt").agg(F.count(F.lit(1)).alias("n")).alias("c")
