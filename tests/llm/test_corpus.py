@@ -61,6 +61,30 @@ def test_similar_groups_match_all_pairs(docs, rows, size, percent):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == {i: (len(s), group[i]) for i, s in sets.items()}
 
 
+@pytest.mark.parametrize(("size", "percent"), [(4, 85), (5, 80)])
+def test_similar_groups_among_edited_copies(spark, size, percent):
+    """Copies of one text with so many edits that some are similar to each other, but not to the first."""
+    rng = random.Random(size)
+    base = prose(3, 110).split()
+    variants = [base]
+    for _ in range(150):
+        words = list(rng.choice(variants[-12:]))
+        for _ in range(rng.randint(1, 4)):
+            words[rng.randrange(len(words))] = f"edit{rng.randrange(10**6)}"
+        variants.append(words)
+    texts = [" ".join(words) for words in variants]
+    sets = [shingles(text, size) for text in texts]
+    expected = list(range(len(texts)))
+    for b in range(len(texts)):
+        for a in range(b):
+            if 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
+                low, high = sorted((expected[a], expected[b]))
+                expected = [low if x == high else x for x in expected]
+    found = similar.similar_groups(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), size, percent)
+    assert {r.doc_id: r.component_id for r in found.collect()} == dict(enumerate(expected))
+    assert 1 < len(set(expected)) < len(texts)
+
+
 def test_repeats_match_all_strings(docs, rows):
     texts = {i: (text or "").encode() for i, text, *_ in rows}
     seen = Counter(text[k : k + 200] for text in texts.values() for k in range(len(text) - 199))
