@@ -44,8 +44,13 @@ def union_customers(raw_a: DataFrame, raw_c: DataFrame) -> DataFrame:
     return conform_customers_a(raw_a).unionByName(conform_customers_c(raw_c))
 
 
-def dim_customers(raw_a: DataFrame, raw_c: DataFrame) -> DataFrame:
-    """One row per customer_key; among differing rows the pick is deterministic (columns ascending)."""
+def dim_customers(raw_a: DataFrame, raw_c: DataFrame, dedupe: bool = True) -> DataFrame:
+    """One row per customer_key; among differing rows the pick is deterministic (columns ascending).
+
+    With ``dedupe=False`` every conformed row stays, repeated keys included.
+    """
+    if not dedupe:
+        return union_customers(raw_a, raw_c)
     order = tie_break_order(DIM_COLUMNS, [], exclude=("customer_key",))
     return keep_best(union_customers(raw_a, raw_c), ["customer_key"], order)
 

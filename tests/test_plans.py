@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from feedforge import jobs
 from feedforge.operators import nested
+from feedforge.plans import customers
 from feedforge.sources import files
 
 
@@ -55,3 +56,10 @@ def test_json_documents_are_parsed_once(spark):
     docs = spark.createDataFrame([("{}", "a.json")], "raw_data string, file_name string").withColumn("ingested_at", F.current_timestamp())
     after, found, parsing = _plan(nested.explode_json_records(docs)).partition("Generate inline")
     assert found and "parseJson" in parsing and "parseJson" not in after
+
+
+def test_dim_customers_can_keep_repeated_keys(spark):
+    a = spark.createDataFrame([("C1", "Ann", "Lee", None, None, None, "yes")] * 2, "customer_id string, first_name string, last_name string, email string, loyalty_tier string, signup_source string, is_active string")
+    c = spark.createDataFrame([("C2", "Bo Ray", None, None, "no")], "customer_id string, customer_name string, email string, segment string, is_active string")
+    assert customers.dim_customers(a, c).count() == 2
+    assert customers.dim_customers(a, c, dedupe=False).count() == 3
