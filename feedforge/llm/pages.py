@@ -1,10 +1,11 @@
 """Main text of web pages by composite text density.
 
 Every element gets a density: its characters per tag, lowered when much of its
-text is link text. The subtree whose children's densities add up highest holds
-the article; the lowest density on the way from the body to it is the threshold
-under which link lists inside it are dropped. Parts that say what they are
-(menus, footers, adverts, comments) are left out before.
+text is link text. The subtree whose children's densities add up highest is the
+article's core; the lowest density on the way from the body to it is the threshold
+that tells the article's other parts, wherever they stand on the page, and under
+which link lists inside them are dropped. Parts that say what they are (menus,
+footers, adverts, comments) are left out before.
 """
 
 from __future__ import annotations
@@ -25,6 +26,12 @@ RAW = frozenset("script style textarea title noscript iframe template xmp".split
 BOILERPLATE = frozenset("head nav footer aside form script style textarea title noscript iframe template button select dialog menu svg".split())
 #: Elements inside a line of text; all others separate blocks.
 INLINE = frozenset("a abbr b bdi bdo cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
+#: Elements that hold an article as a whole; that are text wherever they stand; that belong to the text after them.
+WHOLE = frozenset(("article", "main"))
+PROSE = frozenset(("p", "blockquote", "pre"))
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+#: Characters, without spaces, from which text in no such element counts as a paragraph; labels and legal lines are shorter.
+PARAGRAPH = 100
 #: Class, id and role words of parts that are no article.
 NAMED = re.compile(
     r"(?:^|\s)(?:ads?|adverts?|advertisement|advertising|banner|sponsored|promo|cookies?|cookie-\w+|consent|notice|popup|modal|newsletter|subscribe|sidebar|"
@@ -120,31 +127,84 @@ def densities(nodes: list[Node]) -> dict[int, float]:
     return out
 
 
+def blocks(node: Node, path: set[int]) -> list[Node]:
+    """The node's children as blocks: text and inline elements between two others are one. Those on the ``path`` stay apart."""
+    out, line = [], None
+    for child in node.children:
+        if isinstance(child, Node) and (child.name not in INLINE or id(child) in path):
+            out.append(child)
+            line = None
+            continue
+        if line is None:
+            out.append(line := Node("", False))
+        line.children.append(child)
+        if isinstance(child, str):
+            line.chars += len(child) - child.count(" ") if child.strip() else 0
+        elif not child.dropped:
+            line.chars += child.chars
+            line.link_chars += child.link_chars
+    return out
+
+
+def article_parts(root: Node, core: Node, path: set[int], dense: set[int]) -> list[Node]:
+    """The blocks that make up the article, in page order.
+
+    ``core`` is the surest one, ``path`` holds it and the elements around it, ``dense``
+    those with enough text to be a part of their own. Where the core is marked as an
+    article, only others marked so join it. Else paragraphs do too, marked as such or
+    long enough for one, as does what stands between two parts and a heading before
+    the first; lists of links do not.
+    """
+    found: list[tuple[Node, bool]] = []
+    stack = [root]
+    while stack:
+        node = stack.pop()
+        if node.dropped:
+            continue
+        linked = 2 * node.link_chars > node.chars
+        if node is core or (id(node) in dense and id(node) not in path and not linked and (core.name not in WHOLE or node.name in WHOLE)):
+            found.append((node, True))
+        elif id(node) in path or any(isinstance(x, Node) and x.name not in INLINE for x in node.children):
+            stack += blocks(node, path)[::-1]
+        elif node.chars and not linked and core.name not in WHOLE:
+            found.append((node, node.name in PROSE or node.chars >= PARAGRAPH))
+    sure = [i for i, (_, part) in enumerate(found) if part]
+    first = sure[0]
+    while first and found[first - 1][0].name in HEADINGS:
+        first -= 1
+    return [node for node, _ in found[first : sure[-1] + 1]]
+
+
 def main_text(page: str | None) -> str:
     """The article's text: blocks in page order, joined by one space."""
     root = parse(page or "")
     nodes = in_order(root)
     density = densities(nodes)
     parent = {id(c): n for n in nodes for c in n.children if isinstance(c, Node)}
-    best = max(nodes, key=lambda n: sum(density[id(c)] for c in n.children if isinstance(c, Node) and not c.dropped))
+    sums = {id(n): sum(density[id(c)] for c in n.children if isinstance(c, Node) and not c.dropped) for n in nodes}
+    best = max(nodes, key=lambda n: sums[id(n)])
     # an article's single paragraph, or a part of it, never stands for the whole
     top = best
     while (above := parent.get(id(top))) is not None:
         top = above
-        if top.name in ("article", "main"):
+        if top.name in WHOLE:
             best = top
-    threshold, node = density[id(best)], best
-    while (node := parent.get(id(node))) is not None and node.name != "html":
-        threshold = min(threshold, density[id(node)])
+    threshold, node, path = density[id(best)], best, {id(best)}
+    while (node := parent.get(id(node))) is not None:
+        path.add(id(node))
+        if node.name != "html":
+            threshold = min(threshold, density[id(node)])
+    dense = {id(n) for n in nodes if n.chars and max(density[id(n)], sums[id(n)]) >= threshold}
     parts: list[str] = []
-    stack: list[Node | str] = [best]
-    while stack:
-        node = stack.pop()
-        if isinstance(node, str):
-            parts.append(node)
-        elif not node.dropped and not (node is not best and node.name not in INLINE and 2 * node.link_chars > node.chars and density[id(node)] < threshold):
-            block = node.name not in INLINE
-            stack += [" "] * block + node.children[::-1] + [" "] * block
+    for part in article_parts(root, best, path, dense):
+        stack: list[Node | str] = [part]
+        while stack:
+            node = stack.pop()
+            if isinstance(node, str):
+                parts.append(node)
+            elif not node.dropped and not (node is not part and node.name not in INLINE and 2 * node.link_chars > node.chars and density[id(node)] < threshold):
+                block = node.name not in INLINE
+                stack += [" "] * block + node.children[::-1] + [" "] * block
     return " ".join("".join(parts).split())
 
 

@@ -150,6 +150,16 @@ def test_page_text(page, text):
     assert pages.main_text(page) == text
 
 
+def test_page_text_in_several_containers():
+    one, two, bare = prose(1, 150), prose(2, 120), prose(3, 90)
+    links = "<ul>" + "".join(f"<li><a href=/{i}>Elsewhere {i}</a></li>" for i in range(9)) + "</ul>"
+    parts = [f"<div>{''.join(f'<p>{text[i : i + 200]}</p>' for i in range(0, len(text), 200))}</div>" for text in (one, two)]
+    page = f"<body><div>Log in</div>{links}<h1>T</h1>{parts[0]}<div>Short.</div>{links}{parts[1]}{bare}<br><div><p>The end.</p></div><div>{links}</div></body>"
+    assert pages.main_text(page).replace(" ", "") == f"T{one}Short.{two}{bare}The end.".replace(" ", "")
+    marked = f"<body><p>Log in</p><article>{parts[0]}</article><article>{parts[1]}</article></body>"
+    assert pages.main_text(marked).replace(" ", "") == (one + two).replace(" ", "")
+
+
 def test_languages_and_toxicity_on_held_out_documents(spark, data_dir):
     tables = os.path.join(data_dir, "sf0.01")
     truth = spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", "lang")
