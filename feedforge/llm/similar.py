@@ -301,7 +301,21 @@ def _linked(index: DataFrame, sketches: DataFrame, texts: DataFrame, shingle: in
 
 
 def one_of_each(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
-    """``docs`` with one document, that of the smallest id, of each group of similar ones."""
-    more = similar_groups(docs, shingle, percent).where("component_id <> doc_id").select(F.col("doc_id").alias("key"))
+    """``docs`` with one row, that of the smallest id, of each group of similar ones.
+
+    Ids may repeat or be NULL: rows are then told apart by numbers of their own. Of
+    rows with equal id and text one is kept, whether the text has words or not.
+    """
     keyed = packed(docs).withColumn("key", F.col("row.doc_id"))
-    return join_some(keyed, stored(more.distinct(), "duplicates"), "left_anti").select(*columns_of(docs))
+    if docs.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1 OR doc_id IS NULL").isEmpty():
+        more = similar_groups(docs, shingle, percent).where("component_id <> doc_id").select(F.col("doc_id").alias("key"))
+    else:
+        keyed = stored(keyed.withColumn("key", F.monotonically_increasing_id()), "numbered")
+        groups = similar_groups(keyed.select(F.col("key").alias("doc_id"), "text"), shingle, percent).withColumnRenamed("doc_id", "key")
+        order = F.struct(F.col("row.doc_id").isNull().alias("unnamed"), F.col("row.doc_id").alias("doc_id"), "key").alias("order")
+        rows = groups.join(keyed.select("key", order, F.xxhash64("row.doc_id", "text").alias("same")), "key")
+        worded = F.col("n_shingles") > 0
+        rows = stored(rows.select("key", "order", worded.alias("worded"), F.when(worded, F.col("component_id")).otherwise(F.col("same")).alias("group")), "groups")
+        first = rows.groupBy("worded", "group").agg(F.min("order").alias("order")).select("order.key")
+        more = rows.select("key").join(first, "key", "left_anti")
+    return join_some(keyed, stored(more, "duplicates"), "left_anti").select(*columns_of(docs))

@@ -99,6 +99,16 @@ def test_repeats_match_all_strings(docs, rows):
     assert repeats.without_repeats(docs).columns == docs.columns
 
 
+def test_repeated_rows_stay_once(spark):
+    """A document delivered twice is no repeated passage of itself, and an id used twice costs no other text."""
+    one, two, other = prose(1, 120), prose(2, 120), prose(3, 120)
+    rows = [(7, one), (7, one), (8, "short"), (8, "short"), (9, ""), (9, ""), (10, None), (5, two), (5, other), (3, other + " end"), (None, prose(4, 90)), (None, prose(5, 90)), (None, one)]
+    left = similar.one_of_each(spark.createDataFrame(rows, "doc_id long, text string").repartition(3))
+    expected = [(7, one), (8, "short"), (9, ""), (10, None), (5, two), (3, other + " end"), *rows[10:12]]
+    assert Counter(map(tuple, left.collect())) == Counter(expected)
+    assert Counter(map(tuple, repeats.without_repeats(left).collect())) == Counter((i, text or "") for i, text in expected)
+
+
 def test_leaks_and_extra_columns(spark, docs, rows):
     items = [(1, " ".join(rows[4][1].split()[100:115])), (1, "one"), (2, prose(9, 20)), (None, "one"), (3, None), (4, "!?")]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
