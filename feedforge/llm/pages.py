@@ -23,7 +23,11 @@ ATTRIBUTE = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^
 #: Elements without an end tag; whose content is no markup; that are no part of an article.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 RAW = frozenset("script style textarea title noscript iframe template xmp".split())
-BOILERPLATE = frozenset("head nav footer aside form script style textarea title noscript iframe template button select dialog menu svg".split())
+BOILERPLATE = frozenset("head nav footer aside script style textarea title noscript iframe template button select dialog menu svg".split())
+#: Parts of a form that say what its controls are for.
+CAPTIONS = frozenset(("label", "legend", "datalist"))
+#: Characters, without spaces, that a form may hold besides these and its controls; with more it holds part of the page.
+SHORT_FORM = 500
 #: Elements inside a line of text; all others separate blocks.
 INLINE = frozenset("a abbr b bdi bdo cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 #: Elements that hold an article as a whole; that are text wherever they stand; that belong to the text after them.
@@ -58,6 +62,8 @@ def parse(page: str) -> Node:
     """The page as a tree; unclosed and stray tags are put right as browsers do for common cases."""
     root = Node("html", False)
     stack, at = [root], 0
+    forms: list[tuple[Node, bool]] = []
+    ended: set[int] = set()
     while found := TAG.search(page, at):
         if found.start() > at:
             stack[-1].children.append(html.unescape(page[at : found.start()]))
@@ -67,6 +73,7 @@ def parse(page: str) -> Node:
             closed = closed.lower()
             for depth in range(len(stack) - 1, 0, -1):
                 if stack[depth].name == closed:
+                    ended.add(id(stack[depth]))
                     del stack[depth:]
                     break
                 if closed in INLINE and stack[depth].name not in INLINE:
@@ -82,8 +89,12 @@ def parse(page: str) -> Node:
                         break
             named = " ".join("".join(x) for x in ATTRIBUTE.findall(attributes)) if "=" in attributes else ""
             site_header = name == "header" and not any(x.name in ("article", "main") for x in stack)
-            node = Node(name, name in BOILERPLATE or site_header or bool(named and name not in ("html", "body", "article", "main") and NAMED.search(named)))
+            no_article = bool(named and name not in ("html", "body", "article", "main") and NAMED.search(named))
+            caption = name in CAPTIONS and any(x.name == "form" for x in stack)
+            node = Node(name, name in BOILERPLATE or site_header or caption or (no_article and name != "form"))
             stack[-1].children.append(node)
+            if name == "form":
+                forms.append((node, no_article))
             if name in RAW:
                 end = re.compile(rf"</{name}\b[^>]*>", re.I).search(page, at)
                 at = end.end() if end else len(page)
@@ -91,9 +102,27 @@ def parse(page: str) -> Node:
                 stack.append(node)
     if at < len(page):
         stack[-1].children.append(html.unescape(page[at:]))
+    if forms:
+        drop_forms(root, [(form, named) for form, named in forms if id(form) in ended])
     return root
 
 
+def drop_forms(root: Node, forms: list[tuple[Node, bool]]) -> None:
+    """Leave out forms that are short or named as no article, unless they hold an article or most of the page's text.
+
+    A form without an end tag reaches over whatever follows it, so it is none of ``forms``.
+    """
+    size: dict[int, int] = {}
+    whole: set[int] = set()
+    for node in reversed(in_order(root)):
+        size[id(node)] = sum(len(x) - x.count(" ") if isinstance(x, str) else size.get(id(x), 0) for x in node.children)
+        if node.name in WHOLE or any(id(x) in whole for x in node.children):
+            whole.add(id(node))
+    for form, named in forms:
+        n = size.get(id(form), 0)
+        form.dropped = id(form) not in whole and 2 * n < size[id(root)] and (named or n < SHORT_FORM)
+
+
 def in_order(root: Node) -> list[Node]:
     """All nodes that count, parents before children."""
     nodes, at = [root], 0

@@ -170,6 +170,16 @@ def test_page_text_in_several_containers():
     assert pages.main_text(marked).replace(" ", "") == (one + two).replace(" ", "")
 
 
+def test_page_text_in_forms():
+    text = "".join(f"<p>{prose(i, 40)}</p>" for i in range(4))
+    expected = " ".join(prose(i, 40) for i in range(4))
+    search = "<form action=/find><label>Find</label><input name=q> Search all pages <button>Go</button></form>"
+    for body in (text, f"<article>{text}</article>", f"<div>{text}</div>"):
+        assert pages.main_text(f"<body><form id=form1><input type=hidden>{search}{body}<select><option>One</select></form></body>") == expected
+        assert pages.main_text(f"<body><form class=newsletter><label>Mail</label><input>{body}</body>") == expected
+        assert pages.main_text(f"<body>{search}{body}<form><legend>Vote</legend>Your vote counts.<input></form></body>") == expected
+
+
 def test_languages_and_toxicity_on_held_out_documents(spark, data_dir):
     tables = os.path.join(data_dir, "sf0.01")
     truth = spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", "lang")
