@@ -115,16 +115,33 @@ def _strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield pa.RecordBatch.from_arrays([pa.array(np.full(len(start), key)), pa.array(start), pa.array(name.view(np.int64))], ["key", "start", "name"])
 
 
-def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Columns text, spans and others to kept, n_spans and others."""
-    for batch in batches:
-        kept, counts = [], []
-        for text, spans in zip(batch.column(0).to_pylist(), batch.column(1)):
-            spans = merged(spans.values.field(0).to_numpy(), spans.values.field(1).to_numpy()) if spans.is_valid else []
-            edges = [0, *(x for span in spans for x in span), len(text)]
-            kept.append(b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2])))
-            counts.append(len(spans))
-        yield pa.RecordBatch.from_arrays([*batch.columns[2:], pa.array(kept, pa.binary()), pa.array(counts, pa.int64())], [*batch.schema.names[2:], "kept", "n_spans"])
+def whole_characters(text: bytes, start: int, end: int) -> bytes:
+    """``text[start:end]`` without the parts of characters (UTF-8) that a cut at either edge has left there."""
+    if start:
+        for _ in range(3):
+            start += start < end and text[start] & 0xC0 == 0x80
+    if end < len(text):
+        for back in range(1, min(3, end - start) + 1):
+            lead = text[end - back]
+            if lead & 0xC0 != 0x80:
+                end -= back * (back < (lead >= 0xC0) + (lead >= 0xE0) + (lead >= 0xF0) + 1)
+                break
+    return text[start:end]
+
+
+def _cut(characters: bool):
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Columns text, spans and others to kept, n_spans and others."""
+        for batch in batches:
+            kept, counts = [], []
+            for text, spans in zip(batch.column(0).to_pylist(), batch.column(1)):
+                spans = merged(spans.values.field(0).to_numpy(), spans.values.field(1).to_numpy()) if spans.is_valid else []
+                edges = [0, *(x for span in spans for x in span), len(text)]
+                kept.append(b"".join(whole_characters(text, a, b) if characters else text[a:b] for a, b in zip(edges[::2], edges[1::2])))
+                counts.append(len(spans))
+            yield pa.RecordBatch.from_arrays([*batch.columns[2:], pa.array(kept, pa.binary()), pa.array(counts, pa.int64())], [*batch.schema.names[2:], "kept", "n_spans"])
+
+    return cut
 
 
 def merged(start: np.ndarray, end: np.ndarray) -> list[tuple[int, int]]:
@@ -138,13 +155,14 @@ def merged(start: np.ndarray, end: np.ndarray) -> list[tuple[int, int]]:
     return list(zip(start[first].tolist(), upto[np.append(first[1:], len(start)) - 1].tolist()))
 
 
-def remove_repeats(docs: DataFrame) -> DataFrame:
+def remove_repeats(docs: DataFrame, characters: bool = False) -> DataFrame:
     """``docs`` with ``text`` replaced by ``kept``, its bytes without repeated ones, and ``n_spans``, the runs removed.
 
     Every byte covered by a string of 200 bytes that also starts anywhere else in
     the table goes, the first occurrence like the others. Strings never cross
     texts and are judged on the texts as given. NULL is an empty text; a row that
-    stands twice repeats itself. All columns but ``text`` are kept.
+    stands twice repeats itself. All columns but ``text`` are kept. With
+    ``characters``, what a cut leaves of a character goes too.
     """
     rest = [c for c in docs.columns if c != "text"]  # rows are told apart by all they hold, so repeated ids do no harm
     keyed = docs.select(F.xxhash64(*rest, "text").alias("key"), F.coalesce("text", F.lit("")).alias("text"), F.struct(*rest).alias("rest"))
@@ -168,15 +186,14 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     gone = stored(spans.groupBy("key").agg(F.collect_list(F.struct("start", "end")).alias("spans")), "spans")
     every = join_some(keyed.withColumn("text", F.col("text").cast("binary")), gone, "left").select("text", "spans", "rest")
     schema = every.select("rest", F.lit(b"").alias("kept"), F.lit(0).cast("long").alias("n_spans")).schema
-    return every.mapInArrow(_cut, schema).select("rest.*", "kept", "n_spans")
+    return every.mapInArrow(_cut(characters), schema).select("rest.*", "kept", "n_spans")
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:
     """``docs`` with repeated passages cut out of ``text``; texts of which nothing is left go.
 
-    A cut may fall inside a character; what is left of it goes too, as do
-    replacement characters (U+FFFD). A NULL text becomes an empty one.
+    A cut may fall inside a character; what is left of it goes too. Texts without
+    repeats stay as they are, but a NULL text becomes an empty one.
     """
-    left = remove_repeats(packed(docs))
-    text = F.translate(F.make_valid_utf8(F.col("kept").cast("string")), "\ufffd", "")
-    return left.select(text.alias("text"), "row", "n_spans").where("n_spans = 0 OR trim(BOTH ' \t\n\r' FROM text) <> ''").select(*columns_of(docs))
+    left = remove_repeats(packed(docs), characters=True)
+    return left.select(F.col("kept").cast("string").alias("text"), "row", "n_spans").where("n_spans = 0 OR trim(BOTH ' \t\n\r' FROM text) <> ''").select(*columns_of(docs))

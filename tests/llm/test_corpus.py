@@ -99,6 +99,18 @@ def test_repeats_match_all_strings(docs, rows):
     assert repeats.without_repeats(docs).columns == docs.columns
 
 
+def test_cuts_leave_other_characters_alone(spark):
+    # Made-up texts with replacement characters; the repeated passage begins and ends inside characters.
+    shared = prose(1, 60)
+    rows = [(1, "a \ufffd b"), (2, f"x \ufffd é{shared}é y"), (3, f"z ĩ{shared}è \ufffd"), (4, f"€{shared}\U0001f600")]
+    left = repeats.without_repeats(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id: r.text for r in left.collect()} == {1: "a \ufffd b", 2: "x \ufffd  y", 3: "z  \ufffd", 4: "€\U0001f600"}
+    text = "é€\U0001f600a".encode()
+    for a in range(len(text) + 1):
+        for b in range(a, len(text) + 1):
+            assert repeats.whole_characters(text, a, b) == text[a:b].decode("utf-8", "ignore").encode()
+
+
 def test_repeated_rows_stay_once(spark):
     """A document delivered twice is no repeated passage of itself, and an id used twice costs no other text."""
     one, two, other = prose(1, 120), prose(2, 120), prose(3, 120)
