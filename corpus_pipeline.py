@@ -38,10 +38,11 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The training mix: each document taken, with its text and the number of copies."""
-    mixed = mixing.mix_sources(docs.select("doc_id", "source", mixing.n_words("text").alias("size")))
-    taken = mixed.where("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("copies"))
-    return docs.drop("copies").join(taken, "doc_id")
+    """The training mix: each document taken, with its text and the number of copies. One without an id goes by its text."""
+    key = F.coalesce("doc_id", F.xxhash64("text"))
+    mixed = mixing.mix_sources(docs.select(key.alias("doc_id"), "source", mixing.n_words("text").alias("size")))
+    taken = mixed.where("copies > 0").groupBy(F.col("doc_id").alias("_taken")).agg(F.max("copies").alias("copies"))
+    return docs.drop("copies").withColumn("_key", key).join(taken, F.col("_key") == F.col("_taken")).drop("_key", "_taken")
 
 
 STAGES = [

@@ -10,6 +10,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from feedforge.llm import chats, jobs, languages, leaks, mixing, pages, quality, repeats, similar, tokens, toxicity
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -159,6 +160,14 @@ def test_mix_meets_targets(spark):
     assert (per["target"] <= 3 * per["source_size"]).all() and abs(per["target"].sum() - mixed["size"].sum()) < 1
 
 
+def test_mix_keeps_documents_without_id(spark):
+    rows = [(i if i % 2 else None, "s", prose(i, 20)) for i in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    mixed = corpus_pipeline.mix_sources(spark, docs, "")
+    assert mixed.columns == [*docs.columns, "copies"]
+    assert Counter((r.doc_id, r.source, r.text) for r in mixed.collect() if r.copies == 1) == Counter(rows)
+
+
 @pytest.mark.parametrize(
     ("page", "text"),
     [
