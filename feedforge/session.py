@@ -9,9 +9,13 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
+#: Folders of the tables that ``stored`` wrote in this process.
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def build_session(app_name: str = "feedforge", master: str | None = None) -> SparkSession:
     builder = SparkSession.builder.appName(app_name)
@@ -51,15 +55,26 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
 
 
-def stored(df: DataFrame, label: str) -> DataFrame:
-    """``df`` written as Parquet to a fresh folder and read back.
+def stored(df: DataFrame, label: str, *partition_by: str) -> DataFrame:
+    """``df`` written as Parquet to a fresh folder and read back, in partitions if columns are named.
 
     A stored table cuts the lineage, survives lost executors, and gives the optimizer
-    its true size. The folders stay until the checkpoint folder is cleared.
+    its true size. It stays until it is discarded or the checkpoint folder is cleared.
     """
     folder = fresh_folder(df.sparkSession, label)
-    df.write.parquet(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
+    df.write.partitionBy(*partition_by).parquet(folder)
+    table = df.sparkSession.read.schema(df.schema).parquet(folder)
+    _folders[table] = folder
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Delete tables that ``stored`` returned, once nothing reads them any more."""
+    for table in tables:
+        folder = _folders.pop(table)
+        jvm = table.sparkSession.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(table.sparkSession._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
 
 
 def materialize(df):
