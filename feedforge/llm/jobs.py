@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import os
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedforge.llm import chats, languages, leaks, mixing, pages, quality, repeats, similar, tokens, toxicity
+from feedforge.llm import chats, languages, leaks, lines, manifest, mixing, pages, phrases, quality, repeats, similar, tokens, toxicity
 from feedforge.tables import read_table
 
 #: Longest text, in tokens, that a training window holds.
@@ -97,3 +98,28 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents").select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), "text")
     left = repeats.remove_repeats(docs)
     return left.select("doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"), "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def without_common_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without the lines that ten or more documents share."""
+    left = lines.drop_common_lines(read_table(spark, tables_dir, "documents").select("doc_id", "text"), least=10)
+    return left.select("row.doc_id", "n_lines", "n_dropped", F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"))
+
+
+def dataset_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digests and proofs of every document, tried out on a copy in which a third of the texts lost their capitals."""
+    docs = read_table(spark, tables_dir, "documents")
+    text = F.col("text")
+    tampered = F.when(F.crc32(F.col("doc_id").cast("string")) % 3 == 0, F.translate(text, ascii_uppercase, ascii_lowercase)).otherwise(text)
+    fields = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    leaves = docs.select("doc_id", "lang", manifest.row_digest(*fields, text).alias("digest"), manifest.row_digest(*fields, tampered).alias("claimed"))
+    proven = manifest.manifest(leaves, "lang", ["doc_id"])
+    checked = proven.withColumn("folded_root", manifest.folded("row.claimed", "proof"))
+    return checked.select(
+        "row.doc_id", "leaf", "subroot", "root", manifest.proof_digest("proof").alias("proof_sha256"), "folded_root", (F.col("folded_root") == F.col("root")).alias("verified")
+    )
+
+
+def common_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words keep together most."""
+    return phrases.collocations(read_table(spark, tables_dir, "documents").select("doc_id", "text", "lang"), least=100)

@@ -56,6 +56,27 @@ def text_groups(column: pa.Array, size: int = GROUP_BYTES) -> Iterator[tuple[int
         first = last
 
 
+def text_parts(column: pa.Array, ends: np.ndarray, size: int = GROUP_BYTES) -> Iterator[tuple[np.ndarray, Texts]]:
+    """Like ``text_groups``, but a text of more than ``size`` bytes comes in parts, cut at bytes of the table ``ends``.
+
+    Each group has the row of every text in it. The bytes at which a text is cut are
+    left out; between two bytes of ``ends`` it stays whole.
+    """
+    for first, last, texts in text_groups(column, size):
+        at, n = 0, len(texts.data)
+        while last == first + 1 and n - at > size:
+            stop = at + size
+            while stop < n and not ends[texts.data[stop - size : stop]].any():
+                stop += size
+            found = np.flatnonzero(ends[texts.data[stop - size : stop]])
+            if not len(found):
+                break
+            cut = stop - size + int(found[-1])
+            yield np.array([first]), Texts(texts.data[at:cut], np.array([0, cut - at]))
+            at = cut + 1
+        yield np.arange(first, last), Texts(texts.data[at:], np.maximum(texts.bounds - at, 0))
+
+
 def find_words(texts: Texts, between: np.ndarray) -> Words:
     """Words are the longest runs of bytes that are no separators; none crosses texts."""
     inside = ~between[texts.data]
@@ -80,6 +101,8 @@ def mixed(x: np.ndarray) -> np.ndarray:
 BYTE_CODES = mixed(np.arange(1, 257, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
 FOLDED_CODES = BYTE_CODES.copy()
 FOLDED_CODES[65:91] = BYTE_CODES[97:123]
+#: For a second hash that doesn't depend on the first.
+CHECK_CODES = mixed(FOLDED_CODES)
 STEP = 0xD1342543DE82EF95
 
 
