@@ -57,6 +57,11 @@ def present_text(v: Column, path: str) -> Column:
     return F.when(s != "", s)
 
 
+def is_present(v: Column, path: str) -> Column:
+    """True for any value at path except JSON null and ''."""
+    return F.coalesce(element_type(v, path) != "VOID", F.lit(False)) & ~string_at(v, path).eqNullSafe("")
+
+
 def scalar_text(v: Column, path: str) -> Column:
     """Text of a JSON number or string at path (for numeric conversion); NULL otherwise."""
     kind = element_type(v, path)

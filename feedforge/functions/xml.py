@@ -25,10 +25,6 @@ RECORD_PATTERN = (
     r"<Transaction(?:\s[^>]*+)?>[^<]*+(?:<(?!/Transaction>|Transaction[\s>])[^<]*+)*+</Transaction>"
 )
 
-# Start or end tag names, for path listings: group 1 is '/' on end tags, group 2 the
-# name, group 3 '/' on self-closing tags.
-TAG_PATTERN = r"<(/?)([A-Za-z_][A-Za-z0-9_.:-]*)(?:\s[^<>]*?)?(/?)>"
-
 
 def strip_comments(text: Column) -> Column:
     return F.regexp_replace(text, COMMENT_PATTERN, "")
@@ -63,14 +59,14 @@ def exact_names_only(record: Column) -> Column:
 def parse_transaction(record: Column, extra_options: dict | None = None) -> Column:
     """Parse one record into the silver-facing struct; unknown elements are ignored.
 
-    Element text is trimmed and entity-decoded by the parser. Malformed records
-    give a struct of NULLs.
+    Text is entity-decoded by the parser; attributes stay as written. Malformed
+    records give a struct of NULLs.
     """
-    options = {"ignoreSurroundingSpaces": "true", "mode": "PERMISSIVE"}
+    options = {"ignoreSurroundingSpaces": "false", "mode": "PERMISSIVE"}
     options.update(extra_options or {})
     return F.from_xml(exact_names_only(record), S.XML_TRANSACTION_DDL, options)
 
 
 def text(c: Column) -> Column:
-    """Element text as parsed (already trimmed by the parser); NULL when absent or empty."""
-    return F.nullif(c, F.lit(""))
+    """Element text without surrounding white space; NULL when absent or empty."""
+    return F.nullif(F.trim(c, F.lit(" \t\r\n")), F.lit(""))

@@ -22,6 +22,7 @@ from feedforge.plans import facts as FA
 from feedforge.plans import layers
 from feedforge.plans import products as PR
 from feedforge.plans import reports as RP
+from feedforge.plans import sales
 from feedforge.session import fresh_folder, materialize
 from feedforge.tables import read_table
 
@@ -420,3 +421,19 @@ def unit_currency_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
 def key_conflict_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     names = [table for table, _ in S.CSV_FEEDS.values()]
     return RP.key_conflict_report({n: read_table(spark, tables_dir, n) for n in names})
+
+
+def fact_value_losses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Values of the transaction documents that are present but become NULL in the facts, per file and field."""
+    return FA.value_losses(_xml_docs(spark, tables_dir), _json_docs(spark, tables_dir))
+
+
+def monthly_sales_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly sales of both clients by customer segment and product category."""
+    a, c = (read_table(spark, tables_dir, f"raw_{client}_customers") for client in "ac")
+    return sales.monthly_sales(facts(spark, tables_dir), CU.union_customers(a, c), dim_products(spark, tables_dir))
+
+
+def customer_retention_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many customers first seen in a month order again in each later month, per client."""
+    return sales.retention_cohorts(facts(spark, tables_dir))

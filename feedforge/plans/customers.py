@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedforge import schemas as S
@@ -13,8 +13,8 @@ from feedforge.operators.dedupe import keep_best, tie_break_order
 DIM_COLUMNS = tuple(f.name for f in S.DIM_CUSTOMERS_SCHEMA.fields)
 
 
-def conform_customers_a(raw: DataFrame) -> DataFrame:
-    """Client A: trimmed names, validated email, upper-case tier (blank -> STANDARD), boolean flag."""
+def conform_customers_a(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Client A: trimmed names, validated email, upper-case tier (blank -> STANDARD), boolean flag; then the columns ``keep``."""
     return raw.where(C.has_key("customer_id")).select(
         C.trim_spaces("customer_id").alias("customer_key"),
         C.trim_spaces("first_name").alias("first_name"),
@@ -23,11 +23,12 @@ def conform_customers_a(raw: DataFrame) -> DataFrame:
         C.upper_label("loyalty_tier", S.DEFAULT_TIER).alias("customer_segment"),
         C.to_boolean("is_active").alias("is_active"),
         F.lit(S.CLIENT_A_CSV).alias("client_source"),
+        *keep,
     )
 
 
-def conform_customers_c(raw: DataFrame) -> DataFrame:
-    """Client C: full name split in two, placeholder customers dropped, no segment default."""
+def conform_customers_c(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Client C: full name split in two, placeholder customers dropped, no segment default; then the columns ``keep``."""
     kept = R.drop_placeholder_rows(raw.where(C.has_key("customer_id")))
     return kept.select(
         C.trim_spaces("customer_id").alias("customer_key"),
@@ -37,6 +38,7 @@ def conform_customers_c(raw: DataFrame) -> DataFrame:
         C.upper_label("segment").alias("customer_segment"),
         C.to_boolean("is_active").alias("is_active"),
         F.lit(S.CLIENT_C_CSV).alias("client_source"),
+        *keep,
     )
 
 
@@ -67,6 +69,27 @@ def upsert_customers(existing: DataFrame, delivered: DataFrame) -> DataFrame:
     return kept.select(*DIM_COLUMNS).unionByName(new_rows)
 
 
+def customer_versions(existing: DataFrame, delivered: DataFrame) -> DataFrame:
+    """Every version of each customer with its time span: valid_from, valid_to (NULL while open) and is_current.
+
+    ``existing`` holds conformed rows; each of their keys starts with one version from 1900-01-01 on.
+    ``delivered`` has conformed rows with file_name, line_num and delivered_at. Of a
+    key's rows with one time, the last by file and line counts; it opens
+    a version when it differs from the one before, NULL being a value like any other.
+    """
+    details = ["first_name", "last_name", "email", "customer_segment", "is_active"]
+    order = tie_break_order(DIM_COLUMNS, [], exclude=("customer_key",))
+    start = keep_best(existing, ["customer_key"], order).withColumn("valid_from", F.lit(f"{S.SENTINEL_DATE} 00:00:00").cast("timestamp_ntz"))
+    row = F.struct(*details, "client_source")
+    last = delivered.groupBy("customer_key", F.col("delivered_at").alias("valid_from")).agg(F.max_by(row, F.struct("file_name", "line_num")).alias("row"))
+    events = start.unionByName(last.select("customer_key", "row.*", "valid_from"))
+    of_key = Window.partitionBy("customer_key").orderBy("valid_from")
+    values = F.struct(*details)
+    versions = events.withColumn("changed", ~values.eqNullSafe(F.lag(values).over(of_key))).where("changed")
+    versions = versions.withColumn("valid_to", F.lead("valid_from").over(of_key))
+    return versions.select(*DIM_COLUMNS, "valid_from", "valid_to", F.col("valid_to").isNull().alias("is_current"))
+
+
 # Reference SQL (DuckDB) for the conform rules, over the bronze tables.
 _EMAIL = "CASE WHEN regexp_full_match(trim(email, ' '), '[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+\\.[A-Za-z]{2,}') THEN trim(email, ' ') END"
 _FLAG = (

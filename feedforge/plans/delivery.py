@@ -61,6 +61,22 @@ def silver_full_run(spark: SparkSession, root: str, warehouse: str) -> DataFrame
     return counts
 
 
+def customer_history(existing: tuple[DataFrame, DataFrame], root: str, arrivals: DataFrame, warehouse: str) -> DataFrame:
+    """Write the table of all customer versions: the bronze rows of clients A and C in ``existing``, then each delivered file's.
+
+    ``arrivals`` says when each file of ``root`` arrived: file_name, delivered_at.
+    """
+    spark = arrivals.sparkSession
+    rows = landing.bronze_csv_rows(landing.classified_csv_lines(spark, root)).join(arrivals, "file_name")
+    place = ("file_name", "line_num", "delivered_at")
+    delivered = CU.conform_customers_a(landing.feed_table(rows, "client_a/csv/customers", place), place).unionByName(
+        CU.conform_customers_c(landing.feed_table(rows, "client_c/csv/customers", place), place)
+    )
+    path = layers.table_path(layers.create_layer(spark, warehouse, "silver"), "customer_history")
+    layers.replace_table(CU.customer_versions(CU.union_customers(*existing), delivered), path)
+    return layers.read_table(spark, path)
+
+
 def dim_customers_upsert(spark: SparkSession, tables_dir_customers: tuple[DataFrame, DataFrame], root: str, warehouse: str) -> DataFrame:
     """Merge the delivered customer feeds into an existing dim_customers table by key.
 

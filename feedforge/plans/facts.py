@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedforge import schemas as S
@@ -17,6 +17,7 @@ from feedforge.functions import json as J
 from feedforge.functions import xml as X
 from feedforge.operators import nested
 from feedforge.operators.dedupe import keep_best, tie_break_order
+from feedforge.sources import files
 
 FACT_KEY = ("transaction_id", "sku")
 
@@ -34,12 +35,12 @@ def dedupe_facts(lines: DataFrame, keys=FACT_KEY) -> DataFrame:
     return keep_best(lines, list(keys), order)
 
 
-def xml_fact_lines(docs: DataFrame, processed_at: Column) -> DataFrame:
-    """Typed fact lines of client A XML documents, before deduplication."""
-    parsed = nested.parsed_xml_records(docs, keep=())
+def xml_fact_lines(docs: DataFrame, processed_at: Column, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Typed fact lines of client A XML documents, before deduplication; then the columns ``keep``."""
+    parsed = nested.parsed_xml_records(docs, keep)
     t = F.col("t")
     items = parsed.select(
-        X.text(t["TransactionID"]).alias("transaction_id"), "t",
+        *keep, X.text(t["TransactionID"]).alias("transaction_id"), "t",
         F.explode(nested.xml_item_list()).alias("item"),
     ).where(F.col("transaction_id").isNotNull())
     item = F.col("item")
@@ -52,17 +53,18 @@ def xml_fact_lines(docs: DataFrame, processed_at: Column) -> DataFrame:
         F.abs(C.to_whole_number(X.text(item["Quantity"]))).alias("quantity"),
         F.abs(C.to_money(X.text(item["UnitPrice"]["_VALUE"]))).alias("unit_price"),
         F.abs(C.to_money(X.text(t["Payment"]["Amount"]["_VALUE"]))).alias("total_amount"),
-        F.coalesce(X.text(t["Payment"]["Amount"]["_currency"]), F.lit(S.DEFAULT_CURRENCY)).alias("currency"),
+        F.coalesce(F.nullif(t["Payment"]["Amount"]["_currency"], F.lit("")), F.lit(S.DEFAULT_CURRENCY)).alias("currency"),
         F.coalesce(X.text(t["Payment"]["Method"]), F.lit(S.UNKNOWN_METHOD)).alias("payment_method"),
         F.lit(S.COMPLETED).alias("transaction_status"),
         F.lit(S.CLIENT_A_XML).alias("client_source"),
         processed_at.alias("processed_at"),
+        *keep,
     )
 
 
-def json_fact_lines(docs: DataFrame, processed_at: Column) -> DataFrame:
-    """Typed fact lines of client C JSON documents, before deduplication."""
-    items = nested.json_items(nested.json_transactions(docs, keep=()), keep=())
+def json_fact_lines(docs: DataFrame, processed_at: Column, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Typed fact lines of client C JSON documents, before deduplication; then the columns ``keep``."""
+    items = nested.json_items(nested.json_transactions(docs, keep), keep)
     v, item = F.col("txn"), F.col("item")
     return items.select(
         J.present_text(v, "$.id").alias("transaction_id"),
@@ -78,9 +80,54 @@ def json_fact_lines(docs: DataFrame, processed_at: Column) -> DataFrame:
         F.lit(S.COMPLETED).alias("transaction_status"),
         F.lit(S.CLIENT_C_JSON).alias("client_source"),
         processed_at.alias("processed_at"),
+        *keep,
     )
 
 
+def large_xml_facts(spark: SparkSession, root: str, folders=None) -> DataFrame:
+    """Facts of XML files below ``root`` that may be too large for one task, each read in many parts."""
+    return fact_from_xml(files.read_document_parts(spark, root, folders).select(F.col("text").alias("raw_data")))
+
+
+def value_losses(xml_docs: DataFrame, json_docs: DataFrame) -> DataFrame:
+    """(client_source, file_name, field, lost_values): values that are present but become NULL in the facts.
+
+    Order dates and totals count once for each record, with or without an id or items;
+    quantities and unit prices once for each item. Missing and empty values are not lost.
+    Items are counted inside their record, so only one row per record moves.
+    """
+
+    def lost(present: Column, converted: Column) -> Column:
+        return present & converted.isNull()
+
+    def lost_items(items: Column, is_lost) -> Column:
+        return F.coalesce(F.size(F.filter(items, is_lost)), F.lit(0))
+
+    def text_lost(c: Column, convert) -> Column:
+        return lost(X.text(c).isNotNull(), convert(X.text(c)))
+
+    t, items = F.col("t"), nested.xml_item_list()
+    xml = nested.parsed_xml_records(xml_docs, keep=("file_name",)).select(
+        F.lit(S.CLIENT_A_XML).alias("client_source"), "file_name",
+        text_lost(t["Order"]["OrderDate"], C.to_iso_date).cast("int").alias("order_date"),
+        text_lost(t["Payment"]["Amount"]["_VALUE"], C.to_money).cast("int").alias("total_amount"),
+        lost_items(items, lambda i: text_lost(i["Quantity"], C.to_whole_number)).alias("quantity"),
+        lost_items(items, lambda i: text_lost(i["UnitPrice"]["_VALUE"], C.to_money)).alias("unit_price"),
+    )
+    v = F.col("txn")
+    date = J.present_text(v, "$.order.date")
+    json = nested.json_transactions(json_docs, keep=("file_name",)).select(
+        F.lit(S.CLIENT_C_JSON).alias("client_source"), "file_name",
+        lost(date.isNotNull(), C.to_iso_date(date)).cast("int").alias("order_date"),
+        lost(J.is_present(v, "$.payment.total"), J.money_at(v, "$.payment.total")).cast("int").alias("total_amount"),
+        lost_items(J.array_at(v, "$.items"), lambda i: lost(J.is_present(i, "$.qty"), J.whole_number_at(i, "$.qty"))).alias("quantity"),
+        lost_items(J.array_at(v, "$.items"), lambda i: lost(J.is_present(i, "$.price.amount"), J.money_at(i, "$.price.amount"))).alias("unit_price"),
+    )
+    fields = ["order_date", "total_amount", "quantity", "unit_price"]
+    sums = xml.union(json).groupBy("client_source", "file_name").agg(*(F.sum(f).alias(f) for f in fields))
+    return sums.unpivot(["client_source", "file_name"], fields, "field", "lost_values").where("lost_values > 0")
+
+
 def fact_from_xml(docs: DataFrame, processed_at: Column | None = None) -> DataFrame:
     """Client A XML documents (raw_data, ...) to deduplicated fact rows."""
     return dedupe_facts(xml_fact_lines(docs, processed_at if processed_at is not None else run_time()))

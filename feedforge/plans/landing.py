@@ -118,7 +118,7 @@ def classified_csv_lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def bronze_csv_rows(classified: DataFrame) -> DataFrame:
-    """Loaded records of the known feeds."""
+    """Loaded records of the known feeds, all fields of each."""
     return classified.where(F.col("reason").isNull() & F.col("feed").isNotNull()).select("feed", "file_name", "line_num", "fields")
 
 
@@ -131,21 +131,14 @@ def csv_reject_quarantine(classified: DataFrame) -> DataFrame:
 def csv_null_tokens(spark: SparkSession, root: str) -> DataFrame:
     """Per loaded data line: how many of the feed's first ``width`` fields load as NULL."""
     rows = bronze_csv_rows(classified_csv_lines(spark, root))
-    width = F.lit(None).cast("int")
-    for folder, (_, columns) in S.CSV_FEEDS.items():
-        width = F.when(F.col("feed") == folder, F.lit(len(columns))).otherwise(width)
-    counted = rows.withColumn("_width", width).where(F.col("_width").isNotNull())
-    nulls = F.aggregate(
-        F.sequence(F.lit(0), F.col("_width") - 1), F.lit(0),
-        lambda acc, i: acc + F.when(F.get(F.col("fields"), i).isNull(), 1).otherwise(0),
-    )
-    return counted.select("file_name", "line_num", nulls.alias("null_fields"))
+    fields = CSV.to_width(F.col("fields"), CSV.width_of(F.col("feed")))
+    return rows.select("file_name", "line_num", F.size(F.filter(fields, lambda f: f.isNull())).alias("null_fields"))
 
 
-def feed_table(rows: DataFrame, folder: str) -> DataFrame:
-    """The all-text bronze rows of one feed, by position, with their file and line."""
+def feed_table(rows: DataFrame, folder: str, keep: tuple[str, ...] = ("file_name", "line_num")) -> DataFrame:
+    """The all-text bronze rows of one feed, by position, and the columns ``keep``."""
     _, columns = S.CSV_FEEDS[folder]
-    return rows.where(F.col("feed") == folder).select(*CSV.positional(F.col("fields"), columns), "file_name", "line_num")
+    return rows.where(F.col("feed") == folder).select(*CSV.positional(F.col("fields"), columns), *keep)
 
 
 def load_csv_positional(spark: SparkSession, root: str, folder: str = "client_a/csv/orders", bronze_path: str | None = None) -> DataFrame:
@@ -174,24 +167,48 @@ def load_csv_tolerant(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def bronze_csv_feeds(spark: SparkSession, root: str, bronze_layer: str) -> DataFrame:
-    """Write one all-text bronze table per feed and a quarantine table; return the loaded records.
+def _load_feeds(spark: SparkSession, classified: DataFrame, bronze_layer: str) -> DataFrame:
+    """Write one all-text bronze table per feed and the quarantine; return all lines as staged.
 
-    The files are read and classified once into a staging table partitioned by
+    The lines are written once to a staging table partitioned by
     feed and load status; each feed table and the quarantine then read only
     their own partitions (partition pruning), instead of rescanning every line.
     """
     staging = layers.table_path(bronze_layer, "_csv_lines")
     status = F.when(F.col("reason").isNull(), F.lit("loaded")).otherwise(F.lit("rejected"))
-    classified = classified_csv_lines(spark, root).withColumn("status", status)
-    classified.write.mode("overwrite").partitionBy("feed", "status").parquet(staging)
+    classified.withColumn("status", status).write.mode("overwrite").partitionBy("feed", "status").parquet(staging)
     staged = layers.read_table(spark, staging)
-    rows = staged.where((F.col("status") == "loaded") & F.col("feed").isNotNull()).select("feed", "file_name", "line_num", "fields")
+    rows = staged.where("status = 'loaded'")
     writes = [(feed_table(rows, folder), layers.table_path(bronze_layer, table)) for folder, (table, _) in S.CSV_FEEDS.items()]
-    rejected = staged.where(F.col("status") == "rejected")
-    writes.append((csv_reject_quarantine(rejected), layers.table_path(bronze_layer, "csv_quarantine")))
+    writes.append((csv_reject_quarantine(staged.where("status = 'rejected'")), layers.table_path(bronze_layer, "csv_quarantine")))
     layers.replace_tables(writes)
-    return rows
+    return staged
+
+
+def bronze_csv_feeds(spark: SparkSession, root: str, bronze_layer: str) -> DataFrame:
+    """Load the CSV feeds tolerantly into bronze tables; return the loaded records.
+
+    Short lines are filled with NULL and surplus fields dropped. Lines that cannot be read go to the quarantine.
+    """
+    staged = _load_feeds(spark, classified_csv_lines(spark, root), bronze_layer)
+    fields = CSV.to_width(F.col("fields"), CSV.width_of(F.col("feed")))
+    return staged.where("status = 'loaded' AND feed IS NOT NULL").select("feed", "file_name", "line_num", fields.alias("fields"))
+
+
+def csv_strict_load(spark: SparkSession, root: str, bronze_layer: str) -> DataFrame:
+    """Load only CSV lines with exactly their feed's number of fields; return every data line with its status.
+
+    All other lines go to the quarantine with the reason: invalid_utf8, unclosed_quote or
+    wrong_width, which also holds for every line outside the known feeds.
+    """
+    classified = classified_csv_lines(spark, root)
+    right_width = F.col("field_count").eqNullSafe(CSV.width_of(F.col("feed")))
+    reason = F.coalesce("reason", F.when(~right_width, F.lit("wrong_width")))
+    staged = _load_feeds(spark, classified.withColumn("reason", reason), bronze_layer)
+    return staged.select(
+        "file_name", "line_num", F.coalesce("reason", F.lit("loaded")).alias("status"), "field_count",
+        F.when(F.col("reason").isNull(), F.col("fields")).alias("fields"),
+    )
 
 
 # ---------------------------------------------------------------- documents

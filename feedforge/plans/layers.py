@@ -83,6 +83,23 @@ def append_table(spark: SparkSession, df: DataFrame, path: str, defaults: dict |
     conform(df, schema).write.mode("append").parquet(path)
 
 
+def compact_table(spark: SparkSession, path: str, partition_by: list[str], file_bytes: int = 128 << 20) -> None:
+    """Rewrite the partitions that have more files than one for each started ``file_bytes``; rows stay as they are.
+
+    New files replace a partition's old ones only when all of them are written, so a
+    run that fails leaves the table as it was.
+    """
+    table = read_table(spark, path)
+    each = table.select(*partition_by, "_metadata.file_path", "_metadata.file_size").distinct()
+    wanted = F.ceil(F.sum("file_size") / file_bytes)
+    parts = each.groupBy(*partition_by).agg(wanted.alias("_files"), F.count(F.lit(1)).alias("_now")).where("_now > _files")
+    same = " AND ".join(f"t.`{c}` <=> p.`{c}`" for c in partition_by)
+    rows = table.alias("t").join(parts.alias("p"), F.expr(same)).select("t.*", "_files")
+    # the share of a row follows from its values: a task that runs again deals rows out as before
+    dealt = rows.repartition(*partition_by, F.pmod(F.xxhash64(*table.columns), F.col("_files"))).drop("_files")
+    dealt.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path)
+
+
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 

@@ -400,8 +400,8 @@ def unit_currency_mismatch(xml_docs: DataFrame) -> DataFrame:
         X.text(t["TransactionID"]).alias("transaction_id"),
         X.text(item["SKU"]).alias("sku"),
         F.abs(C.to_money(X.text(item["UnitPrice"]["_VALUE"]))).alias("unit_price"),
-        X.text(item["UnitPrice"]["_currency"]).alias("item_currency"),
-        F.coalesce(X.text(t["Payment"]["Amount"]["_currency"]), F.lit(S.DEFAULT_CURRENCY)).alias("fact_currency"),
+        F.nullif(item["UnitPrice"]["_currency"], F.lit("")).alias("item_currency"),
+        F.coalesce(F.nullif(t["Payment"]["Amount"]["_currency"], F.lit("")), F.lit(S.DEFAULT_CURRENCY)).alias("fact_currency"),
     )
     return rows.where(
         F.col("transaction_id").isNotNull() & F.col("item_currency").isNotNull() & (F.col("item_currency") != F.col("fact_currency"))

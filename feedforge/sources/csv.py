@@ -57,27 +57,31 @@ def reject_reason(line: Column, valid_utf8: Column) -> Column:
 
 
 def classify(data_lines: DataFrame) -> DataFrame:
-    """Adds ``reason`` (NULL when loadable) and ``fields`` to data lines; each line is split once."""
+    """Adds ``reason`` (NULL when loadable), ``fields`` and ``field_count`` to data lines; each line is split once."""
     cols = list(data_lines.columns)
     split = data_lines.select(*cols, raw_fields(F.col("line")).alias("_raw"))
     reason = _reason(F.col("_raw"), F.col("valid_utf8"))
-    return split.select(*cols, reason.alias("reason"), F.when(reason.isNull(), _values(F.col("_raw"))).alias("fields"))
+    values = F.when(reason.isNull(), _values(F.col("_raw")))
+    return split.select(*cols, reason.alias("reason"), values.alias("fields"), F.when(reason.isNull(), F.size("_raw")).alias("field_count"))
 
 
 def feed_of(file_name: Column) -> Column:
-    """Feed key such as 'client_a/csv/orders' from a file's folder, NULL outside the feeds."""
-    return F.nullif(F.regexp_extract(file_name, r"(?:^|/)(client_[a-z]+/csv/[a-z]+)/", 1), F.lit(""))
+    """Feed key such as 'client_a/csv/orders' from a file's folder, NULL outside the known feeds."""
+    folder = F.regexp_extract(file_name, r"(?:^|/)(client_[a-z]+/csv/[a-z]+)/", 1)
+    return F.when(folder.isin(*S.CSV_FEEDS), folder)
+
+
+def width_of(feed: Column) -> Column:
+    """How many fields a line of the feed has, NULL for unknown feeds."""
+    widths = [part for folder, (_, columns) in S.CSV_FEEDS.items() for part in (F.lit(folder), F.lit(len(columns)))]
+    return F.try_element_at(F.create_map(*widths), feed)
+
+
+def to_width(fields: Column, width: Column) -> Column:
+    """The first ``width`` fields; missing ones are NULL, surplus ones dropped."""
+    return F.transform(F.sequence(F.lit(0), width - 1), lambda i: F.get(fields, i))
 
 
 def positional(fields: Column, columns) -> list[Column]:
     """The first len(columns) fields by position; missing ones are NULL, surplus dropped."""
     return [F.get(fields, i).alias(name) for i, name in enumerate(columns)]
-
-
-def count_nulls(fields: Column, width: int) -> Column:
-    """Of the first ``width`` positions, how many are missing or NULL."""
-    return F.aggregate(
-        F.sequence(F.lit(0), F.lit(width - 1)),
-        F.lit(0),
-        lambda acc, i: acc + F.when(F.get(fields, i).isNull(), 1).otherwise(0),
-    )

@@ -21,7 +21,7 @@ from urllib.parse import unquote, urlparse
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feedforge.session import stored
+from feedforge.session import discard, stored
 
 
 def _path_part(root: str) -> str:
@@ -32,8 +32,12 @@ def _path_part(root: str) -> str:
 
 
 def relative_name(file_path: Column, root: str) -> Column:
-    """The file's path relative to the root folder, e.g. 'landing/client_a/xml/x.xml'."""
-    return F.regexp_replace(file_path, r"^.*?\Q" + _path_part(root) + r"/\E", "")
+    """The file's path relative to the root folder, e.g. 'landing/client_a/xml/x.xml'.
+
+    ``file_path`` is percent-encoded, as Spark reports it; names come back as they are on disk.
+    """
+    plain = F.url_decode(F.replace(file_path, F.lit("+"), F.lit("%2B")))  # a plus sign stands for itself in paths
+    return F.regexp_replace(plain, r"^.*?\Q" + _path_part(root) + r"/\E", "")
 
 
 def folder_filter(file_name: Column, folders: list[str] | tuple[str, ...] | None) -> Column:
@@ -50,25 +54,34 @@ def _reader(spark: SparkSession):
     return spark.read.option("recursiveFileLookup", "true")
 
 
-def read_lines(spark: SparkSession, root: str, folders=None) -> DataFrame:
-    """One row per text line: file_name, line_num (1-based), line, valid_utf8.
+def _read_split(spark: SparkSession, root: str, wanted: Column, end: str) -> DataFrame:
+    """Text up to each ``end``, stored with the place it was read from: file_path, file_size, block_start, row_id, value (raw bytes).
 
-    Lines end at LF; a CR just before the LF is dropped; a final LF starts no
-    extra line and an empty file has no lines. ``line`` replaces invalid UTF-8
-    byte sequences with U+FFFD, and ``valid_utf8`` says whether the raw bytes were valid.
+    Within a split (a file_path and block_start) row_id ascends without gaps.
     """
     path = F.col("_metadata.file_path")
-    raw = stored(
-        _reader(spark).option("lineSep", "\n").text(root)
-        .where(folder_filter(relative_name(path, root), folders))
+    return stored(
+        _reader(spark).option("lineSep", end).text(root)
+        .where(wanted)
         .select(
             path.alias("file_path"),
+            F.col("_metadata.file_size").alias("file_size"),
             F.col("_metadata.file_block_start").alias("block_start"),
             F.monotonically_increasing_id().alias("row_id"),
             F.col("value").cast("binary").alias("value"),
         ),
         "lines",
     )
+
+
+def read_lines(spark: SparkSession, root: str, folders=None) -> DataFrame:
+    """One row per text line: file_name, line_num (1-based), line, valid_utf8.
+
+    Lines end at LF; a CR just before the LF is dropped; a final LF starts no
+    extra line and an empty file has no lines. ``line`` replaces invalid UTF-8
+    byte sequences with U+FFFD, and ``valid_utf8`` says whether the raw bytes were valid.
+    """
+    raw = _read_split(spark, root, folder_filter(relative_name(F.col("_metadata.file_path"), root), folders), "\n")
     splits = raw.groupBy("file_path", "block_start").agg(
         F.min("row_id").alias("first_row"), F.count(F.lit(1)).alias("lines")
     )
@@ -86,6 +99,52 @@ def read_lines(spark: SparkSession, root: str, folders=None) -> DataFrame:
     )
 
 
+def read_document_parts(spark: SparkSession, root: str, folders=None, end: str = "</Transaction>") -> DataFrame:
+    """Documents of any size in parts: file_name, part_num (from 0), text. Joined in order, a file's parts are its text.
+
+    A part ends with ``end`` where that stands outside XML comments, so no record
+    and no closed comment is ever cut. Files are read in splits; gzip files, which
+    cannot be split, are one part each. Whether text lies in a comment follows from the last
+    comment mark before it. That is found within each split, and between
+    splits from one summary row for each.
+    """
+    path = F.col("_metadata.file_path")
+    wanted, packed = folder_filter(relative_name(path, root), folders), F.lower(path).endswith(".gz")
+    value = F.col("value").cast("string")
+    closed = F.contains(value, F.lit("-->"))
+    open_at_end = F.when(closed | F.contains(value, F.lit("<!--")), F.contains(F.substring_index(value, "-->", -1), F.lit("<!--")))
+    read = _read_split(spark, root, wanted & ~packed, end)
+    chunks = read.withColumns({"closed": closed, "open": open_at_end})
+
+    split = ["file_path", "block_start"]
+    of_file = Window.partitionBy("file_path").orderBy("block_start")
+    earlier, later = of_file.rowsBetween(Window.unboundedPreceding, -1), of_file.rowsBetween(1, Window.unboundedFollowing)
+    marks = chunks.groupBy(*split).agg(F.max_by("open", F.when(F.col("open").isNotNull(), F.col("row_id"))).alias("left_open"), F.max("closed").alias("any_closed"))
+    marks = marks.select(*split, F.last("left_open", True).over(earlier).alias("open_before"), F.max("any_closed").over(later).alias("closed_later"))
+
+    of_split = Window.partitionBy(*split).orderBy("row_id")
+    upto, after = of_split.rowsBetween(Window.unboundedPreceding, 0), of_split.rowsBetween(1, Window.unboundedFollowing)
+    # a comment that is never closed is text
+    in_comment = F.coalesce(F.last("open", True).over(upto), "open_before", F.lit(False)) & (F.coalesce(F.max("closed").over(after), F.lit(False)) | F.coalesce("closed_later", F.lit(False)))
+    chunks = chunks.join(marks, split).withColumn("ends", F.when(in_comment, 0).otherwise(1)).drop("closed", "open", "open_before", "closed_later")
+    chunks = stored(chunks, "document-chunks")
+    discard(read)
+
+    size = F.sum(F.octet_length("value") + len(end.encode()))
+    ends = chunks.groupBy(*split).agg(F.sum("ends").alias("ends"), size.alias("size"), F.max("row_id").alias("last_row"))
+    # the text source doesn't tell whether a file's last piece was followed by ``end``; the file's size does
+    ends = ends.select(*split, F.coalesce(F.sum("ends").over(earlier), F.lit(0)).alias("offset"), F.sum("size").over(Window.partitionBy("file_path")).alias("size"), F.when(F.lead("last_row").over(of_file).isNull(), F.col("last_row")).alias("last_row"))
+    number = F.col("offset") + F.coalesce(F.sum("ends").over(of_split.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    cut_short = F.expr("row_id <=> last_row AND size > file_size")
+    pieces = chunks.join(ends, split).select("file_path", number.alias("part_num"), "block_start", "row_id", F.concat(value, F.when(cut_short, "").otherwise(end)).alias("piece"))
+    parts = pieces.groupBy("file_path", "part_num").agg(F.array_sort(F.collect_list(F.struct("block_start", "row_id", "piece")))["piece"].alias("pieces"))
+    parts = parts.select("file_path", "part_num", F.array_join("pieces", "").alias("text"))
+    whole = _reader(spark).text(root, wholetext=True).where(wanted & packed).select(path.alias("file_path"), F.lit(0).cast("long").alias("part_num"), F.col("value").alias("text"))
+    done = stored(parts.union(whole).select(relative_name(F.col("file_path"), root).alias("file_name"), "part_num", F.make_valid_utf8("text").alias("text")), "document-parts")
+    discard(chunks)
+    return done
+
+
 def read_documents(spark: SparkSession, root: str, folders=None) -> DataFrame:
     """One row per file: file_name and its whole decompressed text (invalid UTF-8 replaced)."""
     return (
