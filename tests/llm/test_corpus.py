@@ -7,6 +7,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -160,6 +161,34 @@ def test_mix_meets_targets(spark):
     assert (per["target"] <= 3 * per["source_size"]).all() and abs(per["target"].sum() - mixed["size"].sum()) < 1
 
 
+@pytest.mark.parametrize("seed", range(4))
+def test_targets_match_resharing_step_by_step(spark, seed):
+    draw = random.Random(seed)
+    sources = [None if k == 7 else f"s{k}" for k in range(8)]
+    sizes = dict(zip(sources, [draw.choice([0, 1, 2, 3, 100, 200, 500]) for _ in sources])) if seed else {"a": 100, "b": 200}
+    weight = {source: k % 3 + 1 for k, source in enumerate(sizes)}
+    target, open_ = {}, set(sizes)
+    while open_:
+        left = sum(sizes.values()) - sum(target.values())
+        share = {source: left * weight[source] / sum(weight[x] for x in open_) for source in open_}
+        full = {source for source in open_ if share[source] > 3 * sizes[source]}
+        target |= {source: 3 * sizes[source] for source in full} if full else share
+        open_ = open_ - full if full else set()
+    rows = [(source, size) for source, size in sizes.items()]
+    found = {r.source: r.target for r in mixing.source_targets(spark.createDataFrame(rows, "source string, size long")).collect()}
+    assert found == pytest.approx(target)
+
+
+def test_rates_follow_document_size():
+    size, count = np.array([1.0, 10.0, 400.0]), np.array([50.0, 20.0, 3.0])
+    words = (size * count).sum()
+    for share in (0.01, 0.5, 1.0, 1.7, 2.9, 2.9999):
+        rate = mixing.balanced_rates(size, count, share * words, 3)
+        assert (rate * size * count).sum() == pytest.approx(share * words, rel=1e-6)
+        assert (np.diff(rate) * (share - 1) >= 0).all() and rate.max() <= 3 + 1e-9
+    assert rate[0] < rate[2]
+
+
 def test_mix_keeps_documents_without_id(spark):
     rows = [(i if i % 2 else None, "s", prose(i, 20)) for i in range(40)]
     docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
@@ -174,6 +203,7 @@ def test_mix_keeps_documents_without_id(spark):
         (None, ""),
         ("<p>a &amp; b<p>c", "a & b c"),
         ("<body><nav><a href=x>Menu</a></nav><article><h1>T</h1><p>One <b>two</b>three.</p><div class='comments'><p>Nice!</p></div></article><footer>F</footer>", "T One twothree."),
+        ("<p>One.<a title=don't href='x>y'>Two</a> three.</p><p>It's four.", "One.Two three. It's four."),
         ("<script>var x='</p>';</script><div id=main><p>Long enough text.</p></div><div class=ad>Buy</div><foot", "Long enough text."),
     ],
 )
