@@ -1,13 +1,11 @@
 """Mixing sources to target weights by entropy balancing.
 
 Every document gets an inclusion rate, the one closest in relative entropy to
-taking each word once, under two constraints per source: the words taken meet
-the source's target, and the documents taken keep their share, so that a
-source's mix of short and long texts is not bent to meet the words. The convex
-dual has one multiplier for each constraint; the rates are exponentials of a
-linear function of the document's size. Newton steps solve it on a table of
-document sizes per source, not on the documents, and the rates are then rounded
-into whole copies.
+taking each document once, under one constraint per source: the words taken meet the
+source's target. The convex dual has one multiplier for it, and the rates are
+exponentials of the document's size: a source that must give more repeats its long texts, one that must give less
+drops them. Newton steps solve the dual on a table of document sizes per
+source, not on the documents, and the rates are then rounded into whole copies.
 """
 
 from __future__ import annotations
@@ -47,32 +45,35 @@ def source_targets(sizes: DataFrame, most: int = MOST_COPIES) -> DataFrame:
     everything = Window.orderBy(F.lit(1)).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     total = F.sum(F.col("source_size").cast("double")).over(everything)
     levels = full.withColumn("_level", (total - F.coalesce(F.sum("_most").over(before), F.lit(0.0))) / F.sum("_weight").over(onward))
-    level = F.min(F.when(F.col("_level") <= F.col("_full_at"), F.struct("_full_at", "_level"))).over(everything)
+    # the first source in that order that isn't full at its level; several may be full at the same one
+    place = F.struct("_full_at", F.col("source").isNull().alias("unnamed"), "source", "_level")
+    level = F.min(F.when(F.col("_level") <= F.col("_full_at"), place)).over(everything)
     return levels.select(
         "source", "source_size", F.least("_most", F.col("_weight") * F.coalesce(level["_level"], F.lit(0.0))).alias("target")
     )
 
 
 def balanced_rates(size: np.ndarray, count: np.ndarray, target: float, most: float) -> np.ndarray:
-    """Rates exp(a + b * size / mean size), at most ``most``, whose words sum to ``target``."""
+    """Rates exp(tilt * size / mean size), at most ``most``, whose words sum to ``target``."""
     words = float((size * count).sum())
     if words <= 0 or target <= 0:
         return np.zeros(len(size))
     if target >= most * words:
         return np.full(len(size), float(most))
-    x = np.stack([np.ones(len(size)), size / (words / count.sum())])
-    weight = count * size / words  # each word counts alike
-    goal = (x * weight).sum(1) * (target / words)
-    dual = np.zeros(2)
-    for _ in range(60):
-        rate = np.exp(np.minimum(dual @ x, np.log(most)))
-        slope = goal - (x * (weight * rate)).sum(1)
-        if np.abs(slope).max() <= 1e-10 * max(1.0, goal.max()):
+    x, weight, goal = size / (words / count.sum()), count * size / words, target / words
+    tilt, low, high = 0.0, -np.inf, np.inf
+    for _ in range(200):
+        rate = np.exp(np.minimum(tilt * x, np.log(most)))
+        gap = goal - float((weight * rate).sum())
+        if abs(gap) <= 1e-10 * max(1.0, goal):
             break
-        curve = (x * (weight * rate)) @ x.T + 1e-12 * np.eye(2)
-        step = np.linalg.solve(curve, slope)
-        dual = dual + step / max(1.0, np.abs(step).max())
-    return np.exp(np.minimum(dual @ x, np.log(most)))
+        low, high = (tilt, high) if gap > 0 else (low, tilt)
+        slope = float((weight * rate * x)[tilt * x < np.log(most)].sum())
+        reach = max(1.0, abs(tilt))
+        tilt += min(max(gap / slope if slope > 0 else gap * np.inf, -reach), reach)
+        if not low < tilt < high:
+            tilt = (low + high) / 2
+    return rate
 
 
 def whole_copies(size: np.ndarray, count: np.ndarray, rate: np.ndarray, most: int) -> np.ndarray:
