@@ -18,7 +18,7 @@ from math import e, log
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-TAG = re.compile(r"<!--.*?(?:-->|\Z)|<([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|</([a-zA-Z][^\s>]*)[^>]*>|<[!?][^>]*>|<[/a-zA-Z!?][^>]*\Z", re.S)
+TAG = re.compile(r"<!--.*?(?:-->|\Z)|<([a-zA-Z][^\s/>]*)((?:=\s*\"[^\"]*\"|=\s*'[^']*'|[^>])*+)>|</([a-zA-Z][^\s>]*)[^>]*>|<[!?][^>]*>|<[/a-zA-Z!?][^>]*\Z", re.S)
 ATTRIBUTE = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 #: Elements without an end tag; whose content is no markup; that are no part of an article.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
