@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedforge.session import stored
+from feedforge.session import discard, stored
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -16,13 +16,14 @@ def components(links: DataFrame) -> DataFrame:
     changes.
     """
     both = stored(links.select("a", "b").union(links.select("b", "a")).distinct(), "links")
-    labels = both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("near")).select("node", F.least("node", "near").alias("component"))
-    labels = stored(labels, "labels")
+    labels = stored(both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("near")).select("node", F.least("node", "near").alias("component")), "labels")
     while True:
         near = both.join(labels, both["b"] == labels["node"]).groupBy("a").agg(F.min("component").alias("near"))
         stepped = labels.join(near, labels["node"] == near["a"]).select("node", F.col("component").alias("old"), F.least("component", "near").alias("new"))
         above = labels.select(F.col("node").alias("new"), F.col("component").alias("above"))
         after = stored(stepped.join(above, "new").select("node", F.least("new", "above").alias("component"), (F.least("new", "above") < F.col("old")).alias("moved")), "labels")
-        labels = after.select("node", "component")
+        discard(labels)
+        labels = after
         if after.where("moved").isEmpty():
-            return labels
+            discard(both)
+            return labels.select("node", "component")

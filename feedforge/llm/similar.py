@@ -13,7 +13,9 @@ shingles that fall on it, so that two sets differ at least where their bits do.
 
 Groups of similar documents are never expanded into all their pairs. Within an
 index entry one document is compared with all others; further ones follow only
-while the entry still holds documents of different groups.
+while the entry still holds documents of different groups. The first is the one that
+meets the most others in the whole index: among edited copies that is the
+text they stem from, which is similar to all of them even if they are not to each other.
 """
 
 from __future__ import annotations
@@ -30,10 +32,11 @@ from pyspark.sql import functions as F
 from feedforge.llm import words as W
 from feedforge.llm.components import components
 from feedforge.llm.store import columns_of, join_some, packed
-from feedforge.session import stored
+from feedforge.session import discard, stored
 
-#: Shingles that unrelated texts may have in common (a shared passage); weighs the cost of chance meetings.
-SHARED_SHINGLES = 30
+#: Shingles that unrelated texts may have in common (a shared passage), and the part of all documents that
+#: share one with a given text. They weigh chance meetings against index entries, and decide nothing else.
+SHARED_SHINGLES, SHARING = 30, 0.01
 #: Least number of 64-bit words in a set's parity sketch.
 SKETCH = 4
 
@@ -83,7 +86,7 @@ def size_bands(percent: int, n_docs: int, largest: int = 1 << 40) -> list[Band]:
             # sets of a million shingles and more have room for spare segments in any case
             spare = spare_segments(needed, max(low * percent // 100, 1), deletions) if high < 1 << 20 else needed // 2
             n = needed + spare
-            chance_meetings = n_docs * n * common ** max(high / n - deletions, 1)
+            chance_meetings = SHARING * n_docs * n * common ** max(high / n - deletions, 1)
             choices.append((n + high * deletions + chance_meetings, Band(low, n, deletions, spare)))
         bands.append(min(choices)[1] if apart else Band(low, 0, False, 0))
         low, high = high + 1, (high + 1) * 100 // percent + 1
@@ -243,23 +246,31 @@ def similar_groups(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Data
     sketches = sets.select("doc_id", "n_shingles", "sketch")
     led = stored(sets.drop("sketch").join(leaders, key, "left").select("doc_id", "n_shingles", F.coalesce("leader", "doc_id").alias("leader")), "equal-sets")
     entries = texts.mapInArrow(_index(shingle, size_bands(percent, led.count()), percent), "entry long, doc_id long")
-    links = None
-    for found in _linked(_shared_entries(entries, led), sketches, texts, shingle, percent):
+    index, links = _shared_entries(entries, led), None
+    for found in _linked(index, sketches, texts, shingle, percent):
         links = found
+    discard(index, sets)
     grouped = led if links is None else led.join(links, led["leader"] == links["node"], "left")
     name = F.col("leader") if links is None else F.coalesce("component", "leader")
     return grouped.select("doc_id", "n_shingles", name.alias("component_id"))
 
 
 def _shared_entries(entries: DataFrame, led: DataFrame) -> DataFrame:
-    """(entry, doc, place): the index entries with several different sets, one of those with the same documents."""
+    """(entry, doc, place): the index entries with several different sets, one of those with the same documents.
+
+    Places follow the number of meetings that a document has in all entries, the most first.
+    """
     together = Window.partitionBy("entry")
     met = entries.select("entry", "doc_id", F.min("doc_id").over(together).alias("low"), F.max("doc_id").over(together).alias("high")).where("low < high")
     rows = met.join(led, "doc_id").select("entry", F.col("leader").alias("doc")).distinct()
     members = Window.partitionBy("entry")
     named = rows.select("entry", "doc", F.bit_xor(F.xxhash64("doc")).over(members).alias("members"), F.count(F.lit(1)).over(members).alias("n")).where("n > 1")
-    once = named.groupBy("members", "n", "doc").agg(F.min("entry").alias("entry"))
-    return stored(once.select("entry", "doc", F.row_number().over(Window.partitionBy("members", "n").orderBy("doc")).alias("place")), "index")
+    once = stored(named.groupBy("members", "n", "doc").agg(F.min("entry").alias("entry"), F.count(F.lit(1)).alias("times")), "shared-entries")
+    meetings = once.groupBy("doc").agg(F.sum(F.col("times") * F.col("n")).alias("meetings"))
+    order = Window.partitionBy("members", "n").orderBy(F.col("meetings").desc(), "doc")
+    index = stored(once.join(meetings, "doc").select("entry", "doc", F.row_number().over(order).alias("place")), "index")
+    discard(once)
+    return index
 
 
 def _may_be_similar(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
@@ -293,6 +304,7 @@ def _linked(index: DataFrame, sketches: DataFrame, texts: DataFrame, shingle: in
             one = join_some(keyed, pairs.select(F.col("b").alias("key"), "a"), "inner").selectExpr("a AS key", "key AS b", "text AS text_b")
             both = join_some(keyed, one, "inner", keys=pairs.select(F.col("a").alias("key"))).selectExpr("key AS a", "b", "text AS text_a", "text_b")
             found = stored(both.mapInArrow(_compare(shingle, percent), "a long, b long"), "similar")
+            discard(pairs)
             if not found.isEmpty():
                 links = found if links is None else links.union(found)
                 labels = components(links)
