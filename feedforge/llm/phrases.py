@@ -1,14 +1,15 @@
 """Phrase mining: frequent word sequences whose words keep together, for each language.
 
 Every run of words gets a fingerprint, read off prefix sums of a polynomial over
-the word hashes (Rabin-Karp). Tasks count fingerprints, each with a pointer to a
-text that holds it; the shuffle adds them up. A phrase cannot be more frequent
-than the phrases inside it, so longer ones are counted only where all shorter
-ones may be frequent. The words themselves are read only for frequent phrases,
-from the text pointed at, which must give the same fingerprints again.
-
-What may be frequent tells a bitmap of fixed size. When it fills up, more is
-counted, but nothing is lost.
+the word hashes (Rabin-Karp). Tasks count fingerprints and the shuffle adds them
+up. A phrase cannot be more frequent than the phrases inside it, so longer ones
+are counted only where all shorter ones may be frequent. What may be frequent
+tells a bitmap of fixed size: when it fills up, more is counted, but nothing is lost.
+
+Different runs can share a fingerprint. So one more pass over the texts counts
+whatever may be frequent anew, by two independent fingerprints, each with a
+pointer to a text that holds the run. Words are read only for the frequent
+phrases, from the text pointed at.
 """
 
 from __future__ import annotations
@@ -30,7 +31,6 @@ BREAKS = W.separators((0x0A, 0x0D), *((ord(c), ord(c)) for c in ".,;:!?"))
 GAPS = BREAKS | W.separators((0x20, 0x20), (0x09, 0x09))
 #: Bits of the map of frequent phrases: 8 MB.
 MAP_BITS = 1 << 26
-COUNTS = "phrase long, check long, n long, place long"
 
 
 class Runs(NamedTuple):
@@ -38,23 +38,24 @@ class Runs(NamedTuple):
 
     words: W.Words
     owner: np.ndarray  # text of each word
+    salt: np.ndarray  # of each word: runs are alike only if their salts are
     piece: np.ndarray  # number of the piece that each word stands in
-    sums: np.ndarray
-    check_sums: np.ndarray
+    sums: list[np.ndarray]
     back: np.ndarray
 
     def starts(self, size: int) -> np.ndarray:
         """Words that begin a run of ``size`` words within one piece."""
-        n = len(self.piece) - max(size - 1, 0)
-        return np.flatnonzero(self.piece[: max(n, 0)] == self.piece[max(size - 1, 0) :])
+        further = max(size - 1, 0)
+        return np.flatnonzero(self.piece[: max(len(self.piece) - further, 0)] == self.piece[further:])
 
-    def fingerprints(self, at: np.ndarray, size: int, salt: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Two independent fingerprints of the runs of ``size`` words beginning at ``at``; equal only for equal ``salt``."""
-        apart = W.mixed(salt[self.owner[at]] + np.uint64(size))
-        return tuple(W.mixed((sums[at + size] - sums[at]) * self.back[at] + apart) for sums in (self.sums, self.check_sums))
+    def fingerprints(self, at: np.ndarray, size: int, which: int = 0) -> np.ndarray:
+        """Fingerprints of the runs of ``size`` words beginning at ``at``."""
+        sums = self.sums[which]
+        return W.mixed((sums[at + size] - sums[at]) * self.back[at] + W.mixed(self.salt[at] + np.uint64(size)))
 
 
-def runs(texts: W.Texts) -> Runs:
+def runs(texts: W.Texts, salt: np.ndarray, *codes: np.ndarray) -> Runs:
+    """``salt`` has a number for each text; each table of ``codes`` gives fingerprints of its own."""
     found = W.find_words(texts, GAPS)
     n = len(found.start)
     owner = np.repeat(np.arange(len(found.bounds) - 1), np.diff(found.bounds))
@@ -62,45 +63,75 @@ def runs(texts: W.Texts) -> Runs:
     fresh = np.ones(n, bool)
     fresh[1:] = (breaks[1:] != breaks[:-1]) | (owner[1:] != owner[:-1])
     ahead = W.powers(W.STEP, n)
-    sums = []
-    for codes in (W.FOLDED_CODES, W.CHECK_CODES):
-        total = np.zeros(n + 1, np.uint64)
-        np.cumsum(W.hash_runs(texts.data, found.start, found.end, codes) * ahead, out=total[1:])
-        sums.append(total)
-    return Runs(found, owner, np.cumsum(fresh), *sums, W.powers(pow(W.STEP, -1, 1 << 64), n))
+    sums = [np.append(np.uint64(0), np.cumsum(W.hash_runs(texts.data, found.start, found.end, c) * ahead)) for c in codes]
+    return Runs(found, owner, salt[owner], np.cumsum(fresh), sums, W.powers(pow(W.STEP, -1, 1 << 64), n))
+
+
+def _in_map(phrase: np.ndarray, frequent: np.ndarray) -> np.ndarray:
+    bit = phrase % np.uint64(MAP_BITS)
+    return frequent[(bit >> np.uint64(6)).astype(np.int64)] >> (bit & np.uint64(63)) & np.uint64(1) == 1
+
+
+def _columns(names: list[str], *values: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(v.view(np.int64)) for v in values], names)
 
 
 def _count(sizes: Sequence[int], inner: int, frequent: np.ndarray | None):
-    """Count the runs of the given sizes; with ``frequent``, only those whose inner runs of ``inner`` words are in it."""
+    """Columns text, salt become phrase, n for runs of the given sizes whose inner runs of ``inner`` words may be frequent."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            salts, places = (batch.column(i).to_numpy().view(np.uint64) for i in (1, 2))
+            salts = batch.column(1).to_numpy().view(np.uint64)
             for rows, texts in W.text_parts(batch.column(0), BREAKS):
-                found, salt = runs(texts), salts[rows]
-                may = np.ones(len(found.owner) + 1, bool)
+                found = runs(texts, salts[rows], W.FOLDED_CODES)
                 if frequent is not None:
-                    at = found.starts(inner)
-                    bit = found.fingerprints(at, inner, salt)[0] % np.uint64(MAP_BITS)
-                    may[:] = False
-                    may[at] = frequent[(bit >> np.uint64(6)).astype(np.int64)] >> (bit & np.uint64(63)) & np.uint64(1) == 1
+                    may, at = np.zeros(len(found.owner), bool), found.starts(inner)
+                    may[at] = _in_map(found.fingerprints(at, inner), frequent)
                 for size in sizes:
                     at = found.starts(size)
                     if frequent is not None:
                         for step in range(size - inner + 1):
                             at = at[may[at + step]]
-                    phrase, check = found.fingerprints(at, size, salt)
-                    order = np.argsort(phrase, kind="stable")
-                    phrase, check = phrase[order], check[order]
-                    fresh = np.ones(len(order), bool)
-                    fresh[1:] = (phrase[1:] != phrase[:-1]) | (check[1:] != check[:-1])
-                    first = np.flatnonzero(fresh)
-                    columns = phrase[first], check[first], np.diff(np.append(first, len(order))), places[rows[found.owner[at[order[first]]]]]
-                    yield pa.RecordBatch.from_arrays([pa.array(c.view(np.int64)) for c in columns], ["phrase", "check", "n", "place"])
+                    yield _columns(["phrase", "n"], *np.unique(found.fingerprints(at, size), return_counts=True))
 
     return count
 
 
+def _summed(phrase: np.ndarray, check: np.ndarray, n: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The same columns with one row for each phrase and check: n added up, any place."""
+    order = np.lexsort((check, phrase))
+    phrase, check = phrase[order], check[order]
+    fresh = np.ones(len(order), bool)
+    fresh[1:] = (phrase[1:] != phrase[:-1]) | (check[1:] != check[:-1])
+    first = np.flatnonzero(fresh)
+    return phrase[first], check[first], np.add.reduceat(n[order], first) if len(first) else n, place[order[first]]
+
+
+def _recount(longest: int, frequent: np.ndarray):
+    """Columns text, salt, key become phrase, check, n, place for all runs that may be frequent, once for each batch."""
+
+    def recount(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            salts, keys = (batch.column(i).to_numpy().view(np.uint64) for i in (1, 2))
+            counts = []
+            for rows, texts in W.text_parts(batch.column(0), BREAKS):
+                found = runs(texts, salts[rows], W.FOLDED_CODES, W.CHECK_CODES)
+                for size in range(longest + 1):
+                    at = found.starts(size)
+                    if size > 1:
+                        at = at[may[at] & may[at + 1]]
+                    phrase = found.fingerprints(at, size)
+                    known = _in_map(phrase, frequent)
+                    at, phrase = at[known], phrase[known]
+                    may = np.zeros(len(found.owner), bool)
+                    may[at] = True
+                    counts.append(_summed(phrase, found.fingerprints(at, size, 1), np.ones(len(at), np.int64), keys[rows[found.owner[at]]]))
+            if counts:
+                yield _columns(["phrase", "check", "n", "place"], *_summed(*map(np.concatenate, zip(*counts))))
+
+    return recount
+
+
 def _bitmap(phrases: DataFrame) -> np.ndarray:
     """A map of MAP_BITS bits, set where a phrase's fingerprint falls."""
     bit = F.expr(f"pmod(phrase, {MAP_BITS})")
@@ -111,24 +142,24 @@ def _bitmap(phrases: DataFrame) -> np.ndarray:
 
 
 def _read_phrases(longest: int):
+    """Columns text, salt, wanted (fingerprints), lang become lang, phrase, check, text for each run that is wanted."""
+
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            salts = batch.column(1).to_numpy().view(np.uint64)
-            wanted = [np.array(w, np.int64).view(np.uint64) for w in batch.column(2).to_pylist()]
-            out = []
+            salts, wanted, out = batch.column(1).to_numpy().view(np.uint64), batch.column(2), []
             for rows, texts in W.text_parts(batch.column(0), BREAKS):
-                found, salt = runs(texts), salts[rows]
+                found = runs(texts, salts[rows], W.FOLDED_CODES, W.CHECK_CODES)
                 for size in range(longest + 1):
                     at = found.starts(size)
-                    phrase, check = found.fingerprints(at, size, salt)
+                    phrase, check = found.fingerprints(at, size), found.fingerprints(at, size, 1)
                     bounds = np.searchsorted(found.owner[at], np.arange(len(rows) + 1))
                     for k, row in enumerate(rows):
-                        own = slice(bounds[k], bounds[k + 1])
-                        some, first = np.unique(phrase[own], return_index=True)
-                        for i in first[np.isin(some, wanted[row])] + bounds[k]:
+                        some, first = np.unique(phrase[bounds[k] : bounds[k + 1]], return_index=True)
+                        for i in first[np.isin(some, wanted[int(row)].values.to_numpy().view(np.uint64))] + bounds[k]:
                             low = found.words.start[at[i]]
                             high = found.words.end[at[i] + size - 1] if size else low
-                            out.append((int(row), phrase[i], check[i], b" ".join(texts.data[low:high].tobytes().lower().split()).decode(errors="replace")))
+                            words = texts.data[low:high].tobytes().lower().split()
+                            out.append((int(row), phrase[i], check[i], b" ".join(words).decode(errors="replace")))
             row, phrase, check, text = zip(*out) if out else ((), (), (), ())
             keys = [pa.array(np.array(c, np.uint64).view(np.int64)) for c in (phrase, check)]
             yield pa.RecordBatch.from_arrays([batch.column(3).take(pa.array(row, pa.int64())), *keys, pa.array(text, pa.string())], ["lang", "phrase", "check", "text"])
@@ -146,16 +177,17 @@ def frequent_phrases(docs: DataFrame, least: int = 100, longest: int = 5) -> Dat
     """
     lang = F.coalesce("lang", F.lit("und"))
     texts = docs.where("text IS NOT NULL").select("text", F.xxhash64(lang).alias("salt"), F.xxhash64("doc_id", lang, "text").alias("key"), lang.alias("lang"))
-    tables: list[DataFrame] = []
+    frequent = None
     for inner, sizes in ((0, (0, 1)), (1, (2,)), (2, range(3, longest + 1))):
-        frequent = _bitmap(tables[-1]) if tables else None
-        counts = texts.select("text", "salt", "key").mapInArrow(_count(sizes, inner, frequent), COUNTS)
-        tables.append(stored(counts.groupBy("phrase", "check").agg(F.sum("n").alias("n"), F.min("place").alias("place")).where(F.col("n") >= least), "phrase-counts"))
-    counts = tables[0].union(tables[1]).union(tables[2])
+        counts = texts.select("text", "salt").mapInArrow(_count(sizes, inner, frequent), "phrase long, n long")
+        new = _bitmap(counts.groupBy("phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= least))
+        frequent = new if frequent is None else frequent | new
+    counts = texts.select("text", "salt", "key").mapInArrow(_recount(longest, frequent), "phrase long, check long, n long, place long")
+    counts = stored(counts.groupBy("phrase", "check").agg(F.sum("n").alias("n"), F.min("place").alias("place")).where(F.col("n") >= least), "phrase-counts")
     wanted = stored(counts.groupBy(F.col("place").alias("key")).agg(F.collect_list("phrase").alias("wanted")), "phrase-places")
     read = join_some(texts, wanted, "inner").select("text", "salt", "wanted", "lang").mapInArrow(_read_phrases(longest), "lang string, phrase long, check long, text string")
     found = stored(counts.join(read.distinct(), ["phrase", "check"]).select("lang", "text", "n"), "phrases")
-    discard(*tables, wanted)
+    discard(counts, wanted)
     return found
 
 
