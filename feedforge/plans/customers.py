@@ -88,34 +88,3 @@ def customer_versions(existing: DataFrame, delivered: DataFrame) -> DataFrame:
     versions = events.withColumn("changed", ~values.eqNullSafe(F.lag(values).over(of_key))).where("changed")
     versions = versions.withColumn("valid_to", F.lead("valid_from").over(of_key))
     return versions.select(*DIM_COLUMNS, "valid_from", "valid_to", F.col("valid_to").isNull().alias("is_current"))
-
-
-# Reference SQL (DuckDB) for the conform rules, over the bronze tables.
-_EMAIL = "CASE WHEN regexp_full_match(trim(email, ' '), '[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+\\.[A-Za-z]{2,}') THEN trim(email, ' ') END"
-_FLAG = (
-    "CASE WHEN lower(split_part(trim(is_active, ' '), ' ', 1)) IN ('true','t','yes','y','on','1') THEN true "
-    "WHEN lower(split_part(trim(is_active, ' '), ' ', 1)) IN ('false','f','no','n','off','0') THEN false END"
-)
-
-CONFORM_CUSTOMERS_A_SQL = f"""
-SELECT trim(customer_id, ' ') AS customer_key, trim(first_name, ' ') AS first_name, trim(last_name, ' ') AS last_name,
-       {_EMAIL} AS email, upper(coalesce(nullif(trim(loyalty_tier, ' '), ''), 'STANDARD')) AS customer_segment,
-       {_FLAG} AS is_active, 'CLIENT_A_CSV' AS client_source
-FROM raw_a_customers WHERE trim(customer_id, ' ') <> ''
-"""
-
-CONFORM_CUSTOMERS_C_SQL = f"""
-SELECT trim(customer_id, ' ') AS customer_key, split_part(trim(customer_name, ' '), ' ', 1) AS first_name,
-       split_part(trim(customer_name, ' '), ' ', 2) AS last_name, {_EMAIL} AS email,
-       upper(trim(segment, ' ')) AS customer_segment, {_FLAG} AS is_active, 'CLIENT_C_CSV' AS client_source
-FROM raw_c_customers WHERE trim(customer_id, ' ') <> '' AND customer_name <> 'Unknown User'
-"""
-
-UNION_SOURCES_SQL = f"({CONFORM_CUSTOMERS_A_SQL}) UNION ALL ({CONFORM_CUSTOMERS_C_SQL})"
-
-DIM_CUSTOMERS_SQL = f"""
-SELECT customer_key, first_name, last_name, email, customer_segment, is_active, client_source FROM (
-  SELECT *, row_number() OVER (PARTITION BY customer_key ORDER BY first_name NULLS LAST, last_name NULLS LAST,
-     email NULLS LAST, customer_segment NULLS LAST, is_active NULLS LAST, client_source NULLS LAST) AS rn
-  FROM ({UNION_SOURCES_SQL})) WHERE rn = 1
-"""

@@ -7,7 +7,7 @@ beside the code of their jobs.
 """
 
 from feedforge import jobs
-from feedforge.plans import customers, products, reports
+from feedforge.plans import products, reports
 
 QUERIES: dict[str, str] = {
     "trim_fields": jobs.TRIM_FIELDS_SQL,
@@ -24,11 +24,6 @@ QUERIES: dict[str, str] = {
     "fill_sentinels": jobs.FILL_SENTINELS_SQL,
     "tag_source": jobs.TAG_SOURCE_SQL,
     "dedupe_keep_best": jobs.DEDUPE_KEEP_BEST_SQL,
-    "conform_customers_a": customers.CONFORM_CUSTOMERS_A_SQL,
-    "conform_customers_c": customers.CONFORM_CUSTOMERS_C_SQL,
-    "union_sources": customers.UNION_SOURCES_SQL,
-    "dim_customers": customers.DIM_CUSTOMERS_SQL,
-    "replace_layer_table": customers.DIM_CUSTOMERS_SQL,
     "dim_products": products.DIM_PRODUCTS_SQL,
     "payment_status_reconciliation": reports.PAYMENT_STATUS_RECONCILIATION_SQL,
     "data_quality_scorecard": reports.DATA_QUALITY_SCORECARD_SQL,
