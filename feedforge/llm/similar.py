@@ -8,7 +8,7 @@ segments, or of their segments and all of these with one element taken out.
 Which of the two is used depends on the size band: whole segments make fewer
 index entries, one-deletion neighbourhoods fewer chance meetings, which matter
 for short texts that share a common passage. Documents that meet are compared
-exactly, after a sketch has told most apart: one bit for the parity of the
+exactly, after sketches have told most apart, a short one before a pair is made: one bit for the parity of the
 shingles that fall on it, so that two sets differ at least where their bits do.
 
 Groups of similar documents are never expanded into all their pairs. Within an
@@ -39,6 +39,9 @@ from feedforge.session import discard, stored
 SHARED_SHINGLES, SHARING = 30, 0.01
 #: Least number of 64-bit words in a set's parity sketch.
 SKETCH = 4
+#: 64-bit words of the short sketch by which most pairs are told apart before they are made.
+SHORT = 4
+SHORT_COLUMNS = [f"short_{i}" for i in range(SHORT)]
 
 
 class Band(NamedTuple):
@@ -147,6 +150,14 @@ def parity_sketches(sets: Sets) -> tuple[np.ndarray, np.ndarray]:
     return sketches, begin
 
 
+def short_sketches(sets: Sets) -> np.ndarray:
+    """For each text SHORT 64-bit words like those of ``parity_sketches``, for sets of any size."""
+    bit = W.mixed(sets.item ^ np.uint64(0x2545F4914F6CDD1D))
+    sketches = np.zeros((len(sets.count), SHORT), np.uint64)
+    np.bitwise_xor.at(sketches, (sets.text, ((bit >> np.uint64(6)) % np.uint64(SHORT)).astype(np.int64)), np.uint64(1) << (bit & np.uint64(63)))
+    return sketches
+
+
 def signatures(sets: Sets, bands: list[Band], percent: int) -> tuple[np.ndarray, np.ndarray]:
     """Index entries (text, signature) of the given sets."""
     lows = np.array([b.low for b in bands])
@@ -184,8 +195,9 @@ def _describe(shingle: int):
                 keys = [pa.array(k.view(np.int64)) for k in set_keys(sets)]
                 sketches, begin = parity_sketches(sets)
                 lists = pa.ListArray.from_arrays(begin.astype(np.int32), sketches.view(np.int64))
-                columns = [batch.column(0).slice(first, last - first), pa.array(sets.count), *keys, lists]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "key_a", "key_b", "sketch"])
+                short = [pa.array(c.copy().view(np.int64)) for c in short_sketches(sets).T]
+                columns = [batch.column(0).slice(first, last - first), pa.array(sets.count), *keys, lists, *short]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "key_a", "key_b", "sketch", *SHORT_COLUMNS])
 
     return describe
 
@@ -240,10 +252,11 @@ def similar_groups(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Data
     Texts without words are linked with nothing.
     """
     texts = docs.select("doc_id", "text")
-    sets = stored(texts.mapInArrow(_describe(shingle), "doc_id long, n_shingles long, key_a long, key_b long, sketch array<bigint>"), "shingle-sets")
+    short = ", ".join(f"{c} long" for c in SHORT_COLUMNS)
+    sets = stored(texts.mapInArrow(_describe(shingle), f"doc_id long, n_shingles long, key_a long, key_b long, sketch array<bigint>, {short}"), "shingle-sets")
     key = ["n_shingles", "key_a", "key_b"]
     leaders = sets.where("n_shingles > 0").groupBy(*key).agg(F.min("doc_id").alias("leader"))
-    sketches = sets.select("doc_id", "n_shingles", "sketch")
+    sketches = sets.select("doc_id", "n_shingles", "sketch", *SHORT_COLUMNS)
     led = stored(sets.drop("sketch").join(leaders, key, "left").select("doc_id", "n_shingles", F.coalesce("leader", "doc_id").alias("leader")), "equal-sets")
     entries = texts.mapInArrow(_index(shingle, size_bands(percent, led.count()), percent), "entry long, doc_id long")
     index, links = _shared_entries(entries, led), None
@@ -296,8 +309,11 @@ def _linked(index: DataFrame, sketches: DataFrame, texts: DataFrame, shingle: in
         now = index.withColumn("group", F.col("doc"))
         if labels is not None:
             now = index.join(labels, index["doc"] == labels["node"], "left").select("entry", "doc", "place", F.coalesce("component", "doc").alias("group"))
+        now = now.join(sketches.drop("sketch"), F.col("doc") == F.col("doc_id"))
         first = now.where((F.col("place") > done) & (F.col("place") <= upto)).alias("f")
-        pairs = first.join(now.alias("o"), F.expr("f.entry = o.entry AND f.place < o.place AND f.group <> o.group")).selectExpr("f.doc AS a", "o.doc AS b").distinct()
+        apart = " + ".join(f"bit_count(f.{c} ^ o.{c})" for c in SHORT_COLUMNS)
+        near = f"{100 + percent} * ({apart}) <= {100 - percent} * (f.n_shingles + o.n_shingles)"
+        pairs = first.join(now.alias("o"), F.expr(f"f.entry = o.entry AND f.place < o.place AND f.group <> o.group AND {near}")).selectExpr("f.doc AS a", "o.doc AS b").distinct()
         pairs = stored(_may_be_similar(pairs, sketches, percent), "pairs")
         if not pairs.isEmpty():
             keyed = texts.select(F.col("doc_id").alias("key"), "text")
