@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from feedforge.llm import leaks, mixing, repeats, similar, toxicity
 from feedforge.llm.jobs import TOXICITY_CHAIN
+from feedforge.llm.store import columns_of, packed
 from feedforge.session import stored
 from feedforge.tables import read_table
 
@@ -42,7 +43,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
     key = F.coalesce("doc_id", F.xxhash64("text"))
     mixed = mixing.mix_sources(docs.select(key.alias("doc_id"), "source", mixing.n_words("text").alias("size")))
     taken = mixed.where("copies > 0").groupBy(F.col("doc_id").alias("_taken")).agg(F.max("copies").alias("copies"))
-    return docs.drop("copies").withColumn("_key", key).join(taken, F.col("_key") == F.col("_taken")).drop("_key", "_taken")
+    rows = packed(docs).withColumn("key", F.coalesce("row.doc_id", F.xxhash64("text")))
+    return rows.join(taken, F.col("key") == F.col("_taken")).select(*columns_of(docs.drop("copies")), "copies")
 
 
 STAGES = [
