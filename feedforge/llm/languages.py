@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedforge.llm import words as W
+from feedforge.llm.store import computed, others_of, packed
 
 #: Trigrams are hashed into so many bins.
 BINS = 1 << 16
@@ -131,22 +132,20 @@ def identify(docs: DataFrame, model: Model) -> DataFrame:
 
     The list is empty for NULL, for texts without any letter, and when the model knows no language.
     """
-    rest = [c for c in docs.columns if c not in ("text", "languages")]
-    lettered = F.when(F.col("text").rlike(r"\p{L}"), F.lower("text"))
-
-    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            out: list[list[dict]] = []
-            for _, _, texts in W.text_groups(batch.column(0)):
-                rows: list[list[dict]] = [[] for _ in texts.bounds[1:]]
-                likelihood, bounds = word_likelihoods(texts, model)
-                filled = np.flatnonzero(np.diff(bounds))
-                if len(filled) and model.langs:
-                    for row, shares in zip(filled, language_shares(likelihood, bounds[filled])):
-                        order = np.argsort(-shares, kind="stable")
-                        rows[row] = [{"lang": model.langs[i], "share": float(shares[i])} for i in order if shares[i] > 0]
-                out += rows
-            yield pa.RecordBatch.from_arrays([*batch.columns[1:], pa.array(out, type_)], [*rest, "languages"])
-
     type_ = pa.list_(pa.struct([("lang", pa.string()), ("share", pa.float64())]))
-    return docs.select(lettered.alias("_text"), *rest).mapInArrow(predict, docs.select(*rest, F.array().cast(SHARES).alias("languages")).schema)
+
+    def predict(column: pa.Array) -> list[pa.Array]:
+        out: list[list[dict]] = []
+        for _, _, texts in W.text_groups(column):
+            rows: list[list[dict]] = [[] for _ in texts.bounds[1:]]
+            likelihood, bounds = word_likelihoods(texts, model)
+            filled = np.flatnonzero(np.diff(bounds))
+            if len(filled) and model.langs:
+                for row, shares in zip(filled, language_shares(likelihood, bounds[filled])):
+                    order = np.argsort(-shares, kind="stable")
+                    rows[row] = [{"lang": model.langs[i], "share": float(shares[i])} for i in order if shares[i] > 0]
+            out += rows
+        return [pa.array(out, type_)]
+
+    lettered = packed(docs).withColumn("text", F.when(F.col("text").rlike(r"\p{L}"), F.lower("text")))
+    return computed(lettered, {"languages": SHARES}, lambda: predict).select(*others_of(docs, "languages"), "languages")

@@ -17,7 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedforge.llm import words as W
-from feedforge.llm.store import columns_of, packed
+from feedforge.llm.store import columns_of, computed, others_of, packed
+from feedforge.session import discard, stored
 
 #: Words of a benchmark item in a row that make a match; a shorter item matches as a whole.
 WINDOW = 10
@@ -44,8 +45,8 @@ def suffix_keys(codes: np.ndarray, at: np.ndarray, length: np.ndarray | int, fil
 
 
 def item_blocks(benchmark: DataFrame) -> Iterator[Items]:
-    """The benchmark's suffixes, in blocks of bounded size. Items without an id or words have none."""
-    rows = benchmark.select(F.col("item_id").cast("string"), "text").where("item_id IS NOT NULL AND text IS NOT NULL")
+    """The benchmark's suffixes, in blocks of bounded size. Items without words have none."""
+    rows = benchmark.select(F.col("item_id").cast("string"), "text").where("text IS NOT NULL")
     block, size = [], 0
     for item_id, text in rows.toLocalIterator():
         block.append((item_id, text))
@@ -115,40 +116,45 @@ def find_items(texts: W.Texts, items: Items) -> tuple[W.Words, np.ndarray]:
     return found, np.stack([text[first], item[first], start[first] - base, end[last] - base], 1)
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, keep_text: bool = False) -> DataFrame:
-    """``docs`` with n_words and ``matches``: every run of words covered by windows of one benchmark item.
+def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """``docs`` without the text, with n_words and ``matches``: every run of words covered by windows of one benchmark item.
 
     A match has the item's id, its first word and the word after its last,
     counted from 0 within the text. Words are runs of ASCII letters, digits and
     non-ASCII characters, compared with A-Z in lower case. NULL texts have no
-    words. The text is dropped unless ``keep_text``. All other columns are kept.
+    words. All columns are kept, but those named n_words or matches are replaced.
     """
-    blocks = list(item_blocks(benchmark)) or [_items([("", "")])]
-    rest = [c for c in docs.columns if c not in ("text", "matches", "n_words")]
-    found = docs.select(*rest, "text", F.lit(0).cast("long").alias("n_words"), F.array().cast(MATCHES).alias("matches"))
-    for i, items in enumerate(blocks):
-        last = i == len(blocks) - 1 and not keep_text
-        found = found.mapInArrow(_search(items, drop_text=last), (found.drop("text") if last else found).schema)
-    return found
-
-
-def _search(items: Items, drop_text: bool):
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            counts, matches = [], batch.column("matches").to_pylist()
-            for first, _, texts in W.text_groups(batch.column("text")):
-                found, rows = find_items(texts, items)
-                counts.append(np.diff(found.bounds))
-                for text, item, start, end in rows.tolist():
-                    matches[first + text].append({"item_id": items.ids[item], "start": start, "end": end})
-            columns = dict(zip(batch.schema.names, batch.columns))
-            columns["n_words"] = pa.array(np.concatenate(counts) if counts else [], pa.int64())
-            columns["matches"] = pa.array(matches, batch.schema.field("matches").type)
-            if drop_text:
-                del columns["text"]
-            yield pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
-
-    return search
+    return _searched(packed(docs), benchmark).select(*others_of(docs, "n_words", "matches"), "n_words", "matches")
+
+
+def _searched(rows: DataFrame, benchmark: DataFrame, keep_text: bool = False) -> DataFrame:
+    """Packed rows with n_words and ``matches``. Of a large benchmark one block at a time is in memory; each takes a pass over the texts."""
+    rows = rows.select("text", F.struct("row", F.array().cast(MATCHES).alias("matches")).alias("row"))
+    blocks = item_blocks(benchmark)
+    items, before = next(blocks, None) or _items([("", "")]), None
+    for following in blocks:
+        rows = stored(_search(rows, items, keep_text=True).select("text", F.struct("row", "matches").alias("row")), "leaks")
+        if before is not None:
+            discard(before)
+        items, before = following, rows
+    return _search(rows, items, keep_text)
+
+
+def _search(rows: DataFrame, items: Items, keep_text: bool) -> DataFrame:
+    """Rows of _searched with the matches of some more items."""
+
+    def search(column: pa.Array) -> list[pa.Array]:
+        counts, matches = [np.zeros(0, np.int64)], [[] for _ in column]
+        for first, _, texts in W.text_groups(column):
+            found, hits = find_items(texts, items)
+            counts.append(np.diff(found.bounds))
+            for text, item, start, end in hits.tolist():
+                matches[first + text].append({"item_id": items.ids[item], "start": start, "end": end})
+        return [pa.array(np.concatenate(counts), pa.int64()), pa.array(matches, type_)]
+
+    type_ = pa.list_(pa.struct([("item_id", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
+    found = computed(rows, {"n_words": "long", "found": MATCHES}, lambda: search, keep_text)
+    return found.select(*["text"] * keep_text, "row.row", "n_words", F.concat("row.matches", "found").alias("matches"))
 
 
 def n_hit(matches: str | Column) -> Column:
@@ -168,4 +174,4 @@ def n_hit(matches: str | Column) -> Column:
 
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents without any benchmark match, with all their columns."""
-    return find_leaks(packed(docs), benchmark, keep_text=True).where(F.size("matches") == 0).select(*columns_of(docs))
+    return _searched(packed(docs), benchmark, keep_text=True).where(F.size("matches") == 0).select(*columns_of(docs))

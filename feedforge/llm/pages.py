@@ -12,11 +12,13 @@ from __future__ import annotations
 
 import html
 import re
-from collections.abc import Iterator
 from math import e, log
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from feedforge.llm.store import computed, others_of, packed
 
 TAG = re.compile(r"<!--.*?(?:-->|\Z)|<([a-zA-Z][^\s/>]*)((?:=\s*\"[^\"]*\"|=\s*'[^']*'|[^>])*+)>|</([a-zA-Z][^\s>]*)[^>]*>|<[!?][^>]*>|<[/a-zA-Z!?][^>]*\Z", re.S)
 ATTRIBUTE = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
@@ -238,15 +240,10 @@ def main_text(page: str | None) -> str:
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
-    """``pages`` with html replaced by ``text``, the main text, '' where there is none."""
-    rest = [c for c in pages.columns if c not in ("html", "text")]
-
-    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, len(batch), 256):
-                part = batch.slice(start, 256)
-                texts = pa.array([main_text(x.as_py()) for x in part.column(0)], pa.string())
-                yield pa.RecordBatch.from_arrays([*part.columns[1:], texts], [*rest, "text"])
-
-    schema = pages.select(*rest).schema.add("text", "string")
-    return pages.select("html", *rest).mapInArrow(extract, schema)
+    """``pages`` with html replaced by ``text``, the main text, '' where there is none. All other columns are kept."""
+
+    def extract(column: pa.Array) -> list[pa.Array]:
+        return [pa.array([main_text(page.as_py()) for page in column], pa.string())]
+
+    found = computed(packed(pages, "html"), {"found": "string"}, lambda: extract, most=256)
+    return found.select(*others_of(pages, "text", text="html"), F.col("found").alias("text"))

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedforge.llm.store import others_of, packed
+
 SPACE = r"[\x20\x09-\x0D]+"
 SPACES = " \t\n\x0b\x0c\r"
 SYMBOLS = "#*$%&|<>"
@@ -30,6 +32,9 @@ POLICIES = {
 }
 
 
+MEASURES = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words")
+
+
 def policy_mask(policy: str) -> int:
     return sum(1 << list(RULES).index(rule) for rule in POLICIES[policy])
 
@@ -39,16 +44,17 @@ def measure(docs: DataFrame) -> DataFrame:
 
     n_words, word_chars (code points in words), n_symbols, n_lines (lines with a
     word), n_dup_lines (equal to an earlier one) and n_repeat_words (words inside
-    three-word windows that occur twice or more in the text).
+    three-word windows that occur twice or more in the text). Columns with these
+    names, or named failed_rules, are replaced.
     """
     text = F.coalesce("text", F.lit(""))
-    parts = docs.drop("_words", "_lines", "_windows", "_sorted").select(
-        "*",
+    parts = packed(docs).select(
+        "row",
         F.filter(F.split(text, SPACE), lambda w: w != "").alias("_words"),
         F.filter(F.split(text, "\n"), lambda line: F.translate(line, SPACES, "") != "").alias("_lines"),
         F.length(F.translate(text, SPACES, "")).cast("long").alias("word_chars"),
         (F.length(text) - F.length(F.translate(text, SYMBOLS, ""))).cast("long").alias("n_symbols"),
-    ).drop("text")
+    )
     # (hash, start) of each window, sorted: equal windows stand side by side
     size = F.size("_words")
     windows = parts.select(
@@ -79,7 +85,7 @@ def measure(docs: DataFrame) -> DataFrame:
     # a window adds the words that the one before it did not cover
     gaps = F.zip_with("_at", F.concat(F.array(F.lit(-3)), "_at"), lambda at, before: F.when(at.isNotNull(), F.least(at - before, F.lit(3))))
     return starts.select(
-        *[c for c in docs.columns if c != "text"],
+        *others_of(docs, *MEASURES, "failed_rules"),
         F.size("_words").cast("long").alias("n_words"),
         "word_chars",
         "n_symbols",

@@ -22,8 +22,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedforge.llm import words as W
-from feedforge.llm.store import columns_of, join_some, packed
-from feedforge.session import stored
+from feedforge.llm.store import columns_of, join_groups, join_some, marked_rows, others_of, packed
+from feedforge.session import discard, stored
 
 LENGTH = 200
 ANCHOR = 100
@@ -92,7 +92,7 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for data, bounds, row, offset in pieces(batch.column(1)):
             text, start, count, anchor, run = anchor_runs(data, bounds)
             columns = [ids[row[text]], start + offset[text], count.astype(np.int32), anchor.view(np.int64), run.view(np.int64)]
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["doc_id", "start", "n", "anchor", "run"])
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["key", "start", "n", "anchor", "run"])
 
 
 def run_strings(text: bytes, start: list[int], count: list[int]) -> tuple[np.ndarray, np.ndarray]:
@@ -112,7 +112,9 @@ def _strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for at in range(0, len(runs), 1000):
                 part = runs[at : at + 1000]
                 start, name = run_strings(text, [r["start"] for r in part], [r["n"] for r in part])
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(start), key)), pa.array(start), pa.array(name.view(np.int64))], ["key", "start", "name"])
+                anchor = np.repeat([r["anchor"] for r in part], [r["n"] for r in part])
+                columns = [np.full(len(start), key), start, anchor, name.view(np.int64)]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["key", "start", "anchor", "name"])
 
 
 def whole_characters(text: bytes, start: int, end: int) -> bytes:
@@ -155,38 +157,48 @@ def merged(start: np.ndarray, end: np.ndarray) -> list[tuple[int, int]]:
     return list(zip(start[first].tolist(), upto[np.append(first[1:], len(start)) - 1].tolist()))
 
 
-def remove_repeats(docs: DataFrame, characters: bool = False) -> DataFrame:
+def remove_repeats(docs: DataFrame) -> DataFrame:
     """``docs`` with ``text`` replaced by ``kept``, its bytes without repeated ones, and ``n_spans``, the runs removed.
 
     Every byte covered by a string of 200 bytes that also starts anywhere else in
     the table goes, the first occurrence like the others. Strings never cross
     texts and are judged on the texts as given. NULL is an empty text; a row that
-    stands twice repeats itself. All columns but ``text`` are kept. With
-    ``characters``, what a cut leaves of a character goes too.
+    stands twice repeats itself. All other columns are kept, but those named kept or n_spans are replaced.
     """
-    rest = [c for c in docs.columns if c != "text"]  # rows are told apart by all they hold, so repeated ids do no harm
-    keyed = docs.select(F.xxhash64(*rest, "text").alias("key"), F.coalesce("text", F.lit("")).alias("text"), F.struct(*rest).alias("rest"))
-    runs = keyed.select("key", "text").mapInArrow(_runs, "doc_id long, start long, n int, anchor long, run long").withColumnRenamed("doc_id", "key")
-    by_anchor, by_run = Window.partitionBy("anchor"), Window.partitionBy("anchor", "run")
-    alike = runs.select(
-        "key", "start", "n", "anchor", "run", F.count(F.lit(1)).over(by_run).alias("same"), F.row_number().over(by_run.orderBy("key", "start")).alias("place")
-    )
-    met = alike.select(
-        "key", "start", "n", "same", "place", F.count(F.lit(1)).over(by_anchor).alias("all"), F.min("same").over(by_anchor).alias("least")
-    ).where("all > 1")
+    return _cut_repeats(packed(docs), characters=False).select(*others_of(docs, "kept", "n_spans"), "kept", "n_spans")
+
+
+def _repeated_spans(keyed: DataFrame) -> DataFrame:
+    """(key, spans) of the texts (key, text) that hold repeated strings."""
+    runs = keyed.mapInArrow(_runs, "key long, start long, n int, anchor long, run long")
+    anchors = runs.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    met = stored(marked_rows(runs, anchors, "anchor").where("may_be").drop("may_be"), "runs")
+    one = F.min(F.struct("key", "start", "n")).alias("one")
+    alike = stored(met.groupBy("anchor", "run").agg(F.count(F.lit(1)).alias("same"), one), "alike-runs")
+    around = stored(alike.groupBy("anchor").agg(F.count(F.lit(1)).alias("names"), F.sum("same").alias("all"), F.min("same").alias("least")), "anchors")
     # one run of each name is enough to compare names; if none of an anchor's runs is single, all are repeated anyway
-    found = stored(met.select("key", "start", "n", (F.col("same") > 1).alias("whole"), F.expr("least = 1 AND place = 1").alias("open")).where("whole OR open"), "runs")
-    edges = found.where("open").groupBy("key").agg(F.collect_list(F.struct("start", "n")).alias("runs"))
+    apart = join_groups(alike.select("anchor", "one"), around, ["anchor"], "names").where("all > 1 AND least = 1").select("anchor", "one.*")
+    edges = stored(apart.groupBy("key").agg(F.collect_list(F.struct("start", "n", "anchor")).alias("runs")), "edges")
     texts = keyed.select("key", F.col("text").cast("binary").alias("text"))
-    strings = join_some(texts, edges, "inner").select("key", "text", "runs").mapInArrow(_strings, "key long, start long, name long")
-    twice = strings.distinct().select("key", "start", F.count(F.lit(1)).over(Window.partitionBy("name")).alias("n")).where("n > 1")
-    spans = found.where("whole").select("key", "start", (F.col("start") + F.col("n") - 1 + LENGTH).alias("end")).union(
+    strings = join_some(texts, edges, "inner").select("key", "text", "runs").mapInArrow(_strings, "key long, start long, anchor long, name long")
+    twice = strings.select("key", "start", F.count(F.lit(1)).over(Window.partitionBy("anchor", "name")).alias("n")).where("n > 1")
+    whole = join_groups(met, alike.where("same > 1").select("anchor", "run", "same"), ["anchor", "run"], "same")
+    spans = whole.select("key", "start", (F.col("start") + F.col("n") - 1 + LENGTH).alias("end")).union(
         twice.select("key", "start", (F.col("start") + LENGTH).alias("end"))
     )
-    gone = stored(spans.groupBy("key").agg(F.collect_list(F.struct("start", "end")).alias("spans")), "spans")
-    every = join_some(keyed.withColumn("text", F.col("text").cast("binary")), gone, "left").select("text", "spans", "rest")
-    schema = every.select("rest", F.lit(b"").alias("kept"), F.lit(0).cast("long").alias("n_spans")).schema
-    return every.mapInArrow(_cut(characters), schema).select("rest.*", "kept", "n_spans")
+    found = stored(spans.groupBy("key").agg(F.collect_list(F.struct("start", "end")).alias("spans")), "spans")
+    discard(met, alike, around, edges)
+    return found
+
+
+def _cut_repeats(rows: DataFrame, characters: bool) -> DataFrame:
+    """Packed rows with kept and n_spans instead of the text. With ``characters``, what a cut leaves of a character goes too."""
+    # rows are told apart by all they hold, so repeated ids do no harm
+    keyed = rows.select(F.xxhash64("row", "text").alias("key"), F.coalesce("text", F.lit("")).alias("text"), "row")
+    spans = _repeated_spans(keyed.select("key", "text"))
+    every = join_some(keyed.withColumn("text", F.col("text").cast("binary")), spans, "left").select("text", "spans", "row")
+    schema = every.select("row", F.lit(b"").alias("kept"), F.lit(0).cast("long").alias("n_spans")).schema
+    return every.mapInArrow(_cut(characters), schema)
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:
@@ -195,5 +207,5 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     A cut may fall inside a character; what is left of it goes too. Texts without
     repeats stay as they are, but a NULL text becomes an empty one.
     """
-    left = remove_repeats(packed(docs), characters=True)
+    left = _cut_repeats(packed(docs), characters=True)
     return left.select(F.col("kept").cast("string").alias("text"), "row", "n_spans").where("n_spans = 0 OR trim(BOTH ' \t\n\r' FROM text) <> ''").select(*columns_of(docs))

@@ -8,12 +8,14 @@ side: no merge can cross such a place, so the pieces' counts add up exactly.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedforge.llm.store import computed, others_of, packed
+
 #: Bytes handed to the encoder at once, and the length at which a text is cut.
 BATCH_BYTES = 1 << 20
 PIECE_CHARS = 1 << 16
@@ -70,7 +72,7 @@ def count_tokens(texts: list[str], loaded: tuple, limit: int = PIECE_CHARS) -> l
     return counts
 
 
-def with_token_counts(docs: DataFrame, text: str | Column, model_file: str, into: str = "n_tokens") -> DataFrame:
+def with_token_counts(docs: DataFrame, text: str, model_file: str, into: str = "n_tokens") -> DataFrame:
     """``docs`` without the text, plus the number of tokens of ``text``; NULL and '' have none.
 
     ``model_file`` is a SentencePiece model readable where the job is built; its
@@ -79,14 +81,9 @@ def with_token_counts(docs: DataFrame, text: str | Column, model_file: str, into
     """
     with open(model_file, "rb") as f:
         model = f.read()
-    rest = [c for c in docs.columns if c not in (text, into)]
-    source = docs.select(F.coalesce(F.col(text) if isinstance(text, str) else text, F.lit("")).alias("_text"), *rest)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def start() -> Callable[[pa.Array], list[pa.Array]]:
         loaded = load_encoder(model)
-        for batch in batches:
-            lengths = count_tokens(batch.column(0).to_pylist(), loaded)
-            yield pa.RecordBatch.from_arrays([*batch.columns[1:], pa.array(lengths, pa.int64())], [*batch.schema.names[1:], into])
+        return lambda texts: [pa.array(count_tokens([x or "" for x in texts.to_pylist()], loaded), pa.int64())]
 
-    schema = source.drop("_text").withColumn(into, F.lit(0).cast("long")).schema
-    return source.mapInArrow(count, schema)
+    return computed(packed(docs, text), {"_n": "long"}, start).select(*others_of(docs, into, text=text), F.col("_n").alias(into))

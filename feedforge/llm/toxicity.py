@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedforge.llm import words as W
-from feedforge.llm.store import columns_of, packed
+from feedforge.llm.store import columns_of, computed, others_of, packed
 
 #: At most so many labelled documents are learned from, chosen by a hash of their id.
 MOST_LABELLED = 12_000
@@ -136,7 +136,8 @@ def train(docs: DataFrame, labels: DataFrame, categories: list[str]) -> Chain:
     bounded. Rows with a NULL among their labels are left out. Without any
     labelled document nothing counts as toxic.
     """
-    known = labels.select("doc_id", *categories).dropna().dropDuplicates(["doc_id"])
+    decided = F.max(F.struct(*categories[::-1])).alias("label")  # of conflicting labels the highest counts
+    known = labels.select("doc_id", *categories).dropna().groupBy("doc_id").agg(decided).select("doc_id", *[f"label.{c}" for c in categories])
     chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(MOST_LABELLED)
     rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("doc_id", "text", *categories)
 
@@ -155,31 +156,34 @@ def train(docs: DataFrame, labels: DataFrame, categories: list[str]) -> Chain:
     return fit_chain(bags, {c: (sample[c].to_numpy() > 0).astype(float) for c in categories}, np.arange(len(each)) % FOLDS)
 
 
-def score(docs: DataFrame, chain: Chain, keep_text: bool = False) -> DataFrame:
-    """``docs`` with one probability per category (p_<category>) and ``rejected``, decided by the last.
+def _scored(rows: DataFrame, chain: Chain, keep_text: bool = False) -> DataFrame:
+    """Packed rows with the probabilities p_0, p_1, ... of the chain's categories and ``rejected``."""
 
-    A NULL or empty text has no words and gets the base rates. The text is dropped unless ``keep_text``.
-    """
-    added = [f"p_{link.category}" for link in chain.links]
-    rest = [c for c in docs.columns if c not in (*added, "rejected", "text")] + ["text"] * keep_text
+    def predict(column: pa.Array) -> list[pa.Array]:
+        parts = [np.zeros((0, len(chain.links)))]
+        for _, _, texts in W.text_groups(column):
+            bags = word_bags(texts)
+            earlier = np.zeros((bags.n, 0))
+            for link in chain.links:
+                earlier = np.column_stack([earlier, odds(apply_link(link, bags, earlier))])
+            parts.append(chance(earlier))
+        p = np.concatenate(parts)
+        return [*(pa.array(p[:, i]) for i in range(len(chain.links))), pa.array(p[:, -1] >= chain.threshold)]
 
-    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            parts = []
-            for _, _, texts in W.text_groups(batch.column(0)):
-                bags = word_bags(texts)
-                earlier = np.zeros((bags.n, 0))
-                for link in chain.links:
-                    earlier = np.column_stack([earlier, odds(apply_link(link, bags, earlier))])
-                parts.append(chance(earlier))
-            p = np.concatenate(parts) if parts else np.zeros((0, len(added)))
-            columns = [pa.array(p[:, i]) for i in range(len(added))]
-            yield pa.RecordBatch.from_arrays([*batch.columns[1:], *columns, pa.array(p[:, -1] >= chain.threshold)], [*rest, *added, "rejected"])
+    results = {f"p_{i}": "double" for i in range(len(chain.links))} | {"rejected": "boolean"}
+    return computed(rows, results, lambda: predict, keep_text)
 
-    schema = docs.select(*rest, *[F.lit(0.0).alias(a) for a in added], F.lit(True).alias("rejected")).schema
-    return docs.select(F.col("text").alias("_text"), *rest).mapInArrow(predict, schema)
+
+def score(docs: DataFrame, chain: Chain) -> DataFrame:
+    """``docs`` without the text, with one probability per category (p_<category>) and ``rejected``, decided by the last.
+
+    A NULL or empty text has no words and gets the base rates. Columns named like one of these are replaced.
+    """
+    names = [f"p_{link.category}" for link in chain.links]
+    chances = [F.col(f"p_{i}").alias(name) for i, name in enumerate(names)]
+    return _scored(packed(docs), chain).select(*others_of(docs, *names, "rejected"), *chances, "rejected")
 
 
 def remove_toxic(docs: DataFrame, chain: Chain) -> DataFrame:
     """The documents that the chain does not reject, with all their columns."""
-    return score(packed(docs), chain, keep_text=True).where("NOT rejected").select(*columns_of(docs))
+    return _scored(packed(docs), chain, keep_text=True).where("NOT rejected").select(*columns_of(docs))

@@ -249,6 +249,61 @@ def test_models_without_labels(spark, docs):
     assert toxicity.remove_toxic(docs, toxicity.train(docs, labels, ["toxic"])).count() == docs.count()
 
 
+def test_clashing_columns_and_empty_tables(spark):
+    """Columns that share a name with a result give way to it; all others, dotted names too, come back as they were."""
+    results = "n_tokens kept n_spans n_words word_chars n_symbols failed_rules matches languages p_toxic rejected _words _text _key key row start anchor may_be found spans n".split()
+    names = [*results, "a.b", "c`d", "N_Lines"]
+    clashing = [F.lit(f"was {name}").alias(name) for name in names]
+    text = prose(1, 80)
+    docs = spark.createDataFrame([(1, text, "en"), (2, text + " end", "en"), (3, None, None), (4, "", "en")], "doc_id long, text string, lang string").select("*", *clashing)
+    items = spark.createDataFrame([("x", prose(1, 15))], "item_id string, text string")
+    labels = spark.createDataFrame([(1, 1), (1, 0), (2, 0)], "doc_id long, toxic int")
+    chain, model = toxicity.train(docs, labels, ["toxic"]), languages.train(docs)
+    model_file = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    operations = {
+        ("n_tokens",): lambda d: tokens.with_token_counts(d, "text", model_file),
+        ("kept", "n_spans"): repeats.remove_repeats,
+        ("matches", "n_words"): lambda d: leaks.find_leaks(d, items),
+        ("languages",): lambda d: languages.identify(d, model),
+        ("p_toxic", "rejected"): lambda d: toxicity.score(d, chain),
+        (*quality.MEASURES, "failed_rules"): quality.rule_ledger,
+        ("text",): lambda d: pages.extract_text(d.withColumnRenamed("text", "html")),
+    }
+    for added, operation in operations.items():
+        out = operation(docs)
+        lower = {name.lower() for name in added}
+        assert sorted(c.lower() for c in out.columns) == sorted({"doc_id", "lang", *(n.lower() for n in names)} - {"text"} | lower)
+        for row in out.collect():
+            assert all(row[name] == f"was {name}" for name in names if name.lower() not in lower)
+        assert operation(docs.limit(0)).isEmpty()
+    for stage in (similar.one_of_each, repeats.without_repeats, lambda d: leaks.remove_contaminated(d, items), lambda d: toxicity.remove_toxic(d, chain)):
+        assert stage(docs).columns == docs.columns and stage(docs.limit(0)).isEmpty()
+    mixed = corpus_pipeline.mix_sources(spark, docs.withColumn("source", F.lit("s")), "")
+    assert mixed.columns == [*docs.columns, "source", "copies"] and {r._key for r in mixed.collect()} == {"was _key"}
+
+
+def test_large_benchmarks_are_searched_in_blocks(spark, docs, monkeypatch):
+    items = spark.createDataFrame([(i, prose(2, 300)[20 * i : 20 * i + 200]) for i in range(12)] + [(None, "one")], "item_id long, text string")
+
+    def found() -> dict:
+        return {r.doc_id: (r.n_words, sorted(r.matches, key=str)) for r in leaks.find_leaks(docs, items).collect()}
+
+    whole = found()
+    monkeypatch.setattr(leaks, "BLOCK_BYTES", 500)
+    assert found() == whole and len(whole[4][1]) >= 12 and [m.item_id for m in whole[9][1]] == [None]
+
+
+def test_one_passage_in_many_surroundings(spark):
+    """A passage that a third of all texts share, each time between other words."""
+    shared = prose(1, 60)
+    texts = [prose(100 + i, 40) + shared * (i % 3 == 0) + prose(1000 + i, 40) for i in range(240)]
+    seen = Counter(text[k : k + 200] for text in texts for k in range(len(text) - 199))
+    left = {r.doc_id: r.kept.decode() for r in repeats.remove_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    for i, text in enumerate(texts):
+        gone = {at for k in range(len(text) - 199) if seen[text[k : k + 200]] > 1 for at in range(k, k + 200)}
+        assert left[i] == "".join(c for k, c in enumerate(text) if k not in gone)
+
+
 def test_empty_table(docs):
     empty = docs.limit(0)
     assert similar.one_of_each(empty).isEmpty() and repeats.without_repeats(empty).isEmpty() and quality.rule_ledger(empty).isEmpty()
