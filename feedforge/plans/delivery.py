@@ -2,8 +2,8 @@
 
 Layers live under a warehouse folder: ``bronze/`` and ``silver/``. A full run
 replaces every table, so a rerun on the same files leaves the same contents.
-``fact_transactions`` alone appends to the bronze document tables and reads back
-only its own rows (by load time).
+``fact_transactions`` alone adds to the bronze document tables, each run a partition
+of its own, and reads back only that.
 """
 
 from __future__ import annotations

@@ -12,6 +12,7 @@ from zoneinfo import ZoneInfo
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from feedforge import schemas as S
 from feedforge.functions import json as J
@@ -261,26 +262,31 @@ def land_json(spark: SparkSession, root: str, ingested_at: Column | None = None)
     return land_json_documents(files.read_documents(spark, root, [S.JSON_FOLDER]), ingested_at)
 
 
+def _add_load(docs: DataFrame, path: str, schema: T.StructType, stamp: dt.datetime, replace: bool) -> DataFrame:
+    """Add ``docs`` to a bronze document table as a partition of their own (``load``), and return them as stored.
+
+    Earlier loads are neither listed nor read, so a load costs the same however many there are.
+    """
+    rows = layers.conform(docs, schema)
+    if replace:
+        layers.replace_table(rows.withColumn("load", F.lit("")).limit(0), path, partition_by=["load"])
+    folder = f"{path}/load={stamp:%Y%m%dT%H%M%S%f}"
+    rows.write.parquet(folder)
+    return docs.sparkSession.read.schema(schema).parquet(folder)
+
+
 def bronze_xml(spark: SparkSession, root: str, bronze_layer: str, replace: bool = False) -> DataFrame:
-    """Append this delivery's XML documents to the bronze XML table (emptied first if ``replace``) and return them."""
-    path = layers.table_path(bronze_layer, "raw_xml_docs")
+    """Add this delivery's XML documents to the bronze XML table (emptied first if ``replace``) and return them."""
     stamp = load_time_now(spark)
     landed = land_xml(spark, root, layers.ntz_literal(stamp))
-    if replace or not layers.table_exists(spark, path):
-        layers.create_empty_table(spark, path, S.DOCUMENT_SCHEMA)
-    layers.append_table(spark, landed, path)
-    return layers.read_table(spark, path).where(F.col("ingested_at") == layers.ntz_literal(stamp))
+    return _add_load(landed, layers.table_path(bronze_layer, "raw_xml_docs"), S.DOCUMENT_SCHEMA, stamp, replace)
 
 
 def bronze_json(spark: SparkSession, root: str, bronze_layer: str, replace: bool = False) -> DataFrame:
-    """Append this delivery's JSON documents, failed ones included, to the bronze JSON table (emptied first if ``replace``)."""
-    path = layers.table_path(bronze_layer, "raw_json_docs")
+    """Add this delivery's JSON documents, failed ones included, to the bronze JSON table (emptied first if ``replace``)."""
     stamp = load_time_now(spark)
     landed = land_json(spark, root, layers.ntz_literal(stamp))
-    if replace or not layers.table_exists(spark, path):
-        layers.create_empty_table(spark, path, JSON_DOCUMENT_SCHEMA)
-    layers.append_table(spark, landed, path)
-    out = layers.read_table(spark, path).where(F.col("ingested_at") == layers.ntz_literal(stamp))
+    out = _add_load(landed, layers.table_path(bronze_layer, "raw_json_docs"), JSON_DOCUMENT_SCHEMA, stamp, replace)
     return out.select("raw_data", "parsed", "file_name", "ingested_at")
 
 

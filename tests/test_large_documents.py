@@ -103,6 +103,25 @@ def test_strict_and_tolerant_csv_loads(spark, scratch):
     assert [r.fields for r in tolerant] == [LINES[0][2], LINES[1][2], ["O3", "C1", "2025-01-02", "NEW", None], ["O4", "C1", "2025-01-02", "NEW", "web"]]
 
 
+def test_each_load_reads_back_only_its_own_documents(spark, scratch):
+    """Loads of bronze documents lie in partitions of their own, also one without any file, until the table is replaced."""
+    _write(scratch, "one/client_a/xml/a.xml", b"<a/>")
+    _write(scratch, "two/client_a/xml/b.xml", b"<b/>")
+    _write(scratch, "two/client_c/json/c.json", b"[1]")
+    _write(scratch, "none/other.txt", b"-")
+    bronze = f"{scratch}/bronze"
+    loads = [landing.bronze_xml(spark, f"{scratch}/{name}", bronze) for name in ("one", "none", "two")]
+    assert [[r.raw_data for r in load.collect()] for load in loads] == [["<a/>"], [], ["<b/>"]]
+    assert all(len({os.path.dirname(f) for f in load.inputFiles()}) == 1 for load in loads)
+    table = layers.read_table(spark, f"{bronze}/raw_xml_docs")
+    assert sorted((r.raw_data, r.file_name) for r in table.collect()) == [("<a/>", "client_a/xml/a.xml"), ("<b/>", "client_a/xml/b.xml")]
+    for _ in range(2):
+        assert [r.parsed for r in landing.bronze_json(spark, f"{scratch}/two", bronze, replace=True).collect()] == [True]
+    assert layers.read_table(spark, f"{bronze}/raw_json_docs").count() == 1
+    landing.bronze_xml(spark, f"{scratch}/two", bronze, replace=True)
+    assert [r.raw_data for r in layers.read_table(spark, f"{bronze}/raw_xml_docs").collect()] == ["<b/>"]
+
+
 def test_compaction_keeps_every_row(spark, scratch):
     draw = random.Random(1)
     rows = [(draw.choice(["A", "B", None]), draw.randrange(5), None if draw.random() < 0.2 else "x") for _ in range(400)]
