@@ -19,7 +19,7 @@ from feedforge.operators.dedupe import keep_best
 from feedforge.plans import analytics as AN
 from feedforge.plans import customers as CU
 from feedforge.plans import facts as FA
-from feedforge.plans import layers
+from feedforge.plans import layers, orders
 from feedforge.plans import products as PR
 from feedforge.plans import reports as RP
 from feedforge.plans import sales
@@ -437,3 +437,27 @@ def monthly_sales_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
 def customer_retention_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many customers first seen in a month order again in each later month, per client."""
     return sales.retention_cohorts(facts(spark, tables_dir))
+
+
+def _silver_table(spark: SparkSession, rows: DataFrame, name: str, silver_layer: str | None) -> DataFrame:
+    """Write ``rows`` as a silver table, replacing its previous contents."""
+    path = layers.table_path(silver_layer or layers.create_layer(spark, fresh_folder(spark, "warehouse"), "silver"), name)
+    layers.replace_table(rows, path)
+    return layers.read_table(spark, path)
+
+
+def fact_orders(spark: SparkSession, tables_dir: str, silver_layer: str | None = None) -> DataFrame:
+    """Build the order table of both clients, one row per order, and write it to the silver layer."""
+    rows = orders.fact_orders(read_table(spark, tables_dir, "raw_a_orders"), read_table(spark, tables_dir, "raw_c_orders"))
+    return _silver_table(spark, rows, "fact_orders", silver_layer)
+
+
+def fact_payments(spark: SparkSession, tables_dir: str, silver_layer: str | None = None) -> DataFrame:
+    """Build client C's payment table, one row per payment, and write it to the silver layer."""
+    return _silver_table(spark, orders.fact_payments(read_table(spark, tables_dir, "raw_c_payments")), "fact_payments", silver_layer)
+
+
+def golden_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One master record per person across both clients, with the purchases of all the person's customer ids."""
+    a, c = (read_table(spark, tables_dir, f"raw_{client}_customers") for client in "ac")
+    return CU.golden_customers(a, c, AN.customer_identity_clusters(a, c), customer_purchase_summary(spark, tables_dir))

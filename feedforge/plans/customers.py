@@ -88,3 +88,36 @@ def customer_versions(existing: DataFrame, delivered: DataFrame) -> DataFrame:
     versions = events.withColumn("changed", ~values.eqNullSafe(F.lag(values).over(of_key))).where("changed")
     versions = versions.withColumn("valid_to", F.lead("valid_from").over(of_key))
     return versions.select(*DIM_COLUMNS, "valid_from", "valid_to", F.col("valid_to").isNull().alias("is_current"))
+
+
+def golden_customers(raw_a: DataFrame, raw_c: DataFrame, clusters: DataFrame, purchases: DataFrame) -> DataFrame:
+    """One row per person: the best known details over all of the person's customer ids, and the purchases of all of them.
+
+    ``clusters`` assigns each customer_id to a cluster_id, the person; ``purchases`` has transactions, spend and
+    last_order_date per customer_key. A name or email is the most frequent non-empty value of all conformed
+    rows, the first in order among equally frequent ones. Values are counted per customer before they meet
+    the clusters, so repeated rows don't move.
+    """
+    raw_ids = [raw.where(C.has_key("customer_id")).select(C.trim_spaces("customer_id").alias("customer_id"), F.lit(source).alias("source")) for raw, source in ((raw_a, "a"), (raw_c, "c"))]
+    seen = raw_ids[0].union(raw_ids[1]).groupBy("customer_id").agg(*(F.max((F.col("source") == s).cast("long")).alias(f"in_{s}") for s in "ac"))
+    rows = union_customers(raw_a, raw_c)
+    active = rows.groupBy(F.col("customer_key").alias("customer_id")).agg(F.max("is_active").alias("is_active"))
+    bought = purchases.groupBy(F.col("customer_key").alias("customer_id")).agg(
+        F.sum("transactions").alias("transactions"), F.sum("spend").alias("spend"), F.max("last_order_date").alias("last_order_date")
+    )
+    people = clusters.select("customer_id", F.col("cluster_id").alias("person_id"))
+    totals = people.join(seen, "customer_id").join(active, "customer_id", "left").join(bought, "customer_id", "left").groupBy("person_id").agg(
+        F.sum("in_a").alias("ids_a"),
+        F.sum("in_c").alias("ids_c"),
+        F.max("is_active").alias("is_active"),
+        F.coalesce(F.sum("transactions"), F.lit(0)).cast("bigint").alias("transactions"),
+        F.sum("spend").cast("decimal(38,2)").alias("spend"),
+        F.max("last_order_date").alias("last_order_date"),
+    )
+    fields = ["first_name", "last_name", "email"]
+    values = rows.select(F.col("customer_key").alias("customer_id"), *fields).unpivot("customer_id", fields, "field", "value").where("value <> ''")
+    counts = values.groupBy("customer_id", "field", "value").agg(F.count(F.lit(1)).alias("n")).join(people, "customer_id")
+    counts = counts.groupBy("person_id", "field", "value").agg(F.sum("n").alias("n"))
+    order = F.struct(-F.col("n"), "value")
+    details = counts.groupBy("person_id").agg(*(F.min_by("value", F.when(F.col("field") == f, order)).alias(f) for f in fields))
+    return totals.join(details, "person_id", "left").select("person_id", "ids_a", "ids_c", *fields, "is_active", "transactions", "spend", "last_order_date")
