@@ -118,15 +118,18 @@ def read_document_parts(spark: SparkSession, root: str, folders=None, end: str =
 
     split = ["file_path", "block_start"]
     of_file = Window.partitionBy("file_path").orderBy("block_start")
-    earlier, later = of_file.rowsBetween(Window.unboundedPreceding, -1), of_file.rowsBetween(1, Window.unboundedFollowing)
-    marks = chunks.groupBy(*split).agg(F.max_by("open", F.when(F.col("open").isNotNull(), F.col("row_id"))).alias("left_open"), F.max("closed").alias("any_closed"))
-    marks = marks.select(*split, F.last("left_open", True).over(earlier).alias("open_before"), F.max("any_closed").over(later).alias("closed_later"))
+    earlier = of_file.rowsBetween(Window.unboundedPreceding, -1)
+    marks = chunks.groupBy(*split).agg(F.max_by("open", F.when(F.col("open").isNotNull(), F.col("row_id"))).alias("left_open"), F.max(F.when(F.col("closed"), F.col("row_id"))).alias("last_closed"))
+    last_split = F.max(F.when(F.col("last_closed").isNotNull(), F.col("block_start"))).over(Window.partitionBy("file_path"))
+    marks = marks.select(*split, F.last("left_open", True).over(earlier).alias("open_before"), "last_closed", (F.col("block_start") < last_split).alias("closed_later"))
 
     of_split = Window.partitionBy(*split).orderBy("row_id")
-    upto, after = of_split.rowsBetween(Window.unboundedPreceding, 0), of_split.rowsBetween(1, Window.unboundedFollowing)
-    # a comment that is never closed is text
-    in_comment = F.coalesce(F.last("open", True).over(upto), "open_before", F.lit(False)) & (F.coalesce(F.max("closed").over(after), F.lit(False)) | F.coalesce("closed_later", F.lit(False)))
-    chunks = chunks.join(marks, split).withColumn("ends", F.when(in_comment, 0).otherwise(1)).drop("closed", "open", "open_before", "closed_later")
+    upto = of_split.rowsBetween(Window.unboundedPreceding, 0)
+    # A comment that is never closed is text. Whether a mark follows is told by the place of the last one:
+    # a window over all later rows would go through them again for each row.
+    closed_after = F.coalesce(F.col("row_id") < F.col("last_closed"), F.lit(False)) | F.coalesce("closed_later", F.lit(False))
+    in_comment = F.coalesce(F.last("open", True).over(upto), "open_before", F.lit(False)) & closed_after
+    chunks = chunks.join(marks, split).withColumn("ends", F.when(in_comment, 0).otherwise(1)).drop("closed", "open", "open_before", "last_closed", "closed_later")
     chunks = stored(chunks, "document-chunks")
     discard(read)
 

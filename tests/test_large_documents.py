@@ -10,6 +10,7 @@ import pytest
 
 from feedforge.functions import xml as X
 from feedforge.plans import facts, landing, layers
+from feedforge.session import stored
 from feedforge.sources import files
 
 NAMES = ["a b/my file", "100% +1/x%20y", "übersicht/#1?"]
@@ -50,6 +51,22 @@ DOCUMENTS = {
 }
 
 
+def test_no_record_looks_at_all_later_ones(spark, scratch, monkeypatch, capsys):
+    """A window over all rows after each one takes time with the square of a part's records."""
+    _write(scratch, "a.xml", DOCUMENTS["comments"].encode())
+    plans = []
+
+    def explained(table, label):
+        table.explain()
+        plans.append(capsys.readouterr().out.lower())
+        return stored(table, label)
+
+    monkeypatch.setattr(files, "stored", explained)
+    assert files.read_document_parts(spark, scratch).count() == 40
+    assert any("rowframe" in plan for plan in plans)
+    assert not any("rowframe, 1, unboundedfollowing" in plan for plan in plans)
+
+
 @pytest.mark.parametrize("split", ["100", "1000", "1g"])
 def test_parts_of_a_document_give_its_text_and_records(spark, scratch, split):
     for name, text in DOCUMENTS.items():
