@@ -6,15 +6,15 @@ up. A phrase cannot be more frequent than the phrases inside it, so longer ones
 are counted only where all shorter ones may be frequent. What may be frequent
 tells a bitmap of fixed size: when it fills up, more is counted, but nothing is lost.
 
-Different runs can share a fingerprint. So one more pass over the texts counts
-whatever may be frequent anew, by two independent fingerprints, each with a
-pointer to a text that holds the run. Words are read only for the frequent
-phrases, from the text pointed at.
+Different runs can share a fingerprint. So runs are counted by two independent
+ones, together with a pointer to a text that holds the run. Words are read only
+for the frequent phrases, from the text pointed at.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -77,13 +77,16 @@ def _columns(names: list[str], *values: np.ndarray) -> pa.RecordBatch:
 
 
 def _count(sizes: Sequence[int], inner: int, frequent: np.ndarray | None):
-    """Columns text, salt become phrase, n for runs of the given sizes whose inner runs of ``inner`` words may be frequent."""
+    """Columns text, salt, key become phrase, check, n, place for runs of the given sizes whose inner runs of ``inner`` words may be frequent.
+
+    A phrase may come in several rows, each with the key of some text that holds it.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            salts = batch.column(1).to_numpy().view(np.uint64)
+            salts, keys = (batch.column(i).to_numpy().view(np.uint64) for i in (1, 2))
             for rows, texts in W.text_parts(batch.column(0), BREAKS):
-                found = runs(texts, salts[rows], W.FOLDED_CODES)
+                found = runs(texts, salts[rows], W.FOLDED_CODES, W.CHECK_CODES)
                 if frequent is not None:
                     may, at = np.zeros(len(found.owner), bool), found.starts(inner)
                     may[at] = _in_map(found.fingerprints(at, inner), frequent)
@@ -92,44 +95,17 @@ def _count(sizes: Sequence[int], inner: int, frequent: np.ndarray | None):
                     if frequent is not None:
                         for step in range(size - inner + 1):
                             at = at[may[at + step]]
-                    yield _columns(["phrase", "n"], *np.unique(found.fingerprints(at, size), return_counts=True))
-
-    return count
-
-
-def _summed(phrase: np.ndarray, check: np.ndarray, n: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The same columns with one row for each phrase and check: n added up, any place."""
-    order = np.lexsort((check, phrase))
-    phrase, check = phrase[order], check[order]
-    fresh = np.ones(len(order), bool)
-    fresh[1:] = (phrase[1:] != phrase[:-1]) | (check[1:] != check[:-1])
-    first = np.flatnonzero(fresh)
-    return phrase[first], check[first], np.add.reduceat(n[order], first) if len(first) else n, place[order[first]]
-
-
-def _recount(longest: int, frequent: np.ndarray):
-    """Columns text, salt, key become phrase, check, n, place for all runs that may be frequent, once for each batch."""
-
-    def recount(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            salts, keys = (batch.column(i).to_numpy().view(np.uint64) for i in (1, 2))
-            counts = []
-            for rows, texts in W.text_parts(batch.column(0), BREAKS):
-                found = runs(texts, salts[rows], W.FOLDED_CODES, W.CHECK_CODES)
-                for size in range(longest + 1):
-                    at = found.starts(size)
-                    if size > 1:
-                        at = at[may[at] & may[at + 1]]
                     phrase = found.fingerprints(at, size)
-                    known = _in_map(phrase, frequent)
-                    at, phrase = at[known], phrase[known]
-                    may = np.zeros(len(found.owner), bool)
-                    may[at] = True
-                    counts.append(_summed(phrase, found.fingerprints(at, size, 1), np.ones(len(at), np.int64), keys[rows[found.owner[at]]]))
-            if counts:
-                yield _columns(["phrase", "check", "n", "place"], *_summed(*map(np.concatenate, zip(*counts))))
+                    order = np.argsort(phrase)
+                    at, phrase = at[order], phrase[order]
+                    check = found.fingerprints(at, size, 1)
+                    fresh = np.ones(len(at), bool)
+                    fresh[1:] = (phrase[1:] != phrase[:-1]) | (check[1:] != check[:-1])
+                    first = np.flatnonzero(fresh)
+                    n = np.diff(np.append(first, len(at)))
+                    yield _columns(["phrase", "check", "n", "place"], phrase[first], check[first], n, keys[rows[found.owner[at[first]]]])
 
-    return recount
+    return count
 
 
 def _bitmap(phrases: DataFrame) -> np.ndarray:
@@ -176,18 +152,20 @@ def frequent_phrases(docs: DataFrame, least: int = 100, longest: int = 5) -> Dat
     stands once at every word: its n is the number of words.
     """
     lang = F.coalesce("lang", F.lit("und"))
-    texts = docs.where("text IS NOT NULL").select("text", F.xxhash64(lang).alias("salt"), F.xxhash64("doc_id", lang, "text").alias("key"), lang.alias("lang"))
-    frequent = None
+    # keys go with every count, so they are short: where texts share one, all of them are read
+    key = F.xxhash64("doc_id", lang, "text").bitwiseAND(F.lit(0xFFFFFFFF))
+    texts = docs.where("text IS NOT NULL").select("text", F.xxhash64(lang).alias("salt"), key.alias("key"), lang.alias("lang"))
+    parts = []
     for inner, sizes in ((0, (0, 1)), (1, (2,)), (2, range(3, longest + 1))):
-        counts = texts.select("text", "salt").mapInArrow(_count(sizes, inner, frequent), "phrase long, n long")
-        new = _bitmap(counts.groupBy("phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= least))
-        frequent = new if frequent is None else frequent | new
-    counts = texts.select("text", "salt", "key").mapInArrow(_recount(longest, frequent), "phrase long, check long, n long, place long")
-    counts = stored(counts.groupBy("phrase", "check").agg(F.sum("n").alias("n"), F.min("place").alias("place")).where(F.col("n") >= least), "phrase-counts")
+        count = _count([size for size in sizes if size <= longest], inner, _bitmap(parts[-1]) if parts else None)
+        counts = texts.select("text", "salt", "key").mapInArrow(count, "phrase long, check long, n long, place long")
+        counts = counts.groupBy("phrase", "check").agg(F.sum("n").alias("n"), F.min("place").alias("place"))
+        parts.append(stored(counts.where(F.col("n") >= least), "phrase-counts"))
+    counts = reduce(DataFrame.union, parts)
     wanted = stored(counts.groupBy(F.col("place").alias("key")).agg(F.collect_list("phrase").alias("wanted")), "phrase-places")
     read = join_some(texts, wanted, "inner").select("text", "salt", "wanted", "lang").mapInArrow(_read_phrases(longest), "lang string, phrase long, check long, text string")
     found = stored(counts.join(read.distinct(), ["phrase", "check"]).select("lang", "text", "n"), "phrases")
-    discard(counts, wanted)
+    discard(*parts, wanted)
     return found
 
 

@@ -145,6 +145,19 @@ def test_collocations(monkeypatch, docs, rows, least, covered, map_bits):
     assert sorted(map(tuple, found.collect())) == sorted(expected)
 
 
+def test_words_that_share_a_fingerprint_are_counted_apart_at_once(monkeypatch):
+    """Each pass gives both fingerprints, so that frequent phrases need not be counted again."""
+    monkeypatch.setattr(W, "FOLDED_CODES", W.FOLDED_CODES * 0)  # words of the same length now share the first one
+    batch = pa.RecordBatch.from_pydict({"text": ["ab cd ab, ab", "cd"], "salt": [5, 5], "key": [1, 2]})
+    (counts,) = phrases._count((1,), 0, None)([batch])
+    apart = defaultdict(list)
+    for row in counts.to_pylist():
+        apart[row["phrase"], row["check"]].append((row["n"], row["place"]))
+    assert len({phrase for phrase, _ in apart}) == 1
+    assert sorted(sum(n for n, _ in found) for found in apart.values()) == [2, 3]
+    assert {place for found in apart.values() for _, place in found} <= {1, 2}
+
+
 def test_empty_tables(docs):
     empty = docs.limit(0)
     assert lines.drop_common_lines(empty).isEmpty() and phrases.collocations(empty).isEmpty()
