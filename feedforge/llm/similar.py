@@ -8,7 +8,7 @@ segments, or of their segments and all of these with one element taken out.
 Which of the two is used depends on the size band: whole segments make fewer
 index entries, one-deletion neighbourhoods fewer chance meetings, which matter
 for short texts that share a common passage. Documents that meet are compared
-exactly, after sketches have told most apart, a short one before a pair is made: one bit for the parity of the
+exactly, after sketches have told most apart, short ones before a pair is made: one bit for the parity of the
 shingles that fall on it, so that two sets differ at least where their bits do.
 
 Groups of similar documents are never expanded into all their pairs. Within an
@@ -37,9 +37,7 @@ from feedforge.session import discard, stored
 #: Shingles that unrelated texts may have in common (a shared passage), and the part of all documents that
 #: share one with a given text. They weigh chance meetings against index entries, and decide nothing else.
 SHARED_SHINGLES, SHARING = 30, 0.01
-#: Least number of 64-bit words in a set's parity sketch.
-SKETCH = 4
-#: 64-bit words of the short sketch by which most pairs are told apart before they are made.
+#: 64-bit words of the short sketch, by which most pairs are told apart. Larger sets have one that grows with them too.
 SHORT = 4
 SHORT_COLUMNS = [f"short_{i}" for i in range(SHORT)]
 
@@ -138,10 +136,10 @@ def set_keys(sets: Sets) -> tuple[np.ndarray, np.ndarray]:
 def parity_sketches(sets: Sets) -> tuple[np.ndarray, np.ndarray]:
     """Sketches of 64-bit words, text by text, and where each begins; no more bits of two differ than elements of the sets.
 
-    A sketch has two to four bits per element, its length a power of two: the
+    A sketch has one to two bits per element, its length a power of two: the
     halves of a longer one, combined, are the sketch of half the length.
     """
-    length = np.maximum(SKETCH, 1 << np.ceil(np.log2(np.maximum(sets.count / 32, 1))).astype(np.int64))
+    length = np.maximum(SHORT, 1 << np.ceil(np.log2(np.maximum(sets.count / 64, 1))).astype(np.int64))
     begin = np.concatenate([[0], np.cumsum(length)])
     bit = W.mixed(sets.item ^ np.uint64(0x2545F4914F6CDD1D))
     sketches = np.zeros(begin[-1], np.uint64)
@@ -194,7 +192,8 @@ def _describe(shingle: int):
                 sets = shingle_sets(texts, shingle)
                 keys = [pa.array(k.view(np.int64)) for k in set_keys(sets)]
                 sketches, begin = parity_sketches(sets)
-                lists = pa.ListArray.from_arrays(begin.astype(np.int32), sketches.view(np.int64))
+                no_longer = pa.array(np.diff(begin) == SHORT)  # than the short sketch, which says the same
+                lists = pa.ListArray.from_arrays(begin.astype(np.int32), sketches.view(np.int64), mask=no_longer)
                 short = [pa.array(c.copy().view(np.int64)) for c in short_sketches(sets).T]
                 columns = [batch.column(0).slice(first, last - first), pa.array(sets.count), *keys, lists, *short]
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "key_a", "key_b", "sketch", *SHORT_COLUMNS])
@@ -269,7 +268,7 @@ def similar_groups(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Data
 
 
 def _shared_entries(entries: DataFrame, led: DataFrame) -> DataFrame:
-    """(entry, doc, place): the index entries with several different sets, one of those with the same documents.
+    """(entry, doc, n, place): the index entries with several different sets, ``n``, one of those with the same documents.
 
     Places follow the number of meetings that a document has in all entries, the most first.
     """
@@ -281,40 +280,62 @@ def _shared_entries(entries: DataFrame, led: DataFrame) -> DataFrame:
     once = stored(named.groupBy("members", "n", "doc").agg(F.min("entry").alias("entry"), F.count(F.lit(1)).alias("times")), "shared-entries")
     meetings = once.groupBy("doc").agg(F.sum(F.col("times") * F.col("n")).alias("meetings"))
     order = Window.partitionBy("members", "n").orderBy(F.col("meetings").desc(), "doc")
-    index = stored(once.join(meetings, "doc").select("entry", "doc", F.row_number().over(order).alias("place")), "index")
+    index = stored(once.join(meetings, "doc").select("entry", "doc", "n", F.row_number().over(order).alias("place")), "index")
     discard(once)
     return index
 
 
-def _may_be_similar(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose sketches differ in no more bits than similar sets of their sizes differ in elements."""
-    a, b = (sketches.select(F.col("doc_id").alias(x), F.col("n_shingles").alias(f"n_{x}"), F.col("sketch").alias(f"sketch_{x}")) for x in "ab")
-    both = pairs.join(b, "b").join(a, "a")
-    shorter = F.least(F.size("sketch_a"), F.size("sketch_b"))
+def _may_be_similar(a: str, b: str, percent: int) -> Column:
+    """Whether the larger sketches of two sets, if both have one, differ in no more bits than similar sets differ in elements.
 
-    def halved(sketch: str) -> Column:  # similar sets' sketches have at most twice the other's length
+    Similar sets' sketches have at most twice the other's length.
+    """
+    sketch_a, sketch_b = f"{a}.sketch", f"{b}.sketch"
+    shorter = F.least(F.size(sketch_a), F.size(sketch_b))
+
+    def halved(sketch: str) -> Column:
         both_halves = F.zip_with(F.slice(sketch, F.lit(1), shorter), F.slice(sketch, shorter + 1, shorter), lambda x, y: x.bitwiseXOR(y))
         return F.when(F.size(sketch) > shorter, both_halves).otherwise(F.col(sketch))
 
-    both = both.where((100 + percent) * F.abs(F.col("n_a") - F.col("n_b")) <= (100 - percent) * (F.col("n_a") + F.col("n_b")))
-    apart = F.aggregate(F.zip_with(halved("sketch_a"), halved("sketch_b"), lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, n: total + n)
-    return both.where((100 + percent) * apart <= (100 - percent) * (F.col("n_a") + F.col("n_b"))).select("a", "b")
+    apart = F.aggregate(F.zip_with(halved(sketch_a), halved(sketch_b), lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, n: total + n)
+    near = (100 + percent) * apart <= (100 - percent) * (F.col(f"{a}.n_shingles") + F.col(f"{b}.n_shingles"))
+    return F.col(sketch_a).isNull() | F.col(sketch_b).isNull() | near
+
+
+def _met(first: DataFrame, others: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of documents of different groups that stand in one entry and may be similar by size and sketches.
+
+    Both tables have entry, doc, place, group, n_shingles and the short sketch, and may have the larger one.
+    """
+    apart = " + ".join(f"bit_count(f.{c} ^ o.{c})" for c in SHORT_COLUMNS)
+    most = f"{100 - percent} * (f.n_shingles + o.n_shingles)"
+    near = f"{100 + percent} * abs(f.n_shingles - o.n_shingles) <= {most} AND {100 + percent} * ({apart}) <= {most}"
+    meet = F.expr(f"f.entry = o.entry AND f.place < o.place AND f.group <> o.group AND {near}")
+    if "sketch" in others.columns:
+        meet = meet & _may_be_similar("f", "o", percent)
+    return first.alias("f").join(others.alias("o"), meet).selectExpr("f.doc AS a", "o.doc AS b")
 
 
 def _linked(index: DataFrame, sketches: DataFrame, texts: DataFrame, shingle: int, percent: int) -> Iterator[DataFrame]:
-    """Compare the documents of each entry with its first one, then with more, until no entry joins different groups."""
-    labels, links, done, upto = None, None, 0, 1
+    """Compare the documents of each entry with its first one, then with more, until no entry joins different groups.
+
+    The first ones make no more pairs than the index has rows, so their larger sketches are looked up afterwards. Later
+    pairs could be as many as the square of an entry: there the sketches go along, and only likely pairs are made.
+    """
+    labels, done, upto = None, 0, 1
     largest = index.agg(F.max("place")).first()[0] or 0
+    together = Window.partitionBy("entry")
     while done + 1 < largest:
-        now = index.withColumn("group", F.col("doc"))
+        now = index.where(F.col("n") > done + 1).select("entry", "doc", "place", F.col("doc").alias("group"))
         if labels is not None:
-            now = index.join(labels, index["doc"] == labels["node"], "left").select("entry", "doc", "place", F.coalesce("component", "doc").alias("group"))
-        now = now.join(sketches.drop("sketch"), F.col("doc") == F.col("doc_id"))
-        first = now.where((F.col("place") > done) & (F.col("place") <= upto)).alias("f")
-        apart = " + ".join(f"bit_count(f.{c} ^ o.{c})" for c in SHORT_COLUMNS)
-        near = f"{100 + percent} * ({apart}) <= {100 - percent} * (f.n_shingles + o.n_shingles)"
-        pairs = first.join(now.alias("o"), F.expr(f"f.entry = o.entry AND f.place < o.place AND f.group <> o.group AND {near}")).selectExpr("f.doc AS a", "o.doc AS b").distinct()
-        pairs = stored(_may_be_similar(pairs, sketches, percent), "pairs")
+            now = now.join(labels, now["doc"] == labels["node"], "left").select("entry", "doc", "place", F.coalesce("component", "doc").alias("group"))
+            now = now.select("*", F.min("group").over(together).alias("low"), F.max("group").over(together).alias("high")).where("low < high").drop("low", "high")
+        now = now.join(sketches if done else sketches.drop("sketch"), F.col("doc") == F.col("doc_id"))
+        pairs = _met(now.where((F.col("place") > done) & (F.col("place") <= upto)), now, percent).distinct()
+        if not done:
+            pairs = pairs.join(sketches.alias("f"), F.expr("a = f.doc_id")).join(sketches.alias("o"), F.expr("b = o.doc_id"))
+            pairs = pairs.where(_may_be_similar("f", "o", percent)).select("a", "b")
+        pairs = stored(pairs, "pairs")
         if not pairs.isEmpty():
             keyed = texts.select(F.col("doc_id").alias("key"), "text")
             one = join_some(keyed, pairs.select(F.col("b").alias("key"), "a"), "inner").selectExpr("a AS key", "key AS b", "text AS text_b")
@@ -322,8 +343,9 @@ def _linked(index: DataFrame, sketches: DataFrame, texts: DataFrame, shingle: in
             found = stored(both.mapInArrow(_compare(shingle, percent), "a long, b long"), "similar")
             discard(pairs)
             if not found.isEmpty():
-                links = found if links is None else links.union(found)
-                labels = components(links)
+                # what is known of the groups takes one link for each document
+                known = found if labels is None else labels.where("node <> component").selectExpr("node AS a", "component AS b").union(found)
+                labels = components(known)
                 yield labels
         done, upto = upto, upto * 16
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from feedforge.llm import chats, jobs, languages, leaks, mixing, pages, quality, repeats, similar, tokens, toxicity
+from feedforge.llm.components import components
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -87,6 +88,26 @@ def test_similar_groups_among_edited_copies(spark, size, percent):
     assert 1 < len(set(expected)) < len(texts)
 
 
+def test_long_texts_with_a_common_passage_make_no_pairs(spark):
+    """They all meet in the index; larger sketches tell them apart inside the join."""
+    passage = [f"common{i}" for i in range(400)]
+    texts = [" ".join(passage + [f"own{doc}_{i}" for i in range(1600)]) for doc in range(20)]
+    texts.append(texts[0] + " end")
+    schema = "doc_id long, n_shingles long, key_a long, key_b long, sketch array<bigint>, " + ", ".join(f"{c} long" for c in similar.SHORT_COLUMNS)
+    sets = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").mapInArrow(similar._describe(4), schema)
+    met = sets.select("*", F.lit(1).alias("entry"), F.col("doc_id").alias("doc"), F.col("doc_id").alias("place"), F.col("doc_id").alias("group"))
+    assert [tuple(r) for r in similar._met(met, met, 85).collect()] == [(0, 20)]
+
+
+def test_components_of_chains_and_stars(spark):
+    rng = random.Random(4)
+    chain = rng.sample(range(1000, 2000), 60)
+    links = [*zip(chain, chain[1:]), *((999, i) for i in range(20, 60)), (5, 5), (7, 6), (6, 7), (6, 7)]
+    expected = dict.fromkeys(chain, min(chain)) | dict.fromkeys([999, *range(20, 60)], 20) | {5: 5, 6: 6, 7: 6}
+    found = components(spark.createDataFrame(links, "a long, b long")).collect()
+    assert len(found) == len(expected) and {r.node: r.component for r in found} == expected
+
+
 def test_repeats_match_all_strings(docs, rows):
     texts = {i: (text or "").encode() for i, text, *_ in rows}
     seen = Counter(text[k : k + 200] for text in texts.values() for k in range(len(text) - 199))
