@@ -40,6 +40,9 @@ SHARED_SHINGLES, SHARING = 30, 0.01
 #: 64-bit words of the short sketch, by which most pairs are told apart. Larger sets have one that grows with them too.
 SHORT = 4
 SHORT_COLUMNS = [f"short_{i}" for i in range(SHORT)]
+#: 64-bit words up to which a sketch has eight to sixteen bits per element. With fewer bits, edited copies of a
+#: short text that are not quite similar look as if they were. Sketches of large sets tell as much with fewer.
+FINE = 32
 
 
 class Band(NamedTuple):
@@ -136,10 +139,14 @@ def set_keys(sets: Sets) -> tuple[np.ndarray, np.ndarray]:
 def parity_sketches(sets: Sets) -> tuple[np.ndarray, np.ndarray]:
     """Sketches of 64-bit words, text by text, and where each begins; no more bits of two differ than elements of the sets.
 
-    A sketch has one to two bits per element, its length a power of two: the
-    halves of a longer one, combined, are the sketch of half the length.
+    A sketch has eight to sixteen bits per element up to FINE words, beyond that at least one,
+    its length a power of two: the halves of a longer one, combined, are the sketch of half the length.
     """
-    length = np.maximum(SHORT, 1 << np.ceil(np.log2(np.maximum(sets.count / 64, 1))).astype(np.int64))
+
+    def words(per_word: int) -> np.ndarray:
+        return 1 << np.ceil(np.log2(np.maximum(sets.count / per_word, 1))).astype(np.int64)
+
+    length = np.maximum(np.clip(words(8), SHORT, FINE), words(64))
     begin = np.concatenate([[0], np.cumsum(length)])
     bit = W.mixed(sets.item ^ np.uint64(0x2545F4914F6CDD1D))
     sketches = np.zeros(begin[-1], np.uint64)
@@ -268,9 +275,9 @@ def similar_groups(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Data
 
 
 def _shared_entries(entries: DataFrame, led: DataFrame) -> DataFrame:
-    """(entry, doc, n, place): the index entries with several different sets, ``n``, one of those with the same documents.
+    """(entry, doc, n, place, first): the index entries with several different sets, ``n``, one of those with the same documents.
 
-    Places follow the number of meetings that a document has in all entries, the most first.
+    Places follow the number of meetings that a document has in all entries, the most first; ``first`` is the document there.
     """
     together = Window.partitionBy("entry")
     met = entries.select("entry", "doc_id", F.min("doc_id").over(together).alias("low"), F.max("doc_id").over(together).alias("high")).where("low < high")
@@ -280,7 +287,7 @@ def _shared_entries(entries: DataFrame, led: DataFrame) -> DataFrame:
     once = stored(named.groupBy("members", "n", "doc").agg(F.min("entry").alias("entry"), F.count(F.lit(1)).alias("times")), "shared-entries")
     meetings = once.groupBy("doc").agg(F.sum(F.col("times") * F.col("n")).alias("meetings"))
     order = Window.partitionBy("members", "n").orderBy(F.col("meetings").desc(), "doc")
-    index = stored(once.join(meetings, "doc").select("entry", "doc", "n", F.row_number().over(order).alias("place")), "index")
+    index = stored(once.join(meetings, "doc").select("entry", "doc", "n", F.row_number().over(order).alias("place"), F.first("doc").over(order).alias("first")), "index")
     discard(once)
     return index
 
@@ -302,15 +309,30 @@ def _may_be_similar(a: str, b: str, percent: int) -> Column:
     return F.col(sketch_a).isNull() | F.col(sketch_b).isNull() | near
 
 
+def _look_similar(percent: int) -> str:
+    """Whether the sets ``f`` and ``o`` may be similar by size and short sketch."""
+    apart = " + ".join(f"bit_count(f.{c} ^ o.{c})" for c in SHORT_COLUMNS)
+    most = f"{100 - percent} * (f.n_shingles + o.n_shingles)"
+    return f"{100 + percent} * abs(f.n_shingles - o.n_shingles) <= {most} AND {100 + percent} * ({apart}) <= {most}"
+
+
+def _met_first(index: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of the first document of an entry and another one there that may be similar by size and sketches.
+
+    However many entries two documents share, they are one pair before anything is looked up for them.
+    """
+    pairs = index.where("place > 1").selectExpr("first AS a", "doc AS b").distinct()
+    for columns, near in ((sketches.drop("sketch"), F.expr(_look_similar(percent))), (sketches.drop(*SHORT_COLUMNS), _may_be_similar("f", "o", percent))):
+        pairs = pairs.join(columns.alias("f"), F.expr("a = f.doc_id")).join(columns.alias("o"), F.expr("b = o.doc_id")).where(near).select("a", "b")
+    return pairs
+
+
 def _met(first: DataFrame, others: DataFrame, percent: int) -> DataFrame:
     """Pairs (a, b) of documents of different groups that stand in one entry and may be similar by size and sketches.
 
     Both tables have entry, doc, place, group, n_shingles and the short sketch, and may have the larger one.
     """
-    apart = " + ".join(f"bit_count(f.{c} ^ o.{c})" for c in SHORT_COLUMNS)
-    most = f"{100 - percent} * (f.n_shingles + o.n_shingles)"
-    near = f"{100 + percent} * abs(f.n_shingles - o.n_shingles) <= {most} AND {100 + percent} * ({apart}) <= {most}"
-    meet = F.expr(f"f.entry = o.entry AND f.place < o.place AND f.group <> o.group AND {near}")
+    meet = F.expr(f"f.entry = o.entry AND f.place < o.place AND f.group <> o.group AND {_look_similar(percent)}")
     if "sketch" in others.columns:
         meet = meet & _may_be_similar("f", "o", percent)
     return first.alias("f").join(others.alias("o"), meet).selectExpr("f.doc AS a", "o.doc AS b")
@@ -319,22 +341,22 @@ def _met(first: DataFrame, others: DataFrame, percent: int) -> DataFrame:
 def _linked(index: DataFrame, sketches: DataFrame, texts: DataFrame, shingle: int, percent: int) -> Iterator[DataFrame]:
     """Compare the documents of each entry with its first one, then with more, until no entry joins different groups.
 
-    The first ones make no more pairs than the index has rows, so their larger sketches are looked up afterwards. Later
+    The first ones make no more pairs than the index has rows, so their sketches are looked up afterwards. Later
     pairs could be as many as the square of an entry: there the sketches go along, and only likely pairs are made.
     """
     labels, done, upto = None, 0, 1
     largest = index.agg(F.max("place")).first()[0] or 0
     together = Window.partitionBy("entry")
     while done + 1 < largest:
-        now = index.where(F.col("n") > done + 1).select("entry", "doc", "place", F.col("doc").alias("group"))
-        if labels is not None:
-            now = now.join(labels, now["doc"] == labels["node"], "left").select("entry", "doc", "place", F.coalesce("component", "doc").alias("group"))
-            now = now.select("*", F.min("group").over(together).alias("low"), F.max("group").over(together).alias("high")).where("low < high").drop("low", "high")
-        now = now.join(sketches if done else sketches.drop("sketch"), F.col("doc") == F.col("doc_id"))
-        pairs = _met(now.where((F.col("place") > done) & (F.col("place") <= upto)), now, percent).distinct()
         if not done:
-            pairs = pairs.join(sketches.alias("f"), F.expr("a = f.doc_id")).join(sketches.alias("o"), F.expr("b = o.doc_id"))
-            pairs = pairs.where(_may_be_similar("f", "o", percent)).select("a", "b")
+            pairs = _met_first(index, sketches, percent)
+        else:
+            now = index.where(F.col("n") > done + 1).select("entry", "doc", "place", F.col("doc").alias("group"))
+            if labels is not None:
+                now = now.join(labels, now["doc"] == labels["node"], "left").select("entry", "doc", "place", F.coalesce("component", "doc").alias("group"))
+                now = now.select("*", F.min("group").over(together).alias("low"), F.max("group").over(together).alias("high")).where("low < high").drop("low", "high")
+            now = now.join(sketches, F.col("doc") == F.col("doc_id"))
+            pairs = _met(now.where((F.col("place") > done) & (F.col("place") <= upto)), now, percent).distinct()
         pairs = stored(pairs, "pairs")
         if not pairs.isEmpty():
             keyed = texts.select(F.col("doc_id").alias("key"), "text")

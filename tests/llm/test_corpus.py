@@ -99,6 +99,17 @@ def test_long_texts_with_a_common_passage_make_no_pairs(spark):
     assert [tuple(r) for r in similar._met(met, met, 85).collect()] == [(0, 20)]
 
 
+def test_edited_copies_just_too_different_make_no_pairs(spark):
+    """Copies of a short text, each with two edits of its own: any two are 76 % alike, which takes a fine sketch to see."""
+    base = [f"word{i}" for i in range(150)]
+    texts = [" ".join(f"edit{doc}" if i in (5 * doc + 5, 5 * doc + 75) else word for i, word in enumerate(base)) for doc in range(14)]
+    texts.append(texts[0] + " end")
+    schema = "doc_id long, n_shingles long, key_a long, key_b long, sketch array<bigint>, " + ", ".join(f"{c} long" for c in similar.SHORT_COLUMNS)
+    sets = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").mapInArrow(similar._describe(5), schema)
+    met = sets.select("*", F.lit(1).alias("entry"), F.col("doc_id").alias("doc"), F.col("doc_id").alias("place"), F.col("doc_id").alias("group"))
+    assert [tuple(r) for r in similar._met(met, met, 80).collect()] == [(0, 14)]
+
+
 def test_components_of_chains_and_stars(spark):
     rng = random.Random(4)
     chain = rng.sample(range(1000, 2000), 60)
