@@ -8,7 +8,7 @@ segments, or of their segments and all of these with one element taken out.
 Which of the two is used depends on the size band: whole segments make fewer
 index entries, one-deletion neighbourhoods fewer chance meetings, which matter
 for short texts that share a common passage. Documents that meet are compared
-exactly, after sketches have told most apart, short ones before a pair is made: one bit for the parity of the
+exactly, after sketches have told most apart: one bit for the parity of the
 shingles that fall on it, so that two sets differ at least where their bits do.
 
 Groups of similar documents are never expanded into all their pairs. Within an
